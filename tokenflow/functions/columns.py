@@ -95,3 +95,22 @@ def instant(value) -> Column:
     if not (text.endswith("Z") or text.endswith("z") or "+" in text[10:] or "-" in text[10:]):
         text += "Z"
     return F.lit(text).try_cast("timestamp")
+
+
+_JSON_KINDS = {
+    "string": ["STRING"],
+    "int": ["BIGINT", "INT", "SMALLINT", "TINYINT"],
+    "bigint": ["BIGINT", "INT", "SMALLINT", "TINYINT"],
+    "boolean": ["BOOLEAN"],
+}
+
+
+def json_value(doc: Column, path: str, kind: str) -> Column:
+    """Strictly typed read: the value at ``path`` only if its JSON type is
+    ``kind`` (string, int, bigint or boolean); otherwise null."""
+    found = json_type_of(doc, path)
+    return F.when(found.isin(*_JSON_KINDS[kind]), F.try_variant_get(doc, path, kind))
+
+
+def json_is_object(doc: Column, path: str) -> Column:
+    return F.coalesce(json_type_of(doc, path).startswith("OBJECT"), F.lit(False))
