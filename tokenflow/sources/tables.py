@@ -30,7 +30,11 @@ def read_table_stream(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        # A table landed as one file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
+    return reader.parquet(path)
 
 
 class Tables:
