@@ -343,11 +343,22 @@ def contract_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- wallet ledger ingestion -------------------------------------------------------
 
 
-def wallet_page_transfers(tables: Tables) -> DataFrame:
+def requested_wallet_pages(records: DataFrame) -> DataFrame:
+    """Distinct (address, page) pairs asked for by wallet request records."""
+    r = requests(records, TOPIC_ADDRESS_REQUEST).where(F.col("address").isNotNull())
+    return r.select("address", F.coalesce(F.col("next_page"), F.lit("0")).alias("page")).distinct()
+
+
+def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_fetched: bool = False) -> DataFrame:
     """Transfers of requested, not yet fetched wallet pages that involve the
-    requested wallet, one row per transfer key from the latest fetch."""
-    r = requests(tables.topic_records, TOPIC_ADDRESS_REQUEST).where(F.col("address").isNotNull())
-    wanted = r.select("address", F.coalesce(F.col("next_page"), F.lit("0")).alias("page")).distinct()
+    requested wallet, one row per transfer key from the latest fetch.
+
+    ``wanted`` holds (address, page) pairs, by default those of the wallet
+    request topic.  With ``keep_fetched`` the fetch time is kept as
+    ``fetched_at``.
+    """
+    if wanted is None:
+        wanted = requested_wallet_pages(tables.topic_records)
     done = tables.page_cursors.where(F.col("data_provider.provider") == WALLET_PROVIDER[1]).select(
         F.col("address").alias("_a"), F.col("cursor").alias("_c")
     )
@@ -359,15 +370,16 @@ def wallet_page_transfers(tables: Tables) -> DataFrame:
         todo.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
     )
     transfers = N.wallet_log_filter(N.transfer_logs(pages))
-    fetched = pages.select("subject", "page", F.col("fetched_at").alias("_fetched"))
+    fetched = pages.select("subject", "page", F.col("fetched_at").alias("fetched_at"))
     transfers = transfers.join(fetched, ["subject", "page"])
     keyed = transfers.where(
         F.col("transaction_hash").isNotNull()
         & F.col("transaction_offset").isNotNull()
         & F.col("log_offset").isNotNull()
     )
-    payload = [c for c in TRANSFER_FIELD_NAMES if c not in KEY_COLUMNS]
-    return latest_per_key(keyed, KEY_COLUMNS, ["_fetched"], payload).select(*TRANSFER_FIELD_NAMES)
+    payload = [c for c in TRANSFER_FIELD_NAMES if c not in KEY_COLUMNS] + ["fetched_at"]
+    out = latest_per_key(keyed, KEY_COLUMNS, ["fetched_at"], payload)
+    return out.select(*TRANSFER_FIELD_NAMES, *(["fetched_at"] if keep_fetched else []))
 
 
 def wallet_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
