@@ -13,18 +13,16 @@ Plan shape (see ``wallet_summary``):
 
 1. ledger rows -> one row per (wallet, transfer), the zero address excluded
    from the wallet column but kept as sender, so mints stay visible;
-2. one window over (wallet, contract, token) gives position, sign and the
-   history's first row; hot wallets spread over many tasks because the token
+2. rows of fungible contracts leave here: they only make their wallets
+   appear.  Rows without token id or contract fail their wallet and need only
+   a grouped aggregate, never the window;
+3. one window over (wallet, contract, token) gives position, sign, the
+   history's first row and the next row, so periods are read off the odd rows
+   without another sort; hot wallets spread over many tasks because the token
    is part of the key;
-3. periods are a group-by on the window's keys plus the pair number, which
-   reuses the window's partitioning (no new shuffle);
 4. periods collapse per (wallet, contract) with map-side partial aggregation,
    then per wallet, so the ordered contract list only ever holds one entry per
    contract.
-
-Rows of fungible contracts and self-only histories travel through the same
-plan flagged as not kept; they only make their wallets appear (with zero
-counts), which saves a separate distinct-wallets pass and join.
 """
 
 from __future__ import annotations
@@ -98,125 +96,192 @@ def wallet_rows(ledger: DataFrame) -> DataFrame:
 
     The zero address is never a wallet.  A transfer whose sender equals its
     recipient exactly is listed once for that wallet; addresses that differ only
-    in case are different wallets.
+    in case are different wallets.  Built from plain expressions and an
+    explode, so it stays inside generated code.
     """
-    wallets = F.array_distinct(
-        F.filter(
-            F.array(F.col("from_address"), F.col("to_address")),
-            lambda a: a.isNotNull() & (a != F.lit(ZERO_ADDRESS)),
-        )
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    zero = F.lit(ZERO_ADDRESS)
+    as_sender = F.when(sender != zero, sender)
+    as_recipient = F.when((recipient != zero) & ~recipient.eqNullSafe(sender), recipient)
+    return ledger.select(F.explode(F.array(as_sender, as_recipient)).alias("address"), *ledger.columns).where(
+        F.col("address").isNotNull()
     )
-    return ledger.select(F.explode(wallets).alias("address"), *ledger.columns)
 
 
-def history_rows(rows: DataFrame) -> DataFrame:
-    """Window step over (wallet, contract, token).
+def history_rows(rows: DataFrame, spread: str | None = None) -> DataFrame:
+    """Window step over (wallet, contract, token), for non-fungible rows.
 
-    Adds ``seq`` (1-based position), ``sign``, the history's first sender, time,
-    contract name and standard, and ``kept``: the history is not fungible and
-    not made only of self-transfers (compared ignoring case).
+    Adds ``seq`` (1-based position), ``sign``, the history's first sender, time
+    and contract name, ``kept`` (the history is not made only of
+    self-transfers, compared ignoring case) and the next row's sign, time and
+    hash (null after the last row), which pair the rows into periods without
+    another sort.  All of it is one window operator over one partitioning.
+
+    ``spread`` names an extra partition column.  It is 0 for rows whose
+    history matters and a hash bucket for rows that only pass through, so a
+    large pass-through group is split across tasks.
     """
-    ordered = Window.partitionBy(*HISTORY_KEY).orderBy(*history_order())
+    keys = HISTORY_KEY + ([spread] if spread else [])
+    ordered = Window.partitionBy(*keys).orderBy(*history_order())
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     self_transfer = F.coalesce(F.lower("from_address") == F.lower("to_address"), F.lit(False))
+    sign = F.when(F.col("to_address") == F.col("address"), 1).otherwise(-1)
     return (
         rows.withColumn("_not_self", ~self_transfer)
+        .withColumn("sign", sign)
         .withColumn("seq", F.row_number().over(ordered))
-        .withColumn("first_from", F.first("from_address").over(ordered))
-        .withColumn("first_time", F.first("transaction_time").over(ordered))
-        .withColumn("first_name", F.first("contract_name").over(ordered))
-        .withColumn("_mixed", F.max("_not_self").over(whole))
-        .withColumn(
-            "kept", F.col("_mixed") & ~is_fungible(F.col("token_standard"))
-        )
-        .withColumn("sign", F.when(F.col("to_address") == F.col("address"), 1).otherwise(-1))
-        .drop("_not_self", "_mixed")
+        .withColumn("first_from", F.first("from_address").over(whole))
+        .withColumn("first_time", F.first("transaction_time").over(whole))
+        .withColumn("first_name", F.first("contract_name").over(whole))
+        .withColumn("kept", F.max("_not_self").over(whole))
+        .withColumn("next_sign", F.lead("sign").over(ordered))
+        .withColumn("next_time", F.lead("transaction_time").over(ordered))
+        .withColumn("next_hash", F.lead("transaction_hash").over(ordered))
+        .drop("_not_self")
     )
 
 
+def _period_values(as_of: Column) -> dict[str, Column]:
+    """Values of the period that starts at an odd history row.
+
+    A period is read off its odd row and that row's successor.  Direction is
+    not considered.  ``net_count`` sums the signs.  A pair lasts the whole days
+    between its two times; a lone incoming row lasts until ``as_of``; a lone
+    outgoing row or any missing time has no duration.
+    """
+    paired = F.col("next_sign").isNotNull()
+    t0, t1 = F.col("transaction_time"), F.col("next_time")
+    duration = F.when(paired, F.when(t0.isNotNull() & t1.isNotNull(), whole_days_between(t0, t1))).when(
+        (F.col("sign") == 1) & t0.isNotNull(), whole_days_between(t0, as_of)
+    )
+    return {
+        "period": ((F.col("seq") + 1) / 2).cast("int"),
+        "net_count": (F.col("sign") + F.coalesce(F.col("next_sign"), F.lit(0))).cast("int"),
+        "duration_days": duration,
+        "minted": F.col("first_from").eqNullSafe(F.lit(ZERO_ADDRESS)),
+        "transaction_hashes": F.filter(
+            F.array("transaction_hash", "next_hash"), lambda h: h.isNotNull()
+        ),
+    }
+
+
 def holding_periods(history: DataFrame, as_of: Column) -> DataFrame:
     """Pair each history's rows by position: rows 1-2 are period 1, 3-4 period 2.
 
-    Direction is not considered.  ``net_count`` sums the signs.  A pair lasts the
-    whole days between its two times; a lone incoming row lasts until
-    ``as_of``; a lone outgoing row or any missing time has no duration.
-    ``minted`` tells whether the history's first row came from the zero
-    address; ``first_time`` is the history's first time (order of activity).
+    See ``_period_values``.  ``minted`` tells whether the history's first row
+    came from the zero address; ``first_time`` is the history's first time
+    (order of activity).
     """
-    period = ((F.col("seq") - 1) / 2).cast("int") + 1
-    grouped = history.groupBy(*HISTORY_KEY, period.alias("period")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("transaction_time").alias("_timed"),
-        F.sum("sign").cast("int").alias("net_count"),
-        F.min("transaction_time").alias("_t0"),
-        F.max("transaction_time").alias("_t1"),
-        F.sort_array(F.collect_list(F.struct("seq", "transaction_hash"))).alias("_hashes"),
-        F.first("first_from").alias("first_from"),
-        F.first("first_time").alias("first_time"),
-        F.first("first_name").alias("contract_name"),
-        F.first("token_standard").alias("token_standard"),
-        F.first("kept").alias("kept"),
-    )
-    duration = (
-        F.when(
-            (F.col("_rows") == 2) & (F.col("_timed") == 2), whole_days_between(F.col("_t0"), F.col("_t1"))
-        )
-        .when(
-            (F.col("_rows") == 1) & (F.col("_timed") == 1) & (F.col("net_count") == 1),
-            whole_days_between(F.col("_t0"), as_of),
-        )
-    )
-    return grouped.select(
+    v = _period_values(as_of)
+    return history.where(F.col("seq") % 2 == 1).select(
         *HISTORY_KEY,
-        "period",
-        "contract_name",
+        v["period"].alias("period"),
+        F.col("first_name").alias("contract_name"),
         "token_standard",
-        "net_count",
-        duration.alias("duration_days"),
-        F.col("first_from").eqNullSafe(F.lit(ZERO_ADDRESS)).alias("minted"),
-        F.filter(
-            F.transform("_hashes", lambda h: h["transaction_hash"]), lambda h: h.isNotNull()
-        ).alias("transaction_hashes"),
+        v["net_count"].alias("net_count"),
+        v["duration_days"].alias("duration_days"),
+        v["minted"].alias("minted"),
+        v["transaction_hashes"].alias("transaction_hashes"),
         "first_time",
         "kept",
     )
 
 
-def wallet_summary(periods: DataFrame) -> DataFrame:
-    """Roll periods up to one row per wallet: the statistics and, for wallets
-    that fail, the reason.
+# Null times order first.  Encoding a time as microseconds with this value for
+# null keeps "least time, nulls first" a plain minimum over longs, so the
+# roll-ups below are hash aggregates with map-side partial aggregation rather
+# than sort-based aggregates over structs.  It lies far before any real time.
+_NULL_TIME_MICROS = -(2**62)
+
+# Buckets that split the pass-through rows of one history across window tasks.
+PASS_THROUGH_BUCKETS = 256
+
+
+def _time_key(t: Column) -> Column:
+    return F.coalesce(F.unix_micros(t), F.lit(_NULL_TIME_MICROS))
+
+
+def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Roll a ledger's wallet rows up to one row per wallet: the statistics
+    and, for wallets that fail, the reason.
+
+    ``rows`` come from ``wallet_rows`` with ``token_standard`` attached.  Every
+    row plays one role:
 
-    Periods of histories that are not kept contribute nothing but the wallet.
-    A kept history without token id or contract makes the wallet fail; the bad
-    history with the least first time (nulls first) names the reason, a
-    missing token id winning ties.
+    * rows of complete (token id and contract present), non-fungible
+      histories are ordered by the history window; each odd row of a kept
+      history starts a holding period;
+    * rows of incomplete non-fungible histories fail their wallet if the
+      history is kept; only its kept flag and first time matter, so they are
+      grouped, not ordered;
+    * rows of fungible contracts only make their wallet appear (zero counts).
+
+    All roles share one scan, one ledger dedup and one window pass.  Rows that
+    only pass through the window are spread over ``PASS_THROUGH_BUCKETS``
+    partitions per history, so a fungible "token" (its id is the recipient)
+    received by a busy wallet never lands in one task.  One grouped aggregate
+    per (wallet, contract, incomplete history) then collapses rows map-side,
+    and one per wallet builds the ordered contract list from one entry per
+    contract.  Among failing histories the one with the least first time
+    (nulls first) names the reason, a missing token id winning ties.
     """
-    kept = F.col("kept")
-    positive = kept & (F.col("net_count") > 0)
-    bad_rank = F.when(F.col("token_id").isNull(), F.lit(0)).when(
-        F.col("contract_address").isNull(), F.lit(1)
+    fungible = is_fungible(F.col("token_standard"))
+    complete = F.col("token_id").isNotNull() & F.col("contract_address").isNotNull()
+    windowed = ~fungible & complete
+    spread = F.when(windowed, F.lit(0)).otherwise(
+        F.pmod(
+            F.xxhash64("transaction_hash", "transaction_offset", "log_offset"),
+            F.lit(PASS_THROUGH_BUCKETS),
+        )
+    )
+    history = history_rows(
+        rows.withColumn("_windowed", windowed)
+        .withColumn("_incomplete", ~fungible & ~complete)
+        .withColumn("_spread", spread),
+        spread="_spread",
+    )
+    v = _period_values(as_of)
+    starts = F.col("_windowed") & F.col("kept") & (F.col("seq") % 2 == 1)
+    incomplete = F.col("_incomplete")
+    not_self = ~F.coalesce(F.lower("from_address") == F.lower("to_address"), F.lit(False))
+    contributions = history.select(
+        "address",
+        "contract_address",
+        # Incomplete histories are told apart by token id; every other row
+        # groups per (wallet, contract).
+        F.when(incomplete, F.struct(F.col("token_id").alias("token_id"))).alias("_history"),
+        starts.alias("_start"),
+        F.when(starts, v["net_count"]).alias("_net"),
+        F.when(starts, v["duration_days"]).alias("_days"),
+        F.when(starts, v["minted"]).alias("_minted"),
+        F.when(starts, _time_key(F.col("first_time"))).alias("_first_key"),
+        F.when(incomplete, not_self).alias("_inc_kept"),
+        F.when(incomplete, _time_key(F.col("transaction_time"))).alias("_inc_time"),
+    )
+    positive = F.col("_net") > 0
+    per_group = contributions.groupBy("address", "contract_address", "_history").agg(
+        F.sum(F.when(positive, F.col("_net"))).alias("_tokens"),
+        F.count(F.when(F.col("_start"), F.lit(1))).alias("_periods"),
+        F.count(F.when(F.col("_minted"), F.lit(1))).alias("_mints"),
+        F.min("_days").alias("_dmin"),
+        F.max("_days").alias("_dmax"),
+        F.sum("_days").alias("_dsum"),
+        F.count("_days").alias("_dcount"),
+        F.min(F.when(positive, F.col("_first_key"))).alias("_first_held"),
+        F.max("_inc_kept").alias("_inc_kept"),
+        F.min("_inc_time").alias("_inc_time"),
     )
-    per_contract = periods.groupBy("address", "contract_address").agg(
-        F.sum(F.when(positive, F.col("net_count"))).alias("_tokens"),
-        F.count(F.when(kept, F.lit(1))).alias("_periods"),
-        F.count(F.when(kept & F.col("minted"), F.lit(1))).alias("_mints"),
-        F.min(F.when(kept, F.col("duration_days"))).alias("_dmin"),
-        F.max(F.when(kept, F.col("duration_days"))).alias("_dmax"),
-        F.sum(F.when(kept, F.col("duration_days"))).alias("_dsum"),
-        F.count(F.when(kept, F.col("duration_days"))).alias("_dcount"),
-        F.min(F.when(positive, F.struct(F.col("first_time").alias("t")))).alias("_first_held"),
-        F.min(
-            F.when(
-                kept & bad_rank.isNotNull(),
-                F.struct(F.col("first_time").alias("t"), bad_rank.alias("rank")),
-            )
-        ).alias("_bad"),
+    # Failing history key: first time, then 0 for a missing token id and 1 for
+    # a missing contract, so the least key names the wallet's reason.
+    bad_key = F.when(
+        F.col("_inc_kept"),
+        F.col("_inc_time") * 2 + F.when(F.col("_history.token_id").isNull(), 0).otherwise(1),
     )
     held = F.when(
         F.col("_first_held").isNotNull(),
-        F.struct(F.col("_first_held.t").alias("t"), F.col("contract_address").alias("c")),
+        F.struct(F.col("_first_held").alias("t"), F.col("contract_address").alias("c")),
     )
-    per_wallet = per_contract.groupBy("address").agg(
+    per_wallet = per_group.groupBy("address").agg(
         F.sum("_tokens").alias("_tokens"),
         F.sum("_periods").alias("_periods"),
         F.sum("_mints").alias("_mints"),
@@ -225,7 +290,7 @@ def wallet_summary(periods: DataFrame) -> DataFrame:
         F.sum("_dsum").alias("_dsum"),
         F.sum("_dcount").alias("_dcount"),
         F.sort_array(F.collect_list(held)).alias("_held"),
-        F.min("_bad").alias("_bad"),
+        F.min(bad_key).alias("_bad"),
     )
     contracts_held = F.transform("_held", lambda h: h["c"])
     return per_wallet.select(
@@ -240,8 +305,8 @@ def wallet_summary(periods: DataFrame) -> DataFrame:
         F.coalesce(F.col("_tokens"), F.lit(0)).cast("int").alias("tokens"),
         contracts_held.alias("asset_contracts"),
         F.size(contracts_held).cast("int").alias("asset_contract_count"),
-        F.when(F.col("_bad.rank") == 0, F.lit(REASON_MISSING_TOKEN))
-        .when(F.col("_bad.rank") == 1, F.lit(REASON_MISSING_CONTRACT))
+        F.when(F.col("_bad").bitwiseAND(1) == 0, F.lit(REASON_MISSING_TOKEN))
+        .when(F.col("_bad").isNotNull(), F.lit(REASON_MISSING_CONTRACT))
         .alias("reject_reason"),
     )
 

@@ -252,5 +252,5 @@ def collection_backfill(
 
     holdings = latest_ledger(ledger, H.HOLDING_FIELDS)
     enriched = H.enrich_standard(holdings, H.contract_standards(contracts))
-    summary = H.wallet_summary(H.holding_periods(H.history_rows(H.wallet_rows(enriched)), instant(as_of)))
+    summary = H.wallet_summary(H.wallet_rows(enriched), instant(as_of))
     return stage("wallet_stats", H.wallet_stats(summary))

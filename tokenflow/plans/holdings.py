@@ -25,7 +25,9 @@ def holdings_ledger(tables: Tables) -> DataFrame:
 
 
 def history(tables: Tables) -> DataFrame:
-    return H.history_rows(H.wallet_rows(holdings_ledger(tables)))
+    """Wallet rows of non-fungible contracts through the history window."""
+    rows = H.wallet_rows(holdings_ledger(tables))
+    return H.history_rows(rows.where(~H.is_fungible(F.col("token_standard"))))
 
 
 def periods(tables: Tables, as_of) -> DataFrame:
@@ -33,7 +35,8 @@ def periods(tables: Tables, as_of) -> DataFrame:
 
 
 def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return H.wallet_summary(periods(Tables(spark, tables_dir), as_of))
+    rows = H.wallet_rows(holdings_ledger(Tables(spark, tables_dir)))
+    return H.wallet_summary(rows, instant(as_of))
 
 
 def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -117,7 +120,10 @@ def mint_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def self_transfer_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept histories (not only self-transfers) with their number of rows."""
     h = kept_history(Tables(spark, tables_dir))
-    return h.groupBy(*H.HISTORY_KEY).agg(F.count(F.lit(1)).cast("int").alias("transfers"))
+    # The last row of a history (no next row) has the history's length as position.
+    return h.where(F.col("next_sign").isNull()).select(
+        *H.HISTORY_KEY, F.col("seq").cast("int").alias("transfers")
+    )
 
 
 def wallet_history(spark: SparkSession, tables_dir: str) -> DataFrame:

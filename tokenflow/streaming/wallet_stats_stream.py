@@ -41,7 +41,7 @@ def summary_for(ledger: DataFrame, contracts: DataFrame, wallets: DataFrame, as_
     """
     enriched = H.enrich_standard(ledger, H.contract_standards(contracts))
     rows = H.wallet_rows(enriched).join(wallets.select("address").distinct(), "address", "left_semi")
-    return H.wallet_summary(H.holding_periods(H.history_rows(rows), instant(as_of)))
+    return H.wallet_summary(rows, instant(as_of))
 
 
 def wallets_of_changes(changes: DataFrame, contracts: DataFrame) -> DataFrame:
