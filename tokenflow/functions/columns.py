@@ -22,10 +22,11 @@ def iso_instant(text: Column) -> Column:
     """Parse provider time text as a UTC instant.
 
     A 'Z' is appended unless the text already ends in 'z' or 'Z'; the result must
-    then be a complete ISO instant, else null.  Invalid calendar dates are null.
+    then be a complete ISO instant, else null.  As in ISO-8601 parsers, the 'T'
+    and 'Z' letters may be lower case.  Invalid calendar dates are null.
     Fractions beyond microseconds are truncated.
     """
-    with_zone = F.when(text.rlike("[zZ]$"), text).otherwise(F.concat(text, F.lit("Z")))
+    with_zone = F.upper(F.when(text.rlike("[zZ]$"), text).otherwise(F.concat(text, F.lit("Z"))))
     return F.when(with_zone.rlike(_ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 

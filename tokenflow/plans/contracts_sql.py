@@ -41,11 +41,11 @@ synced AS (
     CASE WHEN a.ok THEN a.body ->> '$.collection.slug' END AS slug,
     CASE WHEN a.ok THEN a.body ->> '$.collection.external_url' END AS url,
     CASE WHEN a.ok AND regexp_full_match(
-        CASE WHEN regexp_matches(a.body ->> '$.created_date', '[zZ]$') THEN a.body ->> '$.created_date'
-             ELSE (a.body ->> '$.created_date') || 'Z' END,
+        upper(CASE WHEN regexp_matches(a.body ->> '$.created_date', '[zZ]$') THEN a.body ->> '$.created_date'
+             ELSE (a.body ->> '$.created_date') || 'Z' END),
         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?Z')
-      THEN TRY_CAST(CASE WHEN regexp_matches(a.body ->> '$.created_date', '[zZ]$') THEN a.body ->> '$.created_date'
-                         ELSE (a.body ->> '$.created_date') || 'Z' END AS TIMESTAMPTZ) END AS created,
+      THEN TRY_CAST(upper(CASE WHEN regexp_matches(a.body ->> '$.created_date', '[zZ]$') THEN a.body ->> '$.created_date'
+                         ELSE (a.body ->> '$.created_date') || 'Z' END) AS TIMESTAMPTZ) END AS created,
     CASE WHEN a.ok THEN a.body ->> '$.asset_contract_type' END AS contract_type,
     CASE WHEN a.ok THEN a.body ->> '$.schema_name' END AS token_standard,
     CASE WHEN a.ok THEN a.body ->> '$.symbol' END AS symbol

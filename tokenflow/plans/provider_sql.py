@@ -41,9 +41,9 @@ END"""
 
 _ISO = """
 CASE WHEN regexp_full_match(
-        CASE WHEN regexp_matches({x}, '[zZ]$') THEN {x} ELSE {x} || 'Z' END,
+        upper(CASE WHEN regexp_matches({x}, '[zZ]$') THEN {x} ELSE {x} || 'Z' END),
         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?Z')
-     THEN TRY_CAST(CASE WHEN regexp_matches({x}, '[zZ]$') THEN {x} ELSE {x} || 'Z' END AS TIMESTAMPTZ)
+     THEN TRY_CAST(upper(CASE WHEN regexp_matches({x}, '[zZ]$') THEN {x} ELSE {x} || 'Z' END) AS TIMESTAMPTZ)
 END"""
 
 

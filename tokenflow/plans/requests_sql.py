@@ -109,9 +109,9 @@ SELECT topic, partition, "offset", key, arrived_at, valid,
   CASE WHEN valid THEN {_s('$.header.dataType', 'v')} END AS data_type,
   CASE WHEN valid THEN {_s('$.header.version', 'v')} END AS version,
   CASE WHEN valid AND regexp_full_match(
-        CASE WHEN regexp_matches({_TS}, '[zZ]$') THEN {_TS} ELSE {_TS} || 'Z' END,
+        upper(CASE WHEN regexp_matches({_TS}, '[zZ]$') THEN {_TS} ELSE {_TS} || 'Z' END),
         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?Z')
-    THEN TRY_CAST(CASE WHEN regexp_matches({_TS}, '[zZ]$') THEN {_TS} ELSE {_TS} || 'Z' END
+    THEN TRY_CAST(upper(CASE WHEN regexp_matches({_TS}, '[zZ]$') THEN {_TS} ELSE {_TS} || 'Z' END)
                   AS TIMESTAMPTZ) END AS event_timestamp,
   CASE WHEN valid THEN CAST(json_extract(v, '$.data') AS VARCHAR) END AS data
 FROM decoded
