@@ -18,7 +18,7 @@ from tokenflow.functions.columns import instant
 from tokenflow.functions.constants import DEFAULT_AS_OF, ZERO_ADDRESS
 from tokenflow.operators import holdings as H
 from tokenflow.operators.envelopes import header, publish_records
-from tokenflow.operators.ledger import latest_ledger
+from tokenflow.operators.ledger import KEY_COLUMNS, latest_ledger
 from tokenflow.schemas import WALLET_STATS
 from tokenflow.session import fresh_subdir, use_utc
 from tokenflow.sources.changes import changed_addresses
@@ -33,12 +33,33 @@ def stats_store(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, os.path.join(root, "wallet_stats"), ["address"], STATS_ORDER, STORED_STATS_COLUMNS)
 
 
-def summary_for(ledger: DataFrame, contracts: DataFrame, wallets: DataFrame, as_of) -> DataFrame:
-    """Statistics (with reject reasons) of the given wallets only.
+def records_of_wallets(records: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Landed records of every transfer key that some record of it links to
+    one of ``wallets`` (as sender or recipient).
 
-    The wallets are applied as a semi-join right after the wallet rows are
+    Deduplicating only these keys gives the same ledger rows for those
+    wallets as deduplicating the whole table, since a key's latest record can
+    only involve a wallet if some record of the key does.  The wallet set of
+    one micro-batch is small next to the records, so the filter is a
+    semi-join Spark can broadcast once it has measured the set, and the
+    per-batch shuffle is limited to the affected keys.
+    """
+    w = wallets.select(F.col("address").alias("_w")).distinct()
+    by_sender = records.join(w, records["from_address"] == w["_w"], "left_semi")
+    by_recipient = records.join(w, records["to_address"] == w["_w"], "left_semi")
+    keys = by_sender.select(*KEY_COLUMNS).unionByName(by_recipient.select(*KEY_COLUMNS)).distinct()
+    return records.join(keys, KEY_COLUMNS, "left_semi")
+
+
+def summary_for(records: DataFrame, contracts: DataFrame, wallets: DataFrame, as_of) -> DataFrame:
+    """Statistics (with reject reasons) of the given wallets only, from the
+    landed transfer records.
+
+    Only the transfer keys touching the wallets are deduplicated, and the
+    wallets are applied again as a semi-join right after the wallet rows are
     formed, so only their histories are windowed.
     """
+    ledger = latest_ledger(records_of_wallets(records, wallets), H.HOLDING_FIELDS)
     enriched = H.enrich_standard(ledger, H.contract_standards(contracts))
     rows = H.wallet_rows(enriched).join(wallets.select("address").distinct(), "address", "left_semi")
     return H.wallet_summary(rows, instant(as_of))
@@ -58,8 +79,8 @@ def recompute_batch(
     try:
         if wallets.isEmpty():
             return
-        ledger = latest_ledger(read_table(spark, tables_dir, "transfer_events"), H.HOLDING_FIELDS)
-        summary = summary_for(ledger, contracts, wallets, as_of).persist()
+        records = read_table(spark, tables_dir, "transfer_events")
+        summary = summary_for(records, contracts, wallets, as_of).persist()
         stats = H.wallet_stats(summary).withColumn("computed_seq", F.lit(int(batch_id)).cast("long"))
         stats_store(spark, root).merge_batch(stats, batch_id)
         rejects = H.wallet_rejects(summary)
@@ -174,8 +195,8 @@ def stats_upsert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root
     root = root or fresh_subdir(spark, "stats-upsert")
     contracts = read_table(spark, tables_dir, "contracts")
     wallets = wallets_of_changes(read_table(spark, tables_dir, "ledger_changes"), contracts)
-    ledger = latest_ledger(read_table(spark, tables_dir, "transfer_events"), H.HOLDING_FIELDS)
-    stats = H.wallet_stats(summary_for(ledger, contracts, wallets, as_of))
+    records = read_table(spark, tables_dir, "transfer_events")
+    stats = H.wallet_stats(summary_for(records, contracts, wallets, as_of))
     events = stats_events(stats, as_of).withColumn("offset", F.lit(0).cast("long"))
     store_stats_events(spark, root, events, 0)
     return read_stats(spark, root)
