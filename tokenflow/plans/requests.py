@@ -27,7 +27,7 @@ from tokenflow.operators.merge import latest_per_key
 from tokenflow.plans.provider import contract_metadata
 from tokenflow.sources.responses import PAGE_KEY, latest_responses
 from tokenflow.sources.tables import Tables
-from tokenflow.sources.topics import RECORD_KEY, decode_envelopes, requests
+from tokenflow.sources.topics import RECORD_KEY, decode_envelopes, requests, requests_of_topics
 from tokenflow.schemas import TRANSFER_FIELD_NAMES
 
 
@@ -41,44 +41,33 @@ def event_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requested_pages(records: DataFrame) -> DataFrame:
-    """Request records with the provider page each one asks for."""
-    wallet = requests(records, TOPIC_ADDRESS_REQUEST).select(
-        *RECORD_KEY,
-        "key",
-        "value",
-        "tracking_id",
-        "address",
-        "next_page",
-        "attempt",
-        F.lit(ENDPOINT_TRANSACTIONS).alias("endpoint"),
-        F.col("address").alias("subject"),
-        F.coalesce(F.col("next_page"), F.lit("0")).alias("page"),
-    )
-    events = requests(records, TOPIC_EVENT_REQUEST).select(
-        *RECORD_KEY,
-        "key",
-        "value",
-        "tracking_id",
-        "address",
-        "next_page",
-        "attempt",
-        F.lit(ENDPOINT_EVENTS).alias("endpoint"),
-        F.col("slug").alias("subject"),
-        F.coalesce(F.col("next_page"), F.lit("")).alias("page"),
-    )
-    contracts = requests(records, TOPIC_CONTRACT_REQUEST).select(
+    """Request records with the provider page each one asks for.
+
+    Wallet, event-page and contract requests are read in one scan and one
+    parse of the topic records; the endpoint, subject and page follow from
+    the topic.
+    """
+    r = requests_of_topics(records, [TOPIC_ADDRESS_REQUEST, TOPIC_EVENT_REQUEST, TOPIC_CONTRACT_REQUEST])
+    topic = F.col("topic")
+    wallet, events = topic == TOPIC_ADDRESS_REQUEST, topic == TOPIC_EVENT_REQUEST
+    return r.select(
         *RECORD_KEY,
         "key",
         "value",
         "tracking_id",
         "address",
-        F.lit(None).cast("string").alias("next_page"),
+        F.when(wallet | events, F.col("next_page")).alias("next_page"),
         "attempt",
-        F.lit(ENDPOINT_CONTRACT).alias("endpoint"),
-        F.col("address").alias("subject"),
-        F.lit("").alias("page"),
-    )
-    return wallet.unionByName(events).unionByName(contracts).where(F.col("subject").isNotNull())
+        F.when(wallet, F.lit(ENDPOINT_TRANSACTIONS))
+        .when(events, F.lit(ENDPOINT_EVENTS))
+        .otherwise(F.lit(ENDPOINT_CONTRACT))
+        .alias("endpoint"),
+        F.when(events, F.col("slug")).otherwise(F.col("address")).alias("subject"),
+        F.when(wallet, F.coalesce(F.col("next_page"), F.lit("0")))
+        .when(events, F.coalesce(F.col("next_page"), F.lit("")))
+        .otherwise(F.lit(""))
+        .alias("page"),
+    ).where(F.col("subject").isNotNull())
 
 
 def page_states(pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -223,37 +212,21 @@ def resume_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_inputs(records: DataFrame) -> DataFrame:
-    """Gated request records with their gate key and suppression window."""
-    wallet = requests(records, TOPIC_ADDRESS_REQUEST).select(
+    """Gated request records with their gate key and suppression window, read
+    in one scan: wallet page requests are keyed by address, provider, page and
+    attempt; analytics and contract requests by address."""
+    r = requests_of_topics(records, [TOPIC_ADDRESS_REQUEST, TOPIC_ANALYTICS_REQUEST, TOPIC_CONTRACT_REQUEST])
+    wallet = F.col("topic") == TOPIC_ADDRESS_REQUEST
+    wallet_key = F.array(F.col("address"), F.col("provider"), _wallet_page(), F.col("attempt").cast("string"))
+    return r.select(
         *RECORD_KEY,
         "arrived_at",
-        F.to_json(
-            F.array(
-                F.col("address"),
-                F.col("provider"),
-                _wallet_page(),
-                F.col("attempt").cast("string"),
-            )
-        ).alias("gate_key"),
-        F.lit(PAGE_REQUEST_TTL_SECONDS).alias("ttl_seconds"),
+        F.to_json(F.when(wallet, wallet_key).otherwise(F.array(F.col("address")))).alias("gate_key"),
+        F.when(wallet, F.lit(PAGE_REQUEST_TTL_SECONDS))
+        .when(F.col("topic") == TOPIC_ANALYTICS_REQUEST, F.lit(ANALYTICS_REQUEST_TTL_SECONDS))
+        .otherwise(F.lit(CONTRACT_REQUEST_TTL_SECONDS))
+        .alias("ttl_seconds"),
     )
-    others = []
-    for topic, ttl in (
-        (TOPIC_ANALYTICS_REQUEST, ANALYTICS_REQUEST_TTL_SECONDS),
-        (TOPIC_CONTRACT_REQUEST, CONTRACT_REQUEST_TTL_SECONDS),
-    ):
-        others.append(
-            requests(records, topic).select(
-                *RECORD_KEY,
-                "arrived_at",
-                F.to_json(F.array(F.col("address"))).alias("gate_key"),
-                F.lit(ttl).alias("ttl_seconds"),
-            )
-        )
-    out = wallet
-    for o in others:
-        out = out.unionByName(o)
-    return out
 
 
 def ttl_passes(gated: DataFrame) -> DataFrame:

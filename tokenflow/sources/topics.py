@@ -20,6 +20,7 @@ from tokenflow.functions.columns import (
 )
 from tokenflow.functions.constants import (
     TOPIC_ADDRESS_REQUEST,
+    TOPIC_ANALYTICS_REQUEST,
     TOPIC_CONTRACT_REQUEST,
     TOPIC_EVENT_REQUEST,
 )
@@ -63,45 +64,59 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
-def requests(records: DataFrame, topic: str) -> DataFrame:
-    """Request records of one topic whose value holds an object ``data``,
-    with the typed request fields of that topic."""
-    p = parsed_records(records.where(F.col("topic") == topic)).where("has_data")
+# Request fields, their JSON paths and types, and the topics that carry them.
+_FIELDS = [
+    ("chain", "$.data.chain", "string", [TOPIC_ADDRESS_REQUEST]),
+    ("source", "$.data.dataProvider.source", "string", [TOPIC_ADDRESS_REQUEST]),
+    ("provider", "$.data.dataProvider.provider", "string", [TOPIC_ADDRESS_REQUEST]),
+    ("provider_name", "$.data.dataProvider.name", "string", [TOPIC_ADDRESS_REQUEST]),
+    ("default_page", "$.data.dataProvider.defaultPage", "string", [TOPIC_ADDRESS_REQUEST]),
+    ("slug", "$.data.marketSlug", "string", [TOPIC_EVENT_REQUEST]),
+    ("next_page", "$.data.nextPage", "string", [TOPIC_ADDRESS_REQUEST, TOPIC_EVENT_REQUEST]),
+    (
+        "attempt",
+        "$.data.attempt",
+        "int",
+        [TOPIC_ADDRESS_REQUEST, TOPIC_EVENT_REQUEST, TOPIC_CONTRACT_REQUEST],
+    ),
+    ("start_sync", "$.data.startSync", "boolean", [TOPIC_CONTRACT_REQUEST]),
+    ("asset_contract_address", "$.data.assetContractAddress", "string", [TOPIC_ANALYTICS_REQUEST]),
+    ("token_id", "$.data.tokenId", "string", [TOPIC_ANALYTICS_REQUEST]),
+]
+
+_COMMON = ["topic", "partition", "offset", "key", "value", "arrived_at"]
+
+
+def _request_rows(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Records of ``topics`` whose value holds an object ``data``, parsed once,
+    with ``tracking_id``, ``address`` and each listed topic's own fields; a
+    field another topic carries is null."""
+    p = parsed_records(records.where(F.col("topic").isin(*topics))).where("has_data")
     doc = F.col("doc")
-    common = [
-        "topic",
-        "partition",
-        "offset",
-        "key",
-        "value",
-        "arrived_at",
+    fields = []
+    for name, path, kind, carriers in _FIELDS:
+        mine = [t for t in carriers if t in topics]
+        if not mine:
+            continue
+        value = json_value(doc, path, kind)
+        if len(mine) < len(topics):
+            value = F.when(F.col("topic").isin(*mine), value)
+        fields.append(value.alias(name))
+    return p.select(
+        *_COMMON,
         json_value(doc, "$.header.trackingId", "string").alias("tracking_id"),
         json_value(doc, "$.data.address", "string").alias("address"),
-    ]
-    if topic == TOPIC_ADDRESS_REQUEST:
-        extra = [
-            json_value(doc, "$.data.chain", "string").alias("chain"),
-            json_value(doc, "$.data.dataProvider.source", "string").alias("source"),
-            json_value(doc, "$.data.dataProvider.provider", "string").alias("provider"),
-            json_value(doc, "$.data.dataProvider.name", "string").alias("provider_name"),
-            json_value(doc, "$.data.dataProvider.defaultPage", "string").alias("default_page"),
-            json_value(doc, "$.data.nextPage", "string").alias("next_page"),
-            json_value(doc, "$.data.attempt", "int").alias("attempt"),
-        ]
-    elif topic == TOPIC_EVENT_REQUEST:
-        extra = [
-            json_value(doc, "$.data.marketSlug", "string").alias("slug"),
-            json_value(doc, "$.data.nextPage", "string").alias("next_page"),
-            json_value(doc, "$.data.attempt", "int").alias("attempt"),
-        ]
-    elif topic == TOPIC_CONTRACT_REQUEST:
-        extra = [
-            json_value(doc, "$.data.attempt", "int").alias("attempt"),
-            json_value(doc, "$.data.startSync", "boolean").alias("start_sync"),
-        ]
-    else:
-        extra = [
-            json_value(doc, "$.data.assetContractAddress", "string").alias("asset_contract_address"),
-            json_value(doc, "$.data.tokenId", "string").alias("token_id"),
-        ]
-    return p.select(*common, *extra)
+        *fields,
+    )
+
+
+def requests(records: DataFrame, topic: str) -> DataFrame:
+    """Request records of one topic whose value holds an object ``data``,
+    with the typed request fields of that topic."""
+    return _request_rows(records, [topic])
+
+
+def requests_of_topics(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Request records of several topics in one scan and one parse, with the
+    fields of all of them (null where a topic does not carry a field)."""
+    return _request_rows(records, list(topics))
