@@ -7,6 +7,8 @@ value is null and the row survives.  Arrays are flattened with ``explode`` /
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +37,21 @@ def _first_param(params: Column, name: str) -> Column:
     return F.try_element_at(matches, F.lit(1))["value"]
 
 
-def transfer_logs(pages: DataFrame) -> DataFrame:
+def transfer_logs(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per decoded ``Transfer`` log of wallet transaction pages.
 
-    ``pages`` carries ``subject``, ``page`` and the parsed body ``doc``.  Item
+    ``pages`` carries ``subject``, ``page`` and the parsed body ``doc``; the
+    page columns named in ``carry`` are passed through to every row.  Item
     fields (hash, offset, value) come from the transaction, the rest from the
     log; sender and recipient are the first decoded params named ``from`` and
     ``to``; the token id is the last raw topic read as hex.
     """
     items = json_path(F.col("doc"), "$.data.items", _ITEMS_TYPE)
-    tx = pages.select("subject", "page", F.explode(items).alias("item"))
+    tx = pages.select("subject", "page", *carry, F.explode(items).alias("item"))
     logs = tx.select(
         "subject",
         "page",
+        *carry,
         F.col("item.tx_hash").alias("transaction_hash"),
         F.col("item.tx_offset").alias("transaction_offset"),
         F.col("item.value").alias("total_price"),
@@ -57,6 +61,7 @@ def transfer_logs(pages: DataFrame) -> DataFrame:
     return logs.select(
         "subject",
         "page",
+        *carry,
         "transaction_hash",
         "transaction_offset",
         F.col("log.log_offset").alias("log_offset"),

@@ -342,9 +342,7 @@ def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_
     pages = latest.join(
         todo.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
     )
-    transfers = N.wallet_log_filter(N.transfer_logs(pages))
-    fetched = pages.select("subject", "page", F.col("fetched_at").alias("fetched_at"))
-    transfers = transfers.join(fetched, ["subject", "page"])
+    transfers = N.wallet_log_filter(N.transfer_logs(pages, carry=["fetched_at"]))
     keyed = transfers.where(
         F.col("transaction_hash").isNotNull()
         & F.col("transaction_offset").isNotNull()
