@@ -23,7 +23,7 @@ from tokenflow.functions.constants import (
 from tokenflow.operators import failures as FR
 from tokenflow.operators import holdings as H
 from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header, publish_records, uuid_like
-from tokenflow.operators.ledger import KEY_COLUMNS, RECORD_ORDER, LEDGER_COLUMNS, latest_ledger, with_ledger_key
+from tokenflow.operators.ledger import KEY_COLUMNS, LEDGER_COLUMNS, RECORD_ORDER, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
@@ -31,7 +31,7 @@ from tokenflow.plans.ledger import CONTRACT_COLUMNS
 from tokenflow.session import fresh_subdir
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import parsed_records
-from tokenflow.streaming.keyed_table import KeyedTable
+from tokenflow.streaming.keyed_table import BATCH_COLUMN, KeyedTable
 
 # Output kinds each request topic leads to, with the provider that serves it.
 OUTPUTS_OF_TOPIC = {
@@ -240,7 +240,9 @@ def collection_backfill(
         F.col("transaction_hash").isNotNull() & F.col("transaction_offset").isNotNull() & F.col("log_offset").isNotNull()
     )), "landed")
     ledger_table.merge_batch(with_ledger_key(new_records), "fetched")
-    ledger = ledger_table.read()
+    # Compacted once: one row per transfer key, read by both stages below
+    # without merging again.
+    ledger = ledger_table.compact(os.path.join(root, "ledger_compacted")).raw().drop(BATCH_COLUMN)
 
     known = contracts.select(F.col("address").alias("_c"))
     stage(
@@ -250,7 +252,7 @@ def collection_backfill(
         .select(F.col("contract_address").alias("address"), F.lit(1).alias("attempt"), F.lit(False).alias("start_sync")),
     )
 
-    holdings = latest_ledger(ledger, H.HOLDING_FIELDS)
+    holdings = ledger.select(*KEY_COLUMNS, *H.HOLDING_FIELDS)
     enriched = H.enrich_standard(holdings, H.contract_standards(contracts))
     summary = H.wallet_summary(H.wallet_rows(enriched), instant(as_of))
     return stage("wallet_stats", H.wallet_stats(summary))
