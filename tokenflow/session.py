@@ -16,23 +16,47 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized to about this much data; adaptive execution
+    # merges smaller neighbours at run time.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+# Landed bytes per shuffle partition.  Jobs shuffle only the columns they
+# read, a fraction of the landed bytes, so a partition then holds a few
+# hundred megabytes: sorts and windows fit in executor memory, and the count
+# of shuffle blocks (map tasks times partitions) stays manageable.
+INPUT_BYTES_PER_PARTITION = 2 * 1024**3
+
+
+def shuffle_partitions_for(input_bytes: int, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) -> int:
+    """Shuffle partitions for a job over ``input_bytes`` of landed tables;
+    adaptive execution coalesces the partitions of smaller stages."""
+    return max(8, -(-input_bytes // bytes_per_partition))
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tokenflow",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    expected_input_bytes: int | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` sets the partition count directly; otherwise
+    ``expected_input_bytes`` sizes it with ``shuffle_partitions_for`` (about
+    50,000 partitions for 100 TB of landed tables).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if not shuffle_partitions and expected_input_bytes:
+        shuffle_partitions = shuffle_partitions_for(expected_input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
