@@ -201,9 +201,10 @@ def _time_key(t: Column) -> Column:
     return F.coalesce(F.unix_micros(t), F.lit(_NULL_TIME_MICROS))
 
 
-def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
-    """Roll a ledger's wallet rows up to one row per wallet: the statistics
-    and, for wallets that fail, the reason.
+def wallet_contract_rollup(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Roll a ledger's wallet rows up per (wallet, contract, incomplete
+    history): the partial statistics that ``wallet_summary`` and
+    ``collection_holders`` finish.
 
     ``rows`` come from ``wallet_rows`` with ``token_standard`` attached.  Every
     row plays one role:
@@ -220,10 +221,10 @@ def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
     only pass through the window are spread over ``PASS_THROUGH_BUCKETS``
     partitions per history, so a fungible "token" (its id is the recipient)
     received by a busy wallet never lands in one task.  One grouped aggregate
-    per (wallet, contract, incomplete history) then collapses rows map-side,
-    and one per wallet builds the ordered contract list from one entry per
-    contract.  Among failing histories the one with the least first time
-    (nulls first) names the reason, a missing token id winning ties.
+    per (wallet, contract, incomplete history) then collapses rows map-side.
+    ``bad_key`` orders a group's failing history: among failing histories the
+    one with the least first time (nulls first) names the reason, a missing
+    token id winning ties.
     """
     fungible = is_fungible(F.col("token_standard"))
     complete = F.col("token_id").isNotNull() & F.col("contract_address").isNotNull()
@@ -277,6 +278,13 @@ def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
         F.col("_inc_kept"),
         F.col("_inc_time") * 2 + F.when(F.col("_history.token_id").isNull(), 0).otherwise(1),
     )
+    return per_group.withColumn("bad_key", bad_key)
+
+
+def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Roll a ledger's wallet rows up to one row per wallet: the statistics
+    and, for wallets that fail, the reason (see ``wallet_contract_rollup``)."""
+    per_group = wallet_contract_rollup(rows, as_of)
     held = F.when(
         F.col("_first_held").isNotNull(),
         F.struct(F.col("_first_held").alias("t"), F.col("contract_address").alias("c")),
@@ -290,7 +298,7 @@ def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
         F.sum("_dsum").alias("_dsum"),
         F.sum("_dcount").alias("_dcount"),
         F.sort_array(F.collect_list(held)).alias("_held"),
-        F.min(bad_key).alias("_bad"),
+        F.min("bad_key").alias("_bad"),
     )
     contracts_held = F.transform("_held", lambda h: h["c"])
     return per_wallet.select(
@@ -311,6 +319,27 @@ def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def collection_holders(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Per contract, how many wallets hold its tokens now and how many tokens
+    they hold, over the wallets that get statistics.
+
+    A wallet holds a contract's tokens when the positive net counts of its
+    periods in that contract sum above zero (the ``tokens`` of
+    ``wallet_stats``, split by contract).  Failing wallets are left out by a
+    window over each wallet's groups, so the roll-up is read once; the final
+    group-by per contract aggregates partially before its shuffle, so a
+    collection held by a large share of wallets is not gathered in one task.
+    """
+    per_group = wallet_contract_rollup(rows, as_of)
+    wallet_fails = F.min("bad_key").over(Window.partitionBy("address"))
+    return (
+        per_group.withColumn("_wallet_bad", wallet_fails)
+        .where(F.col("_wallet_bad").isNull() & (F.col("_tokens") > 0))
+        .groupBy("contract_address")
+        .agg(F.count(F.lit(1)).cast("int").alias("holders"), F.sum("_tokens").cast("long").alias("tokens"))
+    )
+
+
 STATS_COLUMNS = [
     "address",
     "hold_time_avg",

@@ -49,6 +49,12 @@ def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return H.wallet_rejects(summary(spark, tables_dir, as_of))
 
 
+def collection_holders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per contract, the wallets holding its tokens now and how many they hold."""
+    rows = H.wallet_rows(holdings_ledger(Tables(spark, tables_dir)))
+    return H.collection_holders(rows, instant(as_of))
+
+
 def current_holdings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tokens held now, the contracts they belong to (by first activity), and how many."""
     return wallet_stats(spark, tables_dir, as_of).select(

@@ -180,3 +180,17 @@ NON_FUNGIBLE_FILTER_SQL = (
        FROM ledger l LEFT JOIN std s ON l.contract_address = s.address
        WHERE s.token_standard IS DISTINCT FROM 'ERC20'"""
 )
+
+COLLECTION_HOLDERS_SQL = (
+    "WITH "
+    + _LEDGER
+    + """
+SELECT contract_address, CAST(count(*) AS INTEGER) AS holders, CAST(sum(t) AS BIGINT) AS tokens
+FROM (
+  SELECT address, contract_address, sum(net_count) AS t
+  FROM periods WHERE net_count > 0
+  GROUP BY address, contract_address)
+WHERE address NOT IN (SELECT address FROM bad)
+GROUP BY contract_address
+"""
+)
