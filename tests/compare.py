@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -38,6 +39,12 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NaT:
         return None
+    # DuckDB results come through pandas, which turns decimals into floats and
+    # dates into midnight timestamps; compare Spark's values the same way.
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return None

@@ -8,15 +8,19 @@ missing or wrongly typed value is null, as in the jobs.
 
 _LATEST = """
 latest AS (
-  SELECT * EXCLUDE (rn),
-    coalesce(status_code BETWEEN 200 AND 299, false)
-      AND coalesce(json_valid(body), false) AND coalesce(json_type(body) = 'OBJECT', false) AS ok
+  -- The body of a page that is not ok is never read: it is nulled here, so
+  -- JSON functions never see truncated text.
+  SELECT * EXCLUDE (body, is_ok), CASE WHEN is_ok THEN body END AS body, is_ok AS ok
   FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY endpoint, subject, page
-      ORDER BY fetched_at DESC, url DESC, body DESC NULLS LAST) AS rn
-    FROM responses)
-  WHERE rn = 1
+    SELECT * EXCLUDE (rn),
+      coalesce(status_code BETWEEN 200 AND 299, false)
+        AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_ok
+    FROM (
+      SELECT *, row_number() OVER (
+        PARTITION BY endpoint, subject, page
+        ORDER BY fetched_at DESC, url DESC, body DESC NULLS LAST) AS rn
+      FROM responses)
+    WHERE rn = 1)
 )
 """
 
@@ -319,3 +323,25 @@ MARKETPLACE_EVENT_INGEST_SQL = (
 SELECT n.* FROM normalized n
 WHERE EXISTS (SELECT 1 FROM token_pages t WHERE t.subject = n.slug AND t.page = n.page AND t.ok)"""
 )
+
+MARKETPLACE_SALE_VOLUME_SQL = (
+    "WITH RECURSIVE "
+    + _LATEST
+    + ","
+    + _CHAIN
+    + ","
+    + _EVENTS
+    + """,
+sales AS (
+  SELECT n.slug, CAST(n.transaction_time AS DATE) AS day, n.payment_token_symbol,
+    CASE WHEN regexp_full_match(n.total_price, '[0-9]{1,38}')
+         THEN CAST(n.total_price AS DECIMAL(38,0)) END AS price
+  FROM normalized n
+  WHERE n.event_type = 'sale'
+    AND EXISTS (SELECT 1 FROM token_pages t WHERE t.subject = n.slug AND t.page = n.page AND t.ok))
+SELECT slug, day, payment_token_symbol,
+  CAST(count(*) AS BIGINT) AS sales,
+  CAST(count(price) AS BIGINT) AS priced_sales,
+  CAST(sum(price) AS DECIMAL(38,0)) AS volume
+FROM sales GROUP BY slug, day, payment_token_symbol"""
+)
