@@ -324,7 +324,9 @@ def requested_wallet_pages(records: DataFrame) -> DataFrame:
 
 def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_fetched: bool = False) -> DataFrame:
     """Transfers of requested, not yet fetched wallet pages that involve the
-    requested wallet, one row per transfer key from the latest fetch.
+    requested wallet, one row per transfer key from the latest fetch.  A
+    transfer on pages of both its wallets fetched at the same time keeps the
+    greatest row, field by field, so the choice never depends on input order.
 
     ``wanted`` holds (address, page) pairs, by default those of the wallet
     request topic.  With ``keep_fetched`` the fetch time is kept as

@@ -38,8 +38,9 @@ reqs AS (
     {_s('$.data.marketSlug')} AS slug,
     {_b('$.data.startSync')} AS start_sync
   FROM topic_records
-  WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
-    AND coalesce(json_type(value, '$.data') = 'OBJECT', false)
+  WHERE CASE WHEN json_valid(value)
+             THEN json_type(value) = 'OBJECT' AND coalesce(json_type(value, '$.data') = 'OBJECT', false)
+             ELSE false END
 )
 """
 
@@ -47,7 +48,7 @@ _LATEST = """
 latest AS (
   SELECT * EXCLUDE (rn),
     coalesce(status_code BETWEEN 200 AND 299, false)
-      AND coalesce(json_valid(body), false) AND coalesce(json_type(body) = 'OBJECT', false) AS ok
+      AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY endpoint, subject, page
@@ -290,7 +291,16 @@ picked AS (
     AND t.transaction_hash IS NOT NULL AND t.transaction_offset IS NOT NULL AND t.log_offset IS NOT NULL
 )
 SELECT * EXCLUDE (subject, page, fetched_at, rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY transaction_hash, transaction_offset, log_offset
-                               ORDER BY fetched_at DESC) AS rn FROM picked)
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_hash, transaction_offset, log_offset
+    -- Equal fetch times (one transfer on pages of both its wallets): the
+    -- greatest row, field by field, nulls lowest.
+    ORDER BY fetched_at DESC, block_height DESC NULLS LAST, transaction_time DESC NULLS LAST,
+      chain DESC NULLS LAST, event_type DESC NULLS LAST, from_address DESC NULLS LAST,
+      to_address DESC NULLS LAST, contract_address DESC NULLS LAST, contract_name DESC NULLS LAST,
+      contract_symbol DESC NULLS LAST, token_type DESC NULLS LAST, token_id DESC NULLS LAST,
+      quantity DESC NULLS LAST, payment_token_symbol DESC NULLS LAST,
+      payment_token_decimals DESC NULLS LAST, total_price DESC NULLS LAST) AS rn
+  FROM picked)
 WHERE rn = 1"""
 )
