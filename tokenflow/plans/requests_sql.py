@@ -13,34 +13,34 @@ def _s(path: str, col: str = "value") -> str:
     return f"CASE WHEN json_type({col}, '{path}') = 'VARCHAR' THEN {col} ->> '{path}' END"
 
 
-def _i(path: str) -> str:
+def _i(path: str, col: str = "value") -> str:
     return (
-        f"CASE WHEN json_type(value, '{path}') IN ('BIGINT', 'UBIGINT') "
-        f"THEN TRY_CAST(value ->> '{path}' AS INTEGER) END"
+        f"CASE WHEN json_type({col}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST({col} ->> '{path}' AS INTEGER) END"
     )
 
 
-def _b(path: str) -> str:
-    return f"CASE WHEN json_type(value, '{path}') = 'BOOLEAN' THEN CAST(value ->> '{path}' AS BOOLEAN) END"
+def _b(path: str, col: str = "value") -> str:
+    return f"CASE WHEN json_type({col}, '{path}') = 'BOOLEAN' THEN CAST({col} ->> '{path}' AS BOOLEAN) END"
 
 
 _REQS = f"""
 reqs AS (
   SELECT topic, partition, "offset", key, value, arrived_at,
-    {_s('$.header.trackingId')} AS tracking_id,
-    {_s('$.data.address')} AS address,
-    {_s('$.data.chain')} AS chain,
-    {_s('$.data.dataProvider.source')} AS source,
-    {_s('$.data.dataProvider.provider')} AS provider,
-    {_s('$.data.dataProvider.defaultPage')} AS default_page,
-    {_s('$.data.nextPage')} AS next_page,
-    {_i('$.data.attempt')} AS attempt,
-    {_s('$.data.marketSlug')} AS slug,
-    {_b('$.data.startSync')} AS start_sync
-  FROM topic_records
-  WHERE CASE WHEN json_valid(value)
-             THEN json_type(value) = 'OBJECT' AND coalesce(json_type(value, '$.data') = 'OBJECT', false)
-             ELSE false END
+    {_s('$.header.trackingId', 'j')} AS tracking_id,
+    {_s('$.data.address', 'j')} AS address,
+    {_s('$.data.chain', 'j')} AS chain,
+    {_s('$.data.dataProvider.source', 'j')} AS source,
+    {_s('$.data.dataProvider.provider', 'j')} AS provider,
+    {_s('$.data.dataProvider.defaultPage', 'j')} AS default_page,
+    {_s('$.data.nextPage', 'j')} AS next_page,
+    {_i('$.data.attempt', 'j')} AS attempt,
+    {_s('$.data.marketSlug', 'j')} AS slug,
+    {_b('$.data.startSync', 'j')} AS start_sync
+  -- j is the value when it is valid JSON, else null, so no JSON function
+  -- ever sees truncated text.
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM topic_records)
+  WHERE coalesce(json_type(j) = 'OBJECT', false) AND coalesce(json_type(j, '$.data') = 'OBJECT', false)
 )
 """
 
