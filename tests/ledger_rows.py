@@ -110,7 +110,8 @@ def random_ledger(seed: int, size: int) -> list[dict]:
 def model_wallet_stats(ledger: list[dict], standards: dict[str, str | None], as_of: dt.datetime):
     """The wallet statistics, computed row by row in Python.
 
-    Returns ``(stats, rejects)``: address -> statistics tuple, address -> reason.
+    Returns ``(stats, rejects, held)``: address -> statistics tuple, address ->
+    reason, and address -> {contract: tokens held} for wallets with statistics.
     """
 
     def lower(x):
@@ -122,7 +123,7 @@ def model_wallet_stats(ledger: list[dict], standards: dict[str, str | None], as_
         return delta // one if delta >= dt.timedelta(0) else -((-delta) // one)
 
     wallets = {a for r in ledger for a in (r["from_address"], r["to_address"]) if a is not None and a != ZERO}
-    stats, rejects = {}, {}
+    stats, rejects, held_tokens = {}, {}, {}
     never = dt.datetime.min.replace(tzinfo=UTC)
     for w in wallets:
         mine = [r for r in ledger if r["from_address"] == w or r["to_address"] == w]
@@ -178,6 +179,8 @@ def model_wallet_stats(ledger: list[dict], standards: dict[str, str | None], as_
                     durations.append(d)
                 if net > 0:
                     tokens += net
+                    per_contract = held_tokens.setdefault(w, {})
+                    per_contract[key[0]] = per_contract.get(key[0], 0) + net
                     order = (first is not None, first or never)
                     if key[0] not in held or order < held[key[0]]:
                         held[key[0]] = order
@@ -192,4 +195,4 @@ def model_wallet_stats(ledger: list[dict], standards: dict[str, str | None], as_
             tuple(contracts),
             len(contracts),
         )
-    return stats, rejects
+    return stats, rejects, held_tokens

@@ -120,7 +120,7 @@ def test_random_ledgers_match_python_model(spark, seed):
         ):
             latest[key] = r
     standards = {address("N"): "ERC721", address("M"): "ERC1155", address("F"): "ERC20"}
-    want_stats, want_rejects = model_wallet_stats(list(latest.values()), standards, as_of)
+    want_stats, want_rejects, want_held = model_wallet_stats(list(latest.values()), standards, as_of)
 
     got_stats, got_rejects = {}, {}
     for r in summary(spark, records, contracts, as_of).collect():
@@ -139,3 +139,24 @@ def test_random_ledgers_match_python_model(spark, seed):
             )
     assert got_rejects == want_rejects
     assert got_stats == want_stats
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_collection_holders_match_python_model(spark, seed):
+    records = random_ledger(seed, 500)
+    sourced = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    contracts = [contract_record(address("F"), "ERC20", sourced)]
+    as_of = dt.datetime(2024, 3, 15, tzinfo=UTC)
+    _, _, held = model_wallet_stats(records, {address("F"): "ERC20"}, as_of)
+    want = {}
+    for per_contract in held.values():
+        for contract, tokens in per_contract.items():
+            holders, total = want.get(contract, (0, 0))
+            want[contract] = (holders + 1, total + tokens)
+    ledger = latest_ledger(frame(spark, "transfer_events", records), H.HOLDING_FIELDS)
+    enriched = H.enrich_standard(ledger, H.contract_standards(frame(spark, "contracts", contracts)))
+    got = {
+        r.contract_address: (r.holders, r.tokens)
+        for r in H.collection_holders(H.wallet_rows(enriched), instant(as_of)).collect()
+    }
+    assert want and got == want
