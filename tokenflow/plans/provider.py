@@ -191,17 +191,17 @@ def marketplace_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.marketplace_events(pages)
 
 
-def marketplace_sale_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per collection, UTC day and payment token: sales, sales with a readable
-    price, and the summed price in the token's base units.
+def sale_volume(events: DataFrame) -> DataFrame:
+    """Per collection, UTC day and payment token of normalized marketplace
+    events: sales, sales with a readable price, and the summed price in the
+    token's base units.
 
-    Sales are the ``sale`` events of the reachable event pages.  A price is
-    read when it is whole-number text of up to 38 digits; prices are summed
-    exactly as decimals (wei amounts pass 64 bits), never converted to
+    A price is read when it is whole-number text of up to 38 digits; prices
+    are summed exactly as decimals (wei amounts pass 64 bits), never as
     floating point.  The group-by aggregates partially before its shuffle, so
     a collection with most of the sales is not gathered in one task.
     """
-    sales = marketplace_event_ingest(spark, tables_dir).where(F.col("event_type") == "sale")
+    sales = events.where(F.col("event_type") == "sale")
     price = F.when(F.col("total_price").rlike("^[0-9]{1,38}$"), F.col("total_price").cast("decimal(38,0)"))
     return (
         sales.select(
@@ -219,6 +219,12 @@ def marketplace_sale_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def marketplace_sale_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale counts and exact volume per collection, day and payment token,
+    over the events of every reachable marketplace page."""
+    return sale_volume(marketplace_event_ingest(spark, tables_dir))
+
+
 # -- contract metadata and address types -------------------------------------
 
 
