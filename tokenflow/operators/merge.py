@@ -36,10 +36,19 @@ def latest_per_key(
     keep besides the keys, defaulting to all others.  Null keys are a value.
     """
     keep = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
-    order_fields = [_as_column(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    payload = [F.col(c).alias(c) for c in keep]
-    best = F.max(F.struct(*order_fields, F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best._row.*")
+    order_cols = [_as_column(o) for o in order]
+    order_fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)]
+    # A kept column that is also a plain ordering column is read back from the
+    # ordering part, so wide values (response bodies) sit in the struct once.
+    in_order = {o: i for i, o in enumerate(order) if isinstance(o, str)}
+    payload = [F.col(c).alias(c) for c in keep if c not in in_order]
+    row = [F.struct(*payload).alias("_row")] if payload else []
+    best = F.max(F.struct(*order_fields, *row)).alias("_best")
+    out = [
+        F.col(f"_best._o{in_order[c]}").alias(c) if c in in_order else F.col(f"_best._row.{c}").alias(c)
+        for c in keep
+    ]
+    return df.groupBy(*keys).agg(best).select(*keys, *out)
 
 
 def keyed_merge(
