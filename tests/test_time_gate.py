@@ -83,3 +83,27 @@ def test_stream_across_batches_and_restart_matches_batch(spark, tmp_path):
     got = read_passed(spark, root)
     assert got.count() == got.distinct().count()
     assert ids(got) == ids(ttl_passes(gate_inputs(records)))
+
+
+def test_bursts_gaps_and_equal_times_match_python(spark):
+    import random
+
+    rng = random.Random(5)
+    rows, offset = [], 0
+    for key, n, spread in (("hot", 3000, 6 * 3600), ("sparse", 40, 30 * 24 * 3600), ("pair", 2, 600)):
+        for _ in range(n):
+            seconds = rng.randrange(spread)
+            if rng.random() < 0.2:
+                seconds -= seconds % 300  # exactly on bucket edges
+            rows.append({"topic": "address_request", "gate_key": key, "partition": rng.randrange(3),
+                         "offset": offset, "arrived_at": T0 + dt.timedelta(seconds=seconds), "ttl_seconds": 300})
+            offset += 1
+    # Arrivals exactly one window apart, and equal arrival times.
+    for i, s in enumerate((0, 300, 300, 600, 899, 1199, 1200)):
+        rows.append({"topic": "address_request", "gate_key": "edges", "partition": 0, "offset": 100000 + i,
+                     "arrived_at": T0 + dt.timedelta(seconds=s), "ttl_seconds": 300})
+    gated = spark.createDataFrame(
+        [(r["topic"], r["gate_key"], r["partition"], r["offset"], r["arrived_at"], r["ttl_seconds"]) for r in rows],
+        "topic string, gate_key string, partition int, offset long, arrived_at timestamp, ttl_seconds int",
+    )
+    assert ids(ttl_passes(gated)) == python_gate(rows)

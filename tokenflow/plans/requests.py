@@ -235,43 +235,83 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
     record that passed; suppressed repeats do not extend the window.
 
     Each record's successor is the first record of its key arriving at least the
-    window after it (one running window over the key, read backwards); the
-    passing records are the chain of successors from the key's first record,
-    followed by pointer doubling.
+    window after it; the passing records are the chain of successors from the
+    key's first record, followed by pointer doubling.
+
+    The successor search never gathers a whole key in one task, so a request
+    re-delivered millions of times is no hot spot.  Arrivals are cut into
+    buckets one window wide.  The successor of a record in bucket ``b`` is
+    either in bucket ``b + 1`` (a running window over that bucket, read
+    backwards, finds the first record at or after the record's time plus the
+    window) or, if that bucket holds none, the first record of the next
+    non-empty bucket, found from one row per bucket.
     """
     group = ["topic", "gate_key"]
     node = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    recs = gated.select(
+    base = gated.select(
         *group,
-        "arrived_at",
         "partition",
         "offset",
         node.alias("node"),
+        F.unix_micros("arrived_at").alias("_t"),
+        (F.col("ttl_seconds").cast("long") * F.lit(1_000_000)).alias("_ttl"),
+    ).withColumn("_bucket", F.expr("(_t - pmod(_t, _ttl)) div _ttl"))
+    recs = base.select(
+        *group,
+        "_bucket",
+        "_t",
+        "partition",
+        "offset",
+        "node",
         F.lit(1).alias("_kind"),
         F.lit(None).cast("string").alias("_probe_of"),
     )
-    probes = gated.select(
+    probes = base.select(
         *group,
-        (F.col("arrived_at") + F.make_dt_interval(secs=F.col("ttl_seconds").cast("decimal(18,6)"))).alias(
-            "arrived_at"
-        ),
+        (F.col("_bucket") + 1).alias("_bucket"),
+        (F.col("_t") + F.col("_ttl")).alias("_t"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
         F.lit(None).cast("string").alias("node"),
         F.lit(0).alias("_kind"),
-        node.alias("_probe_of"),
+        F.col("node").alias("_probe_of"),
     )
-    backwards = Window.partitionBy(*group).orderBy(
-        F.col("arrived_at").desc(), F.col("_kind").desc(), F.col("partition").desc(), F.col("offset").desc()
+    backwards = Window.partitionBy(*group, "_bucket").orderBy(
+        F.col("_t").desc(), F.col("_kind").desc(), F.col("partition").desc(), F.col("offset").desc()
     )
     nearest_after = F.last("node", ignorenulls=True).over(
         backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    succ = (
+    probed = (
         recs.unionByName(probes)
         .withColumn("_next", nearest_after)
         .where(F.col("_kind") == 0)
-        .select(*group, F.col("_probe_of").alias("node"), F.col("_next").alias("succ"))
+        .select(*group, "_bucket", F.col("_probe_of").alias("node"), F.col("_next").alias("succ"))
+    )
+    # Probes whose bucket has no later record: the successor is the head of
+    # the next non-empty bucket.  Heads and these buckets are one row per
+    # bucket; read backwards, a bucket's marker sorts before its own head.
+    heads = base.groupBy(*group, "_bucket").agg(
+        F.min(F.struct("_t", "partition", "offset", "node")).alias("_h")
+    ).select(*group, "_bucket", F.col("_h.node").alias("_head"), F.lit(1).alias("_kind"))
+    markers = (
+        probed.where(F.col("succ").isNull())
+        .select(*group, "_bucket")
+        .distinct()
+        .select(*group, "_bucket", F.lit(None).cast("string").alias("_head"), F.lit(0).alias("_kind"))
+    )
+    later = Window.partitionBy(*group).orderBy(F.col("_bucket").desc(), F.col("_kind").asc())
+    next_head = F.last("_head", ignorenulls=True).over(
+        later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    fallback = (
+        heads.unionByName(markers)
+        .withColumn("_fallback", next_head)
+        .where(F.col("_kind") == 0)
+        .select(*group, "_bucket", "_fallback")
+    )
+    succ = probed.join(fallback, group + ["_bucket"], "left").select(
+        *group, "node", F.coalesce(F.col("succ"), F.col("_fallback")).alias("succ")
     )
     starts = gated.groupBy(*group).agg(
         F.min(F.struct("arrived_at", "partition", "offset")).alias("_f")
