@@ -160,3 +160,21 @@ def test_collection_holders_match_python_model(spark, seed):
         for r in H.collection_holders(H.wallet_rows(enriched), instant(as_of)).collect()
     }
     assert want and got == want
+
+
+def test_history_pieces_do_not_change_the_order(spark):
+    records = random_ledger(8, 600)
+    ledger = latest_ledger(frame(spark, "transfer_events", records), H.HOLDING_FIELDS)
+    rows = H.wallet_rows(H.enrich_standard(ledger, H.contract_standards(frame(spark, "contracts", []))))
+    cols = H.HISTORY_KEY + ["transaction_hash", "seq", "sign", "first_from", "first_time", "first_name",
+                            "kept", "next_sign", "next_time", "next_hash"]
+
+    def ordered(piece_seconds):
+        out = H.history_rows(rows, piece_seconds=piece_seconds).select(*cols).collect()
+        return sorted((tuple(r) for r in out), key=repr)
+
+    whole = ordered(None)  # one window per history
+    assert ordered(10**9) == whole
+    assert ordered(3600) == whole
+    assert ordered(60) == whole
+    assert ordered(7 * 86400) == whole

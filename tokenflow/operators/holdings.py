@@ -108,20 +108,27 @@ def wallet_rows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(rows: DataFrame, spread: str | None = None) -> DataFrame:
-    """Window step over (wallet, contract, token), for non-fungible rows.
+def history_rows(rows: DataFrame, spread: str | None = None, piece_seconds: int | None = None) -> DataFrame:
+    """Order every history (wallet, contract, token) and read off its rows.
 
     Adds ``seq`` (1-based position), ``sign``, the history's first sender, time
     and contract name, ``kept`` (the history is not made only of
     self-transfers, compared ignoring case) and the next row's sign, time and
     hash (null after the last row), which pair the rows into periods without
-    another sort.  All of it is one window operator over one partitioning.
+    another sort.
 
-    ``spread`` names an extra partition column.  It is 0 for rows whose
-    history matters and a hash bucket for rows that only pass through, so a
-    large pass-through group is split across tasks.
+    By default this is one window operator over one partitioning.  With
+    ``piece_seconds`` a history is never ordered in one task as a whole (see
+    ``_history_rows_in_pieces``), for ledgers where one token is traded back
+    and forth millions of times.
+
+    ``spread`` names an extra key column: 0 for rows whose history matters and
+    a hash bucket for rows that only pass through, so a large pass-through
+    group is split across tasks.
     """
     keys = HISTORY_KEY + ([spread] if spread else [])
+    if piece_seconds:
+        return _history_rows_in_pieces(rows, keys, piece_seconds)
     ordered = Window.partitionBy(*keys).orderBy(*history_order())
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     self_transfer = F.coalesce(F.lower("from_address") == F.lower("to_address"), F.lit(False))
@@ -141,6 +148,85 @@ def history_rows(rows: DataFrame, spread: str | None = None) -> DataFrame:
     )
 
 
+def _history_rows_in_pieces(rows: DataFrame, keys: list[str], piece_seconds: int) -> DataFrame:
+    """``history_rows`` without ordering any history in one task as a whole.
+
+    Each history is cut into pieces of ``piece_seconds`` of transaction time
+    (rows without a time form the first piece); a window orders each piece,
+    and one row per piece, windowed per history, gives the rows before it,
+    the history's first row and the next piece's first row.  Joined back on
+    the piece key, which is also the window's partitioning, that needs no new
+    shuffle of the rows.  The results equal one window over the whole history.
+    The per-piece rows are a second read of ``rows``, so callers with an
+    expensive ``rows`` plan should materialize it first.
+    """
+    width = int(piece_seconds) * 1_000_000
+    piece_of_time = F.expr(
+        f"(unix_micros(transaction_time) - pmod(unix_micros(transaction_time), {width})) div {width}"
+    )
+    not_self = ~F.coalesce(F.lower("from_address") == F.lower("to_address"), F.lit(False))
+    sign = F.when(F.col("to_address") == F.col("address"), 1).otherwise(-1)
+    # Struct keys compare null fields as equal, so a null contract or token id
+    # is one history, and the piece key is a single non-null join column.
+    pieced = rows.withColumn("_history", F.struct(*keys)).withColumn(
+        "_piece", F.struct(F.col("_history").alias("h"), piece_of_time.alias("t"))
+    )
+    ordered = Window.partitionBy("_piece").orderBy(*history_order())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (
+        pieced.withColumn("sign", sign)
+        .withColumn("_lseq", F.row_number().over(ordered))
+        .withColumn("_lcount", F.count(F.lit(1)).over(whole))
+        .withColumn("_lkept", F.max(not_self).over(whole))
+        .withColumn("_lnext_sign", F.lead("sign").over(ordered))
+        .withColumn("_lnext_time", F.lead("transaction_time").over(ordered))
+        .withColumn("_lnext_hash", F.lead("transaction_hash").over(ordered))
+    )
+    heads = local.where(F.col("_lseq") == 1).select(
+        "_history",
+        "_piece",
+        "_lcount",
+        "_lkept",
+        "sign",
+        "from_address",
+        "transaction_time",
+        "contract_name",
+        "transaction_hash",
+    )
+    pieces = Window.partitionBy("_history").orderBy(F.col("_piece.t").asc_nulls_first())
+    all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    info = heads.select(
+        "_piece",
+        F.coalesce(
+            F.sum("_lcount").over(pieces.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.first("from_address").over(all_pieces).alias("first_from"),
+        F.first("transaction_time").over(all_pieces).alias("first_time"),
+        F.first("contract_name").over(all_pieces).alias("first_name"),
+        F.max("_lkept").over(all_pieces).alias("kept"),
+        F.lead("sign").over(pieces).alias("_nsign"),
+        F.lead("transaction_time").over(pieces).alias("_ntime"),
+        F.lead("transaction_hash").over(pieces).alias("_nhash"),
+    )
+    last_in_piece = F.col("_lseq") == F.col("_lcount")
+
+    def following(in_piece: str, next_piece: str) -> Column:
+        return F.when(last_in_piece, F.col(next_piece)).otherwise(F.col(in_piece))
+
+    return local.join(info, "_piece").select(
+        *rows.columns,
+        "sign",
+        (F.col("_before") + F.col("_lseq")).cast("int").alias("seq"),
+        "first_from",
+        "first_time",
+        "first_name",
+        "kept",
+        following("_lnext_sign", "_nsign").alias("next_sign"),
+        following("_lnext_time", "_ntime").alias("next_time"),
+        following("_lnext_hash", "_nhash").alias("next_hash"),
+    )
+
+
 def _period_values(as_of: Column) -> dict[str, Column]:
     """Values of the period that starts at an odd history row.
 
