@@ -178,3 +178,13 @@ def test_history_pieces_do_not_change_the_order(spark):
     assert ordered(3600) == whole
     assert ordered(60) == whole
     assert ordered(7 * 86400) == whole
+
+
+def test_piecewise_wallet_stats_equal_the_default(spark):
+    from tests.compare import data_dir, spark_rows
+    from tokenflow.plans import holdings
+
+    folder = data_dir("sf0.001")
+    assert spark_rows(holdings.wallet_stats(spark, folder, piece_seconds=3600)) == spark_rows(
+        holdings.wallet_stats(spark, folder)
+    )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tokenflow.functions.columns import whole_days_between
 from tokenflow.functions.constants import FUNGIBLE_STANDARD, ZERO_ADDRESS
 from tokenflow.operators.merge import latest_per_key
+from tokenflow.session import shared_work_dir
 
 HISTORY_KEY = ["address", "contract_address", "token_id"]
 
@@ -287,7 +288,7 @@ def _time_key(t: Column) -> Column:
     return F.coalesce(F.unix_micros(t), F.lit(_NULL_TIME_MICROS))
 
 
-def wallet_contract_rollup(rows: DataFrame, as_of: Column) -> DataFrame:
+def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
     """Roll a ledger's wallet rows up per (wallet, contract, incomplete
     history): the partial statistics that ``wallet_summary`` and
     ``collection_holders`` finish.
@@ -321,12 +322,17 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column) -> DataFrame:
             F.lit(PASS_THROUGH_BUCKETS),
         )
     )
-    history = history_rows(
+    tagged = (
         rows.withColumn("_windowed", windowed)
         .withColumn("_incomplete", ~fungible & ~complete)
-        .withColumn("_spread", spread),
-        spread="_spread",
+        .withColumn("_spread", spread)
     )
+    if piece_seconds:
+        # Piecewise ordering reads its input twice: cut the lineage once, in
+        # the shared checkpoint folder, so the ledger is not deduplicated twice.
+        shared_work_dir(tagged.sparkSession)
+        tagged = tagged.checkpoint()
+    history = history_rows(tagged, spread="_spread", piece_seconds=piece_seconds)
     v = _period_values(as_of)
     starts = F.col("_windowed") & F.col("kept") & (F.col("seq") % 2 == 1)
     incomplete = F.col("_incomplete")
@@ -367,10 +373,10 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column) -> DataFrame:
     return per_group.withColumn("bad_key", bad_key)
 
 
-def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
+def wallet_summary(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
     """Roll a ledger's wallet rows up to one row per wallet: the statistics
     and, for wallets that fail, the reason (see ``wallet_contract_rollup``)."""
-    per_group = wallet_contract_rollup(rows, as_of)
+    per_group = wallet_contract_rollup(rows, as_of, piece_seconds)
     held = F.when(
         F.col("_first_held").isNotNull(),
         F.struct(F.col("_first_held").alias("t"), F.col("contract_address").alias("c")),
@@ -405,7 +411,7 @@ def wallet_summary(rows: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def collection_holders(rows: DataFrame, as_of: Column) -> DataFrame:
+def collection_holders(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
     """Per contract, how many wallets hold its tokens now and how many tokens
     they hold, over the wallets that get statistics.
 
@@ -416,7 +422,7 @@ def collection_holders(rows: DataFrame, as_of: Column) -> DataFrame:
     group-by per contract aggregates partially before its shuffle, so a
     collection held by a large share of wallets is not gathered in one task.
     """
-    per_group = wallet_contract_rollup(rows, as_of)
+    per_group = wallet_contract_rollup(rows, as_of, piece_seconds)
     wallet_fails = F.min("bad_key").over(Window.partitionBy("address"))
     return (
         per_group.withColumn("_wallet_bad", wallet_fails)

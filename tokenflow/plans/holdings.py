@@ -34,19 +34,23 @@ def periods(tables: Tables, as_of) -> DataFrame:
     return H.holding_periods(history(tables), instant(as_of))
 
 
-def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
     rows = H.wallet_rows(holdings_ledger(Tables(spark, tables_dir)))
-    return H.wallet_summary(rows, instant(as_of))
+    return H.wallet_summary(rows, instant(as_of), piece_seconds)
 
 
-def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per-wallet NFT statistics for every non-zero wallet of the ledger."""
-    return H.wallet_stats(summary(spark, tables_dir, as_of))
+def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
+    """Per-wallet NFT statistics for every non-zero wallet of the ledger.
 
+    ``piece_seconds`` orders long single-token histories piecewise (see
+    ``operators.holdings.history_rows``) for ledgers with heavy wash trading.
+    """
+    return H.wallet_stats(summary(spark, tables_dir, as_of, piece_seconds))
 
-def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+
+def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
     """Wallets whose statistics fail on a history without token id or contract."""
-    return H.wallet_rejects(summary(spark, tables_dir, as_of))
+    return H.wallet_rejects(summary(spark, tables_dir, as_of, piece_seconds))
 
 
 def collection_holders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
