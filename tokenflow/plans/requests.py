@@ -29,6 +29,7 @@ from tokenflow.sources.responses import PAGE_KEY, latest_responses
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import RECORD_KEY, decode_envelopes, requests, requests_of_topics
 from tokenflow.schemas import TRANSFER_FIELD_NAMES
+from tokenflow.session import shared_work_dir
 
 
 def event_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,14 +249,22 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
     """
     group = ["topic", "gate_key"]
     node = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    base = gated.select(
-        *group,
-        "partition",
-        "offset",
-        node.alias("node"),
-        F.unix_micros("arrived_at").alias("_t"),
-        (F.col("ttl_seconds").cast("long") * F.lit(1_000_000)).alias("_ttl"),
-    ).withColumn("_bucket", F.expr("(_t - pmod(_t, _ttl)) div _ttl"))
+    spark = gated.sparkSession
+    shared_work_dir(spark)
+    # Every step below reads the gated records; they are cut from their
+    # lineage once (one narrow row per record) so the topic JSON is parsed once.
+    base = (
+        gated.select(
+            *group,
+            "partition",
+            "offset",
+            node.alias("node"),
+            F.unix_micros("arrived_at").alias("_t"),
+            (F.col("ttl_seconds").cast("long") * F.lit(1_000_000)).alias("_ttl"),
+        )
+        .withColumn("_bucket", F.expr("(_t - pmod(_t, _ttl)) div _ttl"))
+        .checkpoint()
+    )
     recs = base.select(
         *group,
         "_bucket",
@@ -288,15 +297,14 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
         .where(F.col("_kind") == 0)
         .select(*group, "_bucket", F.col("_probe_of").alias("node"), F.col("_next").alias("succ"))
     )
-    # Probes whose bucket has no later record: the successor is the head of
-    # the next non-empty bucket.  Heads and these buckets are one row per
-    # bucket; read backwards, a bucket's marker sorts before its own head.
+    # A probe whose bucket has no later record takes the head of the next
+    # non-empty bucket.  Heads and probe buckets are one row per bucket; read
+    # backwards, a probe bucket's marker sorts before a head of the same bucket.
     heads = base.groupBy(*group, "_bucket").agg(
         F.min(F.struct("_t", "partition", "offset", "node")).alias("_h")
     ).select(*group, "_bucket", F.col("_h.node").alias("_head"), F.lit(1).alias("_kind"))
     markers = (
-        probed.where(F.col("succ").isNull())
-        .select(*group, "_bucket")
+        base.select(*group, (F.col("_bucket") + 1).alias("_bucket"))
         .distinct()
         .select(*group, "_bucket", F.lit(None).cast("string").alias("_head"), F.lit(0).alias("_kind"))
     )
@@ -310,18 +318,16 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
         .where(F.col("_kind") == 0)
         .select(*group, "_bucket", "_fallback")
     )
-    succ = probed.join(fallback, group + ["_bucket"], "left").select(
-        *group, "node", F.coalesce(F.col("succ"), F.col("_fallback")).alias("succ")
+    succ = (
+        probed.join(fallback, group + ["_bucket"], "left")
+        .select(*group, "node", F.coalesce(F.col("succ"), F.col("_fallback")).alias("succ"))
+        .checkpoint()
     )
-    starts = gated.groupBy(*group).agg(
-        F.min(F.struct("arrived_at", "partition", "offset")).alias("_f")
-    ).select(
-        *group,
-        F.concat_ws(":", F.col("_f.partition").cast("string"), F.col("_f.offset").cast("string")).alias("node"),
+    starts = base.groupBy(*group).agg(F.min(F.struct("_t", "partition", "offset", "node")).alias("_f")).select(
+        *group, F.col("_f.node").alias("node")
     )
     passed = reachable(succ, starts, group)
-    ids = gated.select(*group, node.alias("node"), *RECORD_KEY)
-    return ids.join(passed.select(*group, "node"), group + ["node"], "left_semi").select(*RECORD_KEY)
+    return base.join(passed.select(*group, "node"), group + ["node"], "left_semi").select(*RECORD_KEY)
 
 
 def ttl_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
