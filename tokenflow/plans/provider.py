@@ -24,6 +24,7 @@ from tokenflow.operators import normalize as N
 from tokenflow.operators.chains import reachable
 from tokenflow.operators.merge import latest_per_key
 from tokenflow.sources.responses import latest_responses, ok_responses, with_doc
+from tokenflow.session import shared_work_dir
 from tokenflow.sources.tables import Tables
 
 
@@ -135,7 +136,10 @@ def _token_links(latest: DataFrame) -> DataFrame:
 
 def token_chain_pages(latest_events: DataFrame) -> DataFrame:
     """Event pages reachable from each slug's first page ``''``."""
-    links = _token_links(latest_events)
+    # The links are read by every round of the walk and by the final join:
+    # cut them from the response dedup once, in the shared checkpoint folder.
+    shared_work_dir(latest_events.sparkSession)
+    links = _token_links(latest_events).checkpoint()
     starts = links.select("endpoint", "subject").distinct().withColumn("node", F.lit(""))
     reached = reachable(links, starts, ["endpoint", "subject"])
     return reached.join(links.select("endpoint", "subject", "node", "ok"), ["endpoint", "subject", "node"])
