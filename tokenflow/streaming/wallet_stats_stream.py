@@ -45,9 +45,8 @@ def records_of_wallets(records: DataFrame, wallets: DataFrame) -> DataFrame:
     per-batch shuffle is limited to the affected keys.
     """
     w = wallets.select(F.col("address").alias("_w")).distinct()
-    by_sender = records.join(w, records["from_address"] == w["_w"], "left_semi")
-    by_recipient = records.join(w, records["to_address"] == w["_w"], "left_semi")
-    keys = by_sender.select(*KEY_COLUMNS).unionByName(by_recipient.select(*KEY_COLUMNS)).distinct()
+    parties = records.select(*KEY_COLUMNS, F.explode(F.array("from_address", "to_address")).alias("_a"))
+    keys = parties.join(w, parties["_a"] == w["_w"], "left_semi").select(*KEY_COLUMNS).distinct()
     return records.join(keys, KEY_COLUMNS, "left_semi")
 
 
