@@ -188,3 +188,13 @@ def test_piecewise_wallet_stats_equal_the_default(spark):
     assert spark_rows(holdings.wallet_stats(spark, folder, piece_seconds=3600)) == spark_rows(
         holdings.wallet_stats(spark, folder)
     )
+
+
+def test_piecewise_history_jobs_equal_the_default(spark):
+    from tests.compare import data_dir, spark_rows
+    from tokenflow.plans import holdings
+
+    folder = data_dir("odd")
+    for job in (holdings.holding_periods, holdings.signed_movements, holdings.mint_origin,
+                holdings.self_transfer_prune):
+        assert spark_rows(job(spark, folder, piece_seconds=3600)) == spark_rows(job(spark, folder)), job.__name__

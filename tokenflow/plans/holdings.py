@@ -15,6 +15,7 @@ from tokenflow.functions.columns import instant
 from tokenflow.functions.constants import DEFAULT_AS_OF
 from tokenflow.operators import holdings as H
 from tokenflow.operators.ledger import KEY_COLUMNS, latest_ledger
+from tokenflow.session import shared_work_dir
 from tokenflow.sources.tables import Tables
 
 
@@ -24,14 +25,19 @@ def holdings_ledger(tables: Tables) -> DataFrame:
     return H.enrich_standard(ledger, H.contract_standards(tables.contracts))
 
 
-def history(tables: Tables) -> DataFrame:
-    """Wallet rows of non-fungible contracts through the history window."""
-    rows = H.wallet_rows(holdings_ledger(tables))
-    return H.history_rows(rows.where(~H.is_fungible(F.col("token_standard"))))
+def history(tables: Tables, piece_seconds=None) -> DataFrame:
+    """Wallet rows of non-fungible contracts, ordered per history.  With
+    ``piece_seconds`` long histories are ordered piecewise, the rows
+    checkpointed once first (the piecewise plan reads them twice)."""
+    rows = H.wallet_rows(holdings_ledger(tables)).where(~H.is_fungible(F.col("token_standard")))
+    if piece_seconds:
+        shared_work_dir(tables.spark)
+        rows = rows.checkpoint()
+    return H.history_rows(rows, piece_seconds=piece_seconds)
 
 
-def periods(tables: Tables, as_of) -> DataFrame:
-    return H.holding_periods(history(tables), instant(as_of))
+def periods(tables: Tables, as_of, piece_seconds=None) -> DataFrame:
+    return H.holding_periods(history(tables, piece_seconds), instant(as_of))
 
 
 def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
@@ -78,9 +84,9 @@ def activity_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
     return wallet_stats(spark, tables_dir, as_of).select("address", "mints", "transactions")
 
 
-def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
     """Every holding period of every kept history."""
-    p = periods(Tables(spark, tables_dir), as_of)
+    p = periods(Tables(spark, tables_dir), as_of, piece_seconds)
     return p.where("kept").select(
         "address",
         "contract_address",
@@ -95,13 +101,13 @@ def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
     )
 
 
-def kept_history(tables: Tables) -> DataFrame:
-    return history(tables).where("kept")
+def kept_history(tables: Tables, piece_seconds=None) -> DataFrame:
+    return history(tables, piece_seconds).where("kept")
 
 
-def signed_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def signed_movements(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
     """Each row of a kept history with its position and sign."""
-    h = kept_history(Tables(spark, tables_dir))
+    h = kept_history(Tables(spark, tables_dir), piece_seconds)
     return h.select(
         "address",
         "transaction_hash",
@@ -115,9 +121,9 @@ def signed_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def mint_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mint_origin(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
     """Whether each kept history starts with a transfer from the zero address."""
-    h = kept_history(Tables(spark, tables_dir))
+    h = kept_history(Tables(spark, tables_dir), piece_seconds)
     return (
         h.where(F.col("seq") == 1)
         .select(
@@ -127,9 +133,9 @@ def mint_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def self_transfer_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+def self_transfer_prune(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
     """Kept histories (not only self-transfers) with their number of rows."""
-    h = kept_history(Tables(spark, tables_dir))
+    h = kept_history(Tables(spark, tables_dir), piece_seconds)
     # The last row of a history (no next row) has the history's length as position.
     return h.where(F.col("next_sign").isNull()).select(
         *H.HISTORY_KEY, F.col("seq").cast("int").alias("transfers")
