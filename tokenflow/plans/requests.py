@@ -135,12 +135,20 @@ def _wallet_page() -> Column:
     return F.coalesce(F.col("next_page"), F.col("default_page"), F.lit("0"))
 
 
-def request_dedup(spark: SparkSession, tables_dir: str, max_age_seconds: int | None = None) -> DataFrame:
-    """Wallet requests not yet in the durable request log, one per key (the
-    earliest record); with ``max_age_seconds`` only log rows that recent count."""
-    t = Tables(spark, tables_dir)
-    r = requests(t.topic_records, TOPIC_ADDRESS_REQUEST).withColumn("page", _wallet_page())
-    log = t.request_log.select(
+REQUEST_KEY = ["address", "chain", "source", "provider", "page"]
+
+
+def wallet_requests(records: DataFrame) -> DataFrame:
+    """Wallet request records with their requested page."""
+    return requests(records, TOPIC_ADDRESS_REQUEST).withColumn("page", _wallet_page())
+
+
+def unlogged_requests(r: DataFrame, log: DataFrame, max_age_seconds: int | None = None) -> DataFrame:
+    """Wallet requests whose key (null parts equal) is not in ``log``, one per
+    key: the earliest record.  With ``max_age_seconds`` only log rows at most
+    that old at the record's arrival count.  The anti-join matches null parts
+    as equal, and the per-key pick aggregates partially before its shuffle."""
+    logged = log.select(
         F.col("address").alias("_a"),
         F.col("chain").alias("_c"),
         F.col("source").alias("_s"),
@@ -157,16 +165,31 @@ def request_dedup(spark: SparkSession, tables_dir: str, max_age_seconds: int | N
     )
     if max_age_seconds is not None:
         cond = cond & (F.col("_t") >= F.col("arrived_at") - F.expr(f"INTERVAL {int(max_age_seconds)} SECONDS"))
-    unlogged = r.join(log, cond, "left_anti")
-    keys = ["address", "chain", "source", "provider", "page"]
-    first = unlogged.groupBy(*keys).agg(
+    unlogged = r.join(logged, cond, "left_anti")
+    first = unlogged.groupBy(*REQUEST_KEY).agg(
         F.min(F.struct("arrived_at", "partition", "offset", "topic")).alias("_first")
     )
     return first.select(
-        "_first.topic", "_first.partition", "_first.offset", "address", "chain", "page"
+        "_first.topic",
+        "_first.partition",
+        "_first.offset",
+        "address",
+        "chain",
+        "page",
+        "source",
+        "provider",
+        F.col("_first.arrived_at").alias("arrived_at"),
     )
 
 
+def request_dedup(spark: SparkSession, tables_dir: str, max_age_seconds: int | None = None) -> DataFrame:
+    """Wallet requests not yet in the durable request log, one per key (the
+    earliest record); with ``max_age_seconds`` only log rows that recent count."""
+    t = Tables(spark, tables_dir)
+    passed = unlogged_requests(wallet_requests(t.topic_records), t.request_log, max_age_seconds)
+    return passed.select("topic", "partition", "offset", "address", "chain", "page")
+
+
 def unfetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wallet page requests whose page has no cursor yet for the same address
     and provider."""
