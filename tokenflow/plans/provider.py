@@ -185,13 +185,17 @@ def page_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marketplace_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised events of every event page reachable from its slug's first page."""
-    latest = latest_responses(Tables(spark, tables_dir).responses, ENDPOINT_EVENTS)
+    responses = Tables(spark, tables_dir).responses
+    latest = latest_responses(responses, ENDPOINT_EVENTS)
     reached = token_chain_pages(latest).where("ok").select(
         "endpoint", "subject", F.col("node").alias("page")
     )
-    pages = with_doc(
-        latest.drop("doc", "ok").join(reached, ["endpoint", "subject", "page"], "left_semi")
-    ).where("ok")
+    # Only the fetches of reached pages go through the second dedup: the
+    # latest fetch of a page is among that page's fetches.
+    fetched = responses.where(F.col("endpoint") == ENDPOINT_EVENTS).join(
+        reached, ["endpoint", "subject", "page"], "left_semi"
+    )
+    pages = latest_responses(fetched).where("ok")
     return N.marketplace_events(pages)
 
 
