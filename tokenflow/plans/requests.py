@@ -409,10 +409,12 @@ def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_
     todo = wanted.join(
         done, (F.col("address") == F.col("_a")) & (F.col("page") == F.col("_c")), "left_anti"
     )
-    latest = latest_responses(tables.responses, ENDPOINT_TRANSACTIONS).where("ok")
-    pages = latest.join(
+    # Only the fetches of pages still to do are deduplicated: the latest fetch
+    # of a page is among that page's fetches.
+    fetched = tables.responses.where(F.col("endpoint") == ENDPOINT_TRANSACTIONS).join(
         todo.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
     )
+    pages = latest_responses(fetched).where("ok")
     transfers = N.wallet_log_filter(N.transfer_logs(pages, carry=["fetched_at"]))
     keyed = transfers.where(
         F.col("transaction_hash").isNotNull()
