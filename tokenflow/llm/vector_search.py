@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = 64
-QUERY_BLOCK = 8_192
-VECTOR_BLOCK = 32_768
+QUERY_BLOCK = 16_384
+VECTOR_BLOCK = 8_192
 SCAN_QUERIES = 128
 
 
@@ -123,12 +123,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     vector_blocks = max(1, -(-sizes[0] // VECTOR_BLOCK))
     query_blocks = max(1, -(-sizes[1] // QUERY_BLOCK))
     width = sizes[2] or 0
+    tasks = min(query_blocks * vector_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        """Rows with their own block number, repeated for every block of the other side."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))).withColumn(
+        """Rows with their own block number, repeated for every block of the other side.
+
+        The number of tasks is given, so that few bytes are not taken for little work.
+        """
+        numbered = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))).withColumn(
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))
         )
+        return numbered.repartition(tasks, "q", "v")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = [(np.zeros(0, np.int64),) * 3]
