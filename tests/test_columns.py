@@ -58,3 +58,38 @@ def test_strip_credentials(spark):
     got = [r[0] for r in df.select(strip_credentials(F.col("u"))).collect()]
     assert got == ["https://h/p?page=2", "https://h/p?page=2", "https://h/p",
                    "https://h/p?page=1&x=y", "https://h/p?monkey=1"]
+
+
+def test_long_hex_carries_are_exact(spark):
+    """Limbs close to a multiple of the base, where a rounded quotient would carry one too many."""
+    from tokenflow.functions.hexnum import hex_to_decimal
+
+    base = 10**9
+    numbers = [0xF8B0A10E46FFFF1234567, 2**256 - 1]
+    numbers += [((k * base - 1) << 28 | 0x1234567) for k in (10**8 + 7, 2**40 + 3, 2**90 + 1, 2**200 + 5)]
+    numbers += [m * base**n - 1 for n in range(2, 8) for m in (1, 268435455, 999999999)]
+    frame = spark.createDataFrame([(f"{n:064x}",) for n in numbers], "h string")
+    assert [r[0] for r in frame.select(hex_to_decimal(frame.h)).collect()] == [str(n) for n in numbers]
+
+
+def test_number_text_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from tokenflow.functions.longnum import limbs, number_order, text_of_limb_sums
+
+    texts = ["-1" + "0" * 50, "-12", "-3", "-0", "0007", "12", "9" * 40, "1" + "0" * 40]
+    frame = spark.createDataFrame([(t,) for t in [*reversed(texts), "x", "1.5"]], "t string")
+    ordered = frame.where(number_order(F.col("t")).isNotNull()).orderBy(number_order(F.col("t")))
+    assert [r[0] for r in ordered.collect()] == texts
+    doubled = frame.where("t rlike '^[0-9]+$'").select("t", text_of_limb_sums(F.transform(limbs(F.col("t")), lambda x: x * 2)))
+    assert {r[0]: r[1] for r in doubled.collect()} == {t: str(2 * int(t)) for t in texts[4:]}
+
+
+def test_json_objects_and_bare_credentials(spark):
+    from pyspark.sql import functions as F
+
+    from tokenflow.functions.columns import is_json_object, json_doc, strip_credentials
+
+    frame = spark.createDataFrame([("\n\t {\"a\": 1}", "u?key&p=1"), ("[1]", "u?p=1&APIKEY"), ("{", "u?keys=2&key=3#x")], "j string, u string")
+    rows = frame.select(is_json_object(F.col("j"), json_doc(F.col("j"))), strip_credentials(F.col("u"))).collect()
+    assert [tuple(r) for r in rows] == [(True, "u?p=1"), (False, "u?p=1"), (False, "u?keys=2#x")]

@@ -137,8 +137,6 @@ def test_change_event_gives_sender_then_recipient(spark):
 
 
 def test_sale_volume_sums_prices_exactly(spark):
-    from decimal import Decimal
-
     from tokenflow.plans.provider import sale_volume
 
     big = "123456789012345678901234"  # beyond 64 bits
@@ -148,13 +146,14 @@ def test_sale_volume_sums_prices_exactly(spark):
                 "payment_token": {"symbol": token, "decimals": 18},
                 "seller": {"address": WALLET}, "winner_account": {"address": OTHER}}
     events = [sale("2024-02-03T01:00:00", big), sale("2024-02-03T23:59:59", big),
+              sale("2024-02-03T05:00:00", "9" + "0" * 60),
               sale("2024-02-03T12:00:00", "1.5"), sale("2024-02-04T00:00:00", "7"),
               sale("2024-02-03T12:00:00", "5", token="USDC"),
               {"event_type": "transfer", "event_timestamp": "2024-02-03T01:00:00", "total_price": "9"}]
     rows = sale_volume(N.marketplace_events(pages(spark, "cats", "", {"asset_events": events}))).collect()
     got = {(r.day.isoformat(), r.payment_token_symbol): (r.sales, r.priced_sales, r.volume) for r in rows}
     assert got == {
-        ("2024-02-03", "ETH"): (3, 2, Decimal(big) * 2),
-        ("2024-02-04", "ETH"): (1, 1, Decimal(7)),
-        ("2024-02-03", "USDC"): (1, 1, Decimal(5)),
+        ("2024-02-03", "ETH"): (4, 3, str(int(big) * 2 + 9 * 10**60)),
+        ("2024-02-04", "ETH"): (1, 1, "7"),
+        ("2024-02-03", "USDC"): (1, 1, "5"),
     }

@@ -44,7 +44,7 @@ def json_doc(text: Column) -> Column:
 
 def is_json_object(text: Column, doc: Column) -> Column:
     """True when ``text`` parses and its top level is an object."""
-    return doc.isNotNull() & F.ltrim(text).startswith("{")
+    return doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
 
 
 def json_path(doc: Column, path: str, type_ddl: str) -> Column:
@@ -65,9 +65,9 @@ def json_string(doc: Column, path: str) -> Column:
 def strip_credentials(url: Column) -> Column:
     """Remove query parameters that carry credentials, keeping the others in order."""
     names = "|".join(CREDENTIAL_PARAMETERS)
-    # Drop "name=value" pairs wherever they sit in the query string, then tidy
-    # the separators left behind.
-    cleaned = F.regexp_replace(url, rf"(?i)([?&])(?:{names})=[^&#]*", "$1")
+    # Drop "name=value" pairs and bare names wherever they sit in the query
+    # string, then tidy the separators left behind.
+    cleaned = F.regexp_replace(url, rf"(?i)([?&])(?:{names})(?:=[^&#]*)?(?=[&#]|$)", "$1")
     cleaned = F.regexp_replace(cleaned, r"&{2,}", "&")
     cleaned = F.regexp_replace(cleaned, r"\?&", "?")
     cleaned = F.regexp_replace(cleaned, r"[?&](#|$)", "$1")

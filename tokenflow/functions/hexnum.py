@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tokenflow.functions.longnum import whole_quotient
+
 _CHUNK_DIGITS = 7
 _CHUNK_FACTOR = 1 << (4 * _CHUNK_DIGITS)
 _LIMB_BASE = 1_000_000_000
@@ -35,9 +37,7 @@ def _limb_fold(digits: Column) -> Column:
                 F.array_append(
                     acc["out"], (limb * F.lit(_CHUNK_FACTOR) + acc["carry"]) % F.lit(_LIMB_BASE)
                 ).alias("out"),
-                F.floor((limb * F.lit(_CHUNK_FACTOR) + acc["carry"]) / F.lit(_LIMB_BASE))
-                .cast("long")
-                .alias("carry"),
+                whole_quotient(limb * F.lit(_CHUNK_FACTOR) + acc["carry"], _LIMB_BASE).alias("carry"),
             ),
         )
         return F.when(step["carry"] > 0, F.array_append(step["out"], step["carry"])).otherwise(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenflow.functions.columns import iso_instant, json_path, json_type_of
+from tokenflow.functions.columns import iso_instant, json_path, json_type_of, json_value
 from tokenflow.functions.constants import (
     PAYMENT_TOKEN_DECIMALS,
     PAYMENT_TOKEN_SYMBOL,
@@ -23,7 +23,6 @@ from tokenflow.functions.constants import (
 )
 from tokenflow.functions.hexnum import hex_to_decimal
 from tokenflow.schemas import (
-    CONTRACT_METADATA,
     MARKETPLACE_EVENT,
     TRANSACTION_PAGE,
     TRANSFER_FIELD_NAMES,
@@ -152,19 +151,23 @@ def contract_metadata(pages: DataFrame) -> DataFrame:
     """Nine contract fields from contract metadata responses.
 
     Name, slug and URL come from the nested collection, the creation time from
-    the top level; ``sourced`` is when the response was fetched.
+    the top level; ``sourced`` is when the response was fetched.  A field that
+    is not JSON text is null.
     """
-    m = json_path(F.col("doc"), "$", CONTRACT_METADATA)
+
+    def text(path: str) -> Column:
+        return json_value(F.col("doc"), path, "string")
+
     return pages.select(
         "subject",
-        m["address"].alias("address"),
-        m["collection"]["name"].alias("name"),
-        m["collection"]["slug"].alias("slug"),
-        m["collection"]["external_url"].alias("url"),
-        iso_instant(m["created_date"]).alias("created"),
-        m["asset_contract_type"].alias("contract_type"),
-        m["schema_name"].alias("token_standard"),
-        m["symbol"].alias("symbol"),
+        text("$.address").alias("address"),
+        text("$.collection.name").alias("name"),
+        text("$.collection.slug").alias("slug"),
+        text("$.collection.external_url").alias("url"),
+        iso_instant(text("$.created_date")).alias("created"),
+        text("$.asset_contract_type").alias("contract_type"),
+        text("$.schema_name").alias("token_standard"),
+        text("$.symbol").alias("symbol"),
         F.col("fetched_at").alias("sourced"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenflow.functions.columns import instant, strip_credentials
 from tokenflow.functions.constants import (
     DEFAULT_AS_OF,
+    ENDPOINT_TRANSACTIONS,
     MARKETPLACE_PROVIDER,
     TOPIC_ADDRESS_REQUEST,
     TOPIC_ANALYTICS_REQUEST,
@@ -22,16 +23,17 @@ from tokenflow.functions.constants import (
 )
 from tokenflow.operators import failures as FR
 from tokenflow.operators import holdings as H
-from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header, publish_records, uuid_like
-from tokenflow.operators.ledger import KEY_COLUMNS, LEDGER_COLUMNS, RECORD_ORDER, with_ledger_key
+from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header, publish_records
+from tokenflow.operators.ledger import KEY_COLUMNS, keyed_records, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
-from tokenflow.plans.ledger import CONTRACT_COLUMNS
+from tokenflow.plans.recorded import ledger_rows, request_contracts, request_first_pages, resolved_contracts
 from tokenflow.session import fresh_subdir
+from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import parsed_records
-from tokenflow.streaming.keyed_table import BATCH_COLUMN, KeyedTable
+from tokenflow.streaming.job_tables import JobTables
 
 # Output kinds each request topic leads to, with the provider that serves it.
 OUTPUTS_OF_TOPIC = {
@@ -196,15 +198,19 @@ def collection_backfill(
     """Run the whole flow once over the landed tables and return the wallet
     statistics it ends with.
 
-    seeds -> contracts (and first event-page requests) -> marketplace events
-    reachable from each first page -> external counterparties -> their wallet
-    pages and the requested ones -> transfers merged into the ledger -> contracts
-    seen but unknown -> wallet statistics.  Each stage's table is written under
-    ``root`` (a fresh folder under the session's checkpoint folder by default),
-    which also cuts the lineage between stages.
+    Each step works on what the one before found: submitted collections with sync
+    on -> marketplace events reachable from their first pages -> external
+    counterparties whose history was not requested before -> all their landed pages
+    in a row -> transfers merged into the ledger -> contracts seen there for the
+    first time, resolved from landed metadata -> statistics of all wallets.  Pages
+    and contracts that have not landed are left as requests for the next run.  Every
+    step's table is written under ``root`` (a fresh folder under the session's
+    checkpoint folder by default), which also cuts the lineage between steps.
     """
     root = root or fresh_subdir(spark, "backfill")
     t = Tables(spark, tables_dir)
+    kept = JobTables(spark, root)
+    job = "collection_backfill"
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(root, name)
@@ -212,47 +218,44 @@ def collection_backfill(
         return spark.read.parquet(path)
 
     synced = stage("contract_sync", C.synced_contracts(t))
-    stage("event_page_requests", C.first_page_requests(synced))
+    kept.write("contracts", t.contracts, "landed")
+    kept.write("contracts", resolved_contracts(t, synced), "submitted")
+    first_pages = C.first_page_requests(synced)
+    request_first_pages(kept, job, first_pages)
 
-    contract_table = KeyedTable(spark, os.path.join(root, "contracts"), ["address"],
-                                ["sourced", "token_standard", "name", "slug"], CONTRACT_COLUMNS)
-    contract_table.merge_batch(t.contracts, "landed")
-    resolved = PV.contract_metadata(t.responses).join(
-        synced.where(F.col("status") == "resolved").select("address"), "address", "left_semi"
-    )
-    contract_table.merge_batch(resolved.select(*CONTRACT_COLUMNS), "resolved")
-    contracts = contract_table.read()
-
-    stage("marketplace_events", PV.marketplace_event_ingest(spark, tables_dir))
-    wallets = stage("wallet_requests", PV.wallet_discovery(spark, tables_dir, as_of))
-
-    wanted = RQ.requested_wallet_pages(t.topic_records).unionByName(
-        wallets.select("address", "page")
-    ).distinct()
-    fetched = RQ.wallet_page_transfers(t, wanted, keep_fetched=True)
-    new_records = fetched.select(
-        uuid_like(F.lit("transfer"), *[F.col(c) for c in KEY_COLUMNS]).alias("event_id"),
-        F.col("fetched_at").alias("event_timestamp"),
-        *[c for c in fetched.columns if c != "fetched_at"],
-    )
-    ledger_table = KeyedTable(spark, os.path.join(root, "ledger"), KEY_COLUMNS, RECORD_ORDER, LEDGER_COLUMNS)
-    ledger_table.merge_batch(with_ledger_key(t.transfer_events.where(
-        F.col("transaction_hash").isNotNull() & F.col("transaction_offset").isNotNull() & F.col("log_offset").isNotNull()
-    )), "landed")
-    ledger_table.merge_batch(with_ledger_key(new_records), "fetched")
-    # Compacted once: one row per transfer key, read by both stages below
-    # without merging again.
-    ledger = ledger_table.compact(os.path.join(root, "ledger_compacted")).raw().drop(BATCH_COLUMN)
+    events = stage("marketplace_events", PV.reachable_events(t.responses, first_pages.select("slug")))
+    wallets = stage("wallet_requests", new_wallets(t, events, as_of))
+    pages = PV.numbered_chain_pages(
+        latest_responses(
+            t.responses.join(wallets.select(F.col("address").alias("subject")), "subject", "left_semi"),
+            ENDPOINT_TRANSACTIONS,
+        )
+    ).select(F.col("subject").alias("address"), F.col("node").alias("page"))
+    wanted = RQ.requested_wallet_pages(t.topic_records).unionByName(pages).distinct()
+    kept.write("ledger", with_ledger_key(keyed_records(t.transfer_events)), "landed")
+    kept.write("ledger", ledger_rows(RQ.wallet_page_transfers(t, wanted, keep_fetched=True)), "fetched")
+    # Merged once: one row per transfer key, read by both steps below.
+    ledger = stage("merged_ledger", kept.read("ledger"))
 
-    known = contracts.select(F.col("address").alias("_c"))
-    stage(
-        "contract_requests",
-        ledger.select("contract_address").where(F.col("contract_address").isNotNull()).distinct()
-        .join(known, F.col("contract_address") == F.col("_c"), "left_anti")
-        .select(F.col("contract_address").alias("address"), F.lit(1).alias("attempt"), F.lit(False).alias("start_sync")),
+    known = kept.read("contracts").select("address")
+    unknown = stage(
+        "new_contracts",
+        ledger.select(F.col("contract_address").alias("address")).where("address is not null").distinct()
+        .join(known, "address", "left_anti"),
     )
+    kept.write("contracts", resolved_contracts(t, unknown), "discovered")
+    contracts = kept.read("contracts")
+    request_contracts(kept, job, unknown.join(contracts, "address", "left_anti"))
 
     holdings = ledger.select(*KEY_COLUMNS, *H.HOLDING_FIELDS)
     enriched = H.enrich_standard(holdings, H.contract_standards(contracts))
     summary = H.wallet_summary(H.wallet_rows(enriched), instant(as_of))
     return stage("wallet_stats", H.wallet_stats(summary))
+
+
+def new_wallets(t: Tables, events: DataFrame, as_of) -> DataFrame:
+    """External counterparties of ``events`` whose first page was never requested."""
+    logged = t.request_log.where(
+        (F.col("provider") == WALLET_PROVIDER[1]) & (F.col("page") == WALLET_PROVIDER[3])
+    ).select("address")
+    return PV.external_counterparties(events, t.responses, as_of).join(logged, "address", "left_anti")

@@ -20,6 +20,7 @@ from tokenflow.functions.constants import (
     TRANSFER_CHAIN,
     WALLET_PROVIDER,
 )
+from tokenflow.functions.longnum import limbs, number_order, text_of_limb_sums
 from tokenflow.operators import normalize as N
 from tokenflow.operators.chains import reachable
 from tokenflow.operators.merge import latest_per_key
@@ -77,9 +78,7 @@ def last_page_reopen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each wallet's highest fetched page when it said no more pages follow,
     so that a refresh fetches it again."""
     cursors = page_cursor_log(spark, tables_dir)
-    numbered = cursors.where(F.col("cursor").rlike("^-?[0-9]+$")).withColumn(
-        "_n", F.col("cursor").try_cast("decimal(38,0)")
-    )
+    numbered = cursors.withColumn("_n", number_order(F.col("cursor"))).where(F.col("_n").isNotNull())
     last = latest_per_key(
         numbered, ["address"], ["_n", "cursor"], ["cursor", "created_at", "has_more"]
     )
@@ -150,7 +149,8 @@ def numbered_chain_pages(latest_tx: DataFrame) -> DataFrame:
     and including the first that is not ok or says no more follow.
 
     Hop ``n`` is page ``str(n)``; a run of consecutive pages is found with one
-    running window per subject instead of a walk.
+    running window per subject instead of a walk.  Page numbers beyond 64 bits
+    cannot end such a run and are not looked at.
     """
     has_more = F.coalesce(json_value(F.col("doc"), "$.data.pagination.has_more", "boolean"), F.lit(False))
     pages = latest_tx.where(F.col("page").rlike("^(0|[1-9][0-9]{0,17})$")).select(
@@ -185,7 +185,13 @@ def page_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marketplace_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised events of every event page reachable from its slug's first page."""
-    responses = Tables(spark, tables_dir).responses
+    return reachable_events(Tables(spark, tables_dir).responses)
+
+
+def reachable_events(responses: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
+    """Events of the pages reachable from the first page of each slug, or of each of ``slugs``."""
+    if slugs is not None:
+        responses = responses.join(slugs.select(F.col("slug").alias("subject")), "subject", "left_semi")
     latest = latest_responses(responses, ENDPOINT_EVENTS)
     reached = token_chain_pages(latest).where("ok").select(
         "endpoint", "subject", F.col("node").alias("page")
@@ -204,25 +210,39 @@ def sale_volume(events: DataFrame) -> DataFrame:
     events: sales, sales with a readable price, and the summed price in the
     token's base units.
 
-    A price is read when it is whole-number text of up to 38 digits; prices
-    are summed exactly as decimals (wei amounts pass 64 bits), never as
-    floating point.  The group-by aggregates partially before its shuffle, so
-    a collection with most of the sales is not gathered in one task.
+    A price is read when it is whole-number text, of any length.  Prices are
+    summed exactly, nine digits at a time, and ``volume`` is the sum's decimal
+    text, null without a readable price.  The sums aggregate partially before
+    their shuffle, so a collection with most of the sales is not gathered in
+    one task.
     """
     sales = events.where(F.col("event_type") == "sale")
-    price = F.when(F.col("total_price").rlike("^[0-9]{1,38}$"), F.col("total_price").cast("decimal(38,0)"))
+    price = F.when(F.col("total_price").rlike("^[0-9]+$"), limbs(F.col("total_price")))
+    group = ["slug", "day", "payment_token_symbol"]
+    first_limb = F.coalesce(F.col("limb"), F.lit(0)) == 0
+    sums = F.array_sort(F.collect_list(F.when(F.col("limb").isNotNull(), F.struct("limb", "total"))))
     return (
         sales.select(
             "slug",
             F.to_date("transaction_time").alias("day"),
             "payment_token_symbol",
-            price.alias("price"),
+            F.posexplode_outer(price).alias("limb", "value"),
         )
-        .groupBy("slug", "day", "payment_token_symbol")
+        .groupBy(*group, "limb")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+        .groupBy(*group)
         .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count("price").alias("priced_sales"),
-            F.try_sum("price").cast("decimal(38,0)").alias("volume"),
+            F.sum(F.when(first_limb, F.col("n"))).alias("sales"),
+            F.coalesce(F.sum(F.when(F.col("limb") == 0, F.col("n"))), F.lit(0)).alias("priced_sales"),
+            sums.alias("_sums"),
+        )
+        .select(
+            *group,
+            "sales",
+            "priced_sales",
+            F.when(
+                F.size("_sums") > 0, text_of_limb_sums(F.transform("_sums", lambda s: s["total"]))
+            ).alias("volume"),
         )
     )
 
@@ -272,8 +292,13 @@ def wallet_discovery(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     """Transaction-history requests for marketplace counterparties known to be
     external wallets."""
     t = Tables(spark, tables_dir)
-    parties = counterparty_extract(spark, tables_dir).select("address").distinct()
-    external = address_types(t.responses, as_of).where(F.col("address_type") == "external")
+    return external_counterparties(marketplace_event_normalize(spark, tables_dir), t.responses, as_of)
+
+
+def external_counterparties(events: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """First-page requests for the counterparties of ``events`` known to be external wallets."""
+    parties = N.counterparties(events).select("address").distinct()
+    external = address_types(responses, as_of).where(F.col("address_type") == "external")
     return parties.join(external.select("address"), "address", "left_semi").select(
         "address",
         F.lit(TRANSFER_CHAIN).alias("chain"),

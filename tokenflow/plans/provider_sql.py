@@ -342,6 +342,6 @@ sales AS (
 SELECT slug, day, payment_token_symbol,
   CAST(count(*) AS BIGINT) AS sales,
   CAST(count(price) AS BIGINT) AS priced_sales,
-  CAST(sum(price) AS DECIMAL(38,0)) AS volume
+  CAST(CAST(sum(price) AS DECIMAL(38,0)) AS VARCHAR) AS volume
 FROM sales GROUP BY slug, day, payment_token_symbol"""
 )

@@ -19,6 +19,7 @@ from tokenflow.functions.constants import (
     TOPIC_EVENT_REQUEST,
     WALLET_PROVIDER,
 )
+from tokenflow.functions.longnum import number_order
 from tokenflow.operators import failures as FR
 from tokenflow.operators import normalize as N
 from tokenflow.operators.chains import reachable
@@ -219,7 +220,7 @@ def resume_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cursors = t.page_cursors.select(
         "address", F.col("data_provider.provider").alias("provider"), "cursor", "created_at"
-    ).withColumn("_n", F.when(F.col("cursor").rlike("^-?[0-9]+$"), F.col("cursor").try_cast("decimal(38,0)")))
+    ).withColumn("_n", number_order(F.col("cursor")))
     newest = latest_per_key(
         cursors, ["address", "provider"], ["created_at", "_n", "cursor"], ["cursor", "created_at"]
     )
@@ -391,6 +392,14 @@ def requested_wallet_pages(records: DataFrame) -> DataFrame:
     return r.select("address", F.coalesce(F.col("next_page"), F.lit("0")).alias("page")).distinct()
 
 
+def unfetched_wallet_pages(tables: Tables, wanted: DataFrame) -> DataFrame:
+    """The (address, page) pairs of ``wanted`` that have no page cursor yet."""
+    done = tables.page_cursors.where(F.col("data_provider.provider") == WALLET_PROVIDER[1]).select(
+        F.col("address").alias("_a"), F.col("cursor").alias("_c")
+    )
+    return wanted.join(done, (F.col("address") == F.col("_a")) & (F.col("page") == F.col("_c")), "left_anti")
+
+
 def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_fetched: bool = False) -> DataFrame:
     """Transfers of requested, not yet fetched wallet pages that involve the
     requested wallet, one row per transfer key from the latest fetch.  A
@@ -403,12 +412,7 @@ def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_
     """
     if wanted is None:
         wanted = requested_wallet_pages(tables.topic_records)
-    done = tables.page_cursors.where(F.col("data_provider.provider") == WALLET_PROVIDER[1]).select(
-        F.col("address").alias("_a"), F.col("cursor").alias("_c")
-    )
-    todo = wanted.join(
-        done, (F.col("address") == F.col("_a")) & (F.col("page") == F.col("_c")), "left_anti"
-    )
+    todo = unfetched_wallet_pages(tables, wanted)
     # Only the fetches of pages still to do are deduplicated: the latest fetch
     # of a page is among that page's fetches.
     fetched = tables.responses.where(F.col("endpoint") == ENDPOINT_TRANSACTIONS).join(

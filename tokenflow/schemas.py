@@ -153,13 +153,6 @@ MARKETPLACE_EVENT = (
     f"winner_account: {_ADDRESS}>"
 )
 
-# Contract metadata response.
-CONTRACT_METADATA = (
-    "struct<address: string, asset_contract_type: string, created_date: string, "
-    "schema_name: string, symbol: string, "
-    "collection: struct<slug: string, name: string, external_url: string>>"
-)
-
 # Envelope header of a topic record.
 ENVELOPE_HEADER = (
     "struct<trackingId: string, eventTimestamp: string, eventId: string, "

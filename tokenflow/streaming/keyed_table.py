@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ from tokenflow.operators.merge import latest_per_key
 BATCH_COLUMN = "batch"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if it is missing or holds no rows' files yet.
+
+    Any other fault, such as a storage or permission error, is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class KeyedTable:
     """A table kept as one row per ``keys``, the greatest by ``order``."""
 
@@ -54,11 +68,7 @@ class KeyedTable:
         )
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.root).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self.root) is not None
 
     def raw(self) -> DataFrame:
         return self.spark.read.parquet(self.root)

@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from tokenflow.plans.requests import REQUEST_KEY, unlogged_requests, wallet_requests
 from tokenflow.session import use_utc
 from tokenflow.sources.tables import read_table, read_table_stream
+from tokenflow.streaming.keyed_table import read_if_written
 
 PASSED_COLUMNS = ["topic", "partition", "offset", "address", "chain", "page"]
 
 
 def _earlier_passes(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    path = os.path.join(root, "passed")
-    try:
-        passed = spark.read.parquet(path)
-    except Exception:
+    passed = read_if_written(spark, os.path.join(root, "passed"))
+    if passed is None:
         return None
     return passed.where(F.col("batch") < F.lit(int(batch_id))).select(
         *REQUEST_KEY, F.col("arrived_at").alias("created_at")

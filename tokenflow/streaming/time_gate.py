@@ -11,12 +11,8 @@ group's rows are taken in arrival order (arrival time, partition, offset), so
 the gate decides the same way whatever the batch boundaries are, and a
 replayed batch after a restart decides as before.
 
-State is bounded by event time: the stream carries a watermark on the arrival
-time, ``lateness`` behind the newest arrival seen.  A key's state is dropped
-once the watermark passes its last pass plus its window; any later request
-of that key passes by the rule anyway.  Records that land more than
-``lateness`` behind the newest arrival are too late to be gated and are left
-out, as Spark does for late rows of every stateful stream.
+No request is left out for landing late, so a key's last pass is kept for good:
+one number per key in the state store.
 
 The batch equivalent, over a whole table at once, is
 ``tokenflow.plans.requests.ttl_passes``.
@@ -27,6 +23,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,47 +43,43 @@ PASSED_SCHEMA = T.StructType(
 
 STATE_SCHEMA = T.StructType([T.StructField("last_passed_ns", T.LongType())])
 
-# How far behind the newest arrival a record may land and still be gated.
-DEFAULT_LATENESS = "1 day"
+def passing_rows(arrived: np.ndarray, window: int, last: int | None) -> list[int]:
+    """Places in sorted arrival times that pass a gate whose last pass was at ``last``.
+
+    One search per passing row; suppressed repeats are skipped without a look.
+    """
+    at = 0 if last is None else int(np.searchsorted(arrived, last + window))
+    passed = []
+    while at < len(arrived):
+        passed.append(at)
+        at = int(np.searchsorted(arrived, arrived[at] + window))
+    return passed
 
 
 def _gate_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One key's records of one micro-batch -> those that pass."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     rows = pd.concat(list(batches), ignore_index=True)
     if rows.empty:
         return
     rows = rows.sort_values(["arrived_at", "partition", "offset"], kind="mergesort")
     arrived = rows["arrived_at"].astype("datetime64[ns]").astype("int64").to_numpy()
-    ttl_ns = rows["ttl_seconds"].astype("int64").to_numpy() * 1_000_000_000
-    last = state.get[0] if state.exists else None
-    keep = []
-    # The gate is a scan in arrival order: each decision depends on the
-    # last request that passed.
-    for i in range(len(rows)):
-        if last is None or arrived[i] - last >= ttl_ns[i]:
-            keep.append(i)
-            last = int(arrived[i])
-    state.update((last,))
-    state.setTimeoutTimestamp(int((last + ttl_ns.max()) // 1_000_000))
-    yield rows.iloc[keep][["topic", "partition", "offset"]]
-
-
-def gated_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    # The window belongs to the topic, which is part of the key.
+    window = int(rows["ttl_seconds"].iloc[0]) * 1_000_000_000
+    passed = passing_rows(arrived, window, state.get[0] if state.exists else None)
+    if passed:
+        state.update((int(arrived[passed[-1]]),))
+    yield rows.iloc[passed][["topic", "partition", "offset"]]
+
+
+def gated_stream(records: DataFrame) -> DataFrame:
     """Streaming topic records -> the records that pass the gate."""
-    gated = (
-        gate_inputs(records)
-        .select("topic", "gate_key", "partition", "offset", "arrived_at", "ttl_seconds")
-        .withWatermark("arrived_at", lateness)
-    )
+    gated = gate_inputs(records).select("topic", "gate_key", "partition", "offset", "arrived_at", "ttl_seconds")
     return gated.groupBy("topic", "gate_key").applyInPandasWithState(
         _gate_group,
         outputStructType=PASSED_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
@@ -96,7 +89,6 @@ def start_time_gate(
     root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    lateness: str = DEFAULT_LATENESS,
 ):
     """Gate the landed topic records as they arrive; passing record ids are
     appended to ``<root>/passed`` with the checkpoint in ``<root>/_checkpoint``.
@@ -104,7 +96,7 @@ def start_time_gate(
     use_utc(spark)
     records = read_table_stream(spark, tables_dir, "topic_records", max_files_per_trigger)
     writer = (
-        gated_stream(records, lateness)
+        gated_stream(records)
         .writeStream.format("parquet")
         .option("path", os.path.join(root, "passed"))
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))

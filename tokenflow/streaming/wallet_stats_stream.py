@@ -3,13 +3,17 @@
 Each micro-batch of the change feed names the wallets whose transfers changed;
 those wallets (and only those) are recomputed from their full history, so late
 transfers count, and the results replace the stored statistics by wallet.
-Wallets that fail go to a dead-letter table.  An empty batch writes nothing.
+Wallets that fail go to a dead-letter table, and a removal mark takes the place of
+statistics they had before.  An empty batch writes nothing.  Of several results
+for a wallet the one computed last counts, so a batch that is run again after a
+failure, perhaps over newer records, replaces what its first run stored.
 The checkpoint folder commits progress only after a batch is stored.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,12 @@ from tokenflow.sources.tables import read_table, read_table_stream
 from tokenflow.streaming.keyed_table import KeyedTable
 
 STATS_ORDER = ["computed_seq"]
-STORED_STATS_COLUMNS = H.STATS_COLUMNS + ["computed_seq"]
+STORED_STATS_COLUMNS = H.STATS_COLUMNS + ["computed_seq", "removed"]
+
+
+def next_sequence() -> int:
+    """A number that rises with every computation: microseconds of the clock."""
+    return time.time_ns() // 1000
 
 
 def stats_store(spark: SparkSession, root: str) -> KeyedTable:
@@ -80,8 +89,12 @@ def recompute_batch(
             return
         records = read_table(spark, tables_dir, "transfer_events")
         summary = summary_for(records, contracts, wallets, as_of).persist()
-        stats = H.wallet_stats(summary).withColumn("computed_seq", F.lit(int(batch_id)).cast("long"))
-        stats_store(spark, root).merge_batch(stats, batch_id)
+        stats = H.wallet_stats(summary).withColumn("removed", F.lit(False))
+        gone = wallets.join(stats, "address", "left_anti").select("address", F.lit(True).alias("removed"))
+        stored = stats.unionByName(gone, allowMissingColumns=True)
+        stats_store(spark, root).merge_batch(
+            stored.withColumn("computed_seq", F.lit(next_sequence())), batch_id
+        )
         rejects = H.wallet_rejects(summary)
         if not rejects.isEmpty():
             rejects.withColumn("batch", F.lit(str(batch_id))).write.mode("append").partitionBy(
@@ -105,8 +118,10 @@ def start_stats_stream(
 
 
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
-    empty = spark.createDataFrame([], WALLET_STATS).withColumn("computed_seq", F.lit(0).cast("long"))
-    return stats_store(spark, root).read(schema_of=empty).select(*H.STATS_COLUMNS)
+    empty = spark.createDataFrame([], WALLET_STATS).withColumns(
+        {"computed_seq": F.lit(0).cast("long"), "removed": F.lit(False)}
+    )
+    return stats_store(spark, root).read(schema_of=empty).where(~F.col("removed")).select(*H.STATS_COLUMNS)
 
 
 def incremental_wallet_stats(
@@ -172,6 +187,7 @@ def decode_stats_events(events: DataFrame) -> DataFrame:
         F.col("d.assetContracts").alias("asset_contracts"),
         F.col("d.assetContractCount").alias("asset_contract_count"),
         F.col("offset").cast("long").alias("computed_seq"),
+        F.lit(False).alias("removed"),
     )
 
 
@@ -196,6 +212,7 @@ def stats_upsert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root
     wallets = wallets_of_changes(read_table(spark, tables_dir, "ledger_changes"), contracts)
     records = read_table(spark, tables_dir, "transfer_events")
     stats = H.wallet_stats(summary_for(records, contracts, wallets, as_of))
-    events = stats_events(stats, as_of).withColumn("offset", F.lit(0).cast("long"))
+    # Offsets rise with every publication, so a later event of a wallet wins.
+    events = stats_events(stats, as_of).withColumn("offset", F.lit(next_sequence()))
     store_stats_events(spark, root, events, 0)
     return read_stats(spark, root)
