@@ -8,6 +8,9 @@ ZERO_ADDRESS = "0x" + "0" * 40
 # Token standard of fungible contracts; their transfers are not NFT holdings.
 FUNGIBLE_STANDARD = "ERC20"
 
+# Token standard of contracts whose tokens are unique, each with one owner at a time.
+UNIQUE_STANDARD = "ERC721"
+
 # Constants of every transfer read from a wallet transaction page.
 TRANSFER_CHAIN = "ethereum"
 TRANSFER_EVENT_TYPE = "transfer"

@@ -284,10 +284,30 @@ _NULL_TIME_MICROS = -(2**62)
 PASS_THROUGH_BUCKETS = 256
 
 
-def _time_key(t: Column) -> Column:
+def time_key(t: Column) -> Column:
     return F.coalesce(F.unix_micros(t), F.lit(_NULL_TIME_MICROS))
 
 
+def with_roles(rows: DataFrame) -> DataFrame:
+    """Tag wallet rows with the part they play: ``_windowed`` rows belong to complete
+    non-fungible histories, ``_incomplete`` ones to histories that fail their wallet.
+    ``_spread`` splits the rows that only pass through the history window."""
+    fungible = is_fungible(F.col("token_standard"))
+    complete = F.col("token_id").isNotNull() & F.col("contract_address").isNotNull()
+    windowed = ~fungible & complete
+    spread = F.when(windowed, F.lit(0)).otherwise(
+        F.pmod(
+            F.xxhash64("transaction_hash", "transaction_offset", "log_offset"),
+            F.lit(PASS_THROUGH_BUCKETS),
+        )
+    )
+    return (
+        rows.withColumn("_windowed", windowed)
+        .withColumn("_incomplete", ~fungible & ~complete)
+        .withColumn("_spread", spread)
+    )
+
+
 def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
     """Roll a ledger's wallet rows up per (wallet, contract, incomplete
     history): the partial statistics that ``wallet_summary`` and
@@ -313,20 +333,7 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int |
     one with the least first time (nulls first) names the reason, a missing
     token id winning ties.
     """
-    fungible = is_fungible(F.col("token_standard"))
-    complete = F.col("token_id").isNotNull() & F.col("contract_address").isNotNull()
-    windowed = ~fungible & complete
-    spread = F.when(windowed, F.lit(0)).otherwise(
-        F.pmod(
-            F.xxhash64("transaction_hash", "transaction_offset", "log_offset"),
-            F.lit(PASS_THROUGH_BUCKETS),
-        )
-    )
-    tagged = (
-        rows.withColumn("_windowed", windowed)
-        .withColumn("_incomplete", ~fungible & ~complete)
-        .withColumn("_spread", spread)
-    )
+    tagged = with_roles(rows)
     if piece_seconds:
         # Piecewise ordering reads its input twice: cut the lineage once, in
         # the shared checkpoint folder, so the ledger is not deduplicated twice.
@@ -347,9 +354,9 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int |
         F.when(starts, v["net_count"]).alias("_net"),
         F.when(starts, v["duration_days"]).alias("_days"),
         F.when(starts, v["minted"]).alias("_minted"),
-        F.when(starts, _time_key(F.col("first_time"))).alias("_first_key"),
+        F.when(starts, time_key(F.col("first_time"))).alias("_first_key"),
         F.when(incomplete, not_self).alias("_inc_kept"),
-        F.when(incomplete, _time_key(F.col("transaction_time"))).alias("_inc_time"),
+        F.when(incomplete, time_key(F.col("transaction_time"))).alias("_inc_time"),
     )
     positive = F.col("_net") > 0
     per_group = contributions.groupBy("address", "contract_address", "_history").agg(
@@ -376,12 +383,16 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int |
 def wallet_summary(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
     """Roll a ledger's wallet rows up to one row per wallet: the statistics
     and, for wallets that fail, the reason (see ``wallet_contract_rollup``)."""
-    per_group = wallet_contract_rollup(rows, as_of, piece_seconds)
+    return wallet_totals(wallet_contract_rollup(rows, as_of, piece_seconds), ["address"])
+
+
+def wallet_totals(per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Finish the partial statistics per contract to one row per ``keys``."""
     held = F.when(
         F.col("_first_held").isNotNull(),
         F.struct(F.col("_first_held").alias("t"), F.col("contract_address").alias("c")),
     )
-    per_wallet = per_group.groupBy("address").agg(
+    per_wallet = per_group.groupBy(*keys).agg(
         F.sum("_tokens").alias("_tokens"),
         F.sum("_periods").alias("_periods"),
         F.sum("_mints").alias("_mints"),
@@ -394,7 +405,7 @@ def wallet_summary(rows: DataFrame, as_of: Column, piece_seconds: int | None = N
     )
     contracts_held = F.transform("_held", lambda h: h["c"])
     return per_wallet.select(
-        "address",
+        *keys,
         F.when(F.col("_dcount") > 0, F.col("_dsum") / F.col("_dcount")).cast("double").alias(
             "hold_time_avg"
         ),

@@ -15,6 +15,7 @@ from tokenflow.functions.columns import instant
 from tokenflow.functions.constants import DEFAULT_AS_OF
 from tokenflow.operators import holdings as H
 from tokenflow.operators.ledger import KEY_COLUMNS, latest_ledger
+from tokenflow.operators.month_ends import month_end_stats, utc_month
 from tokenflow.session import shared_work_dir
 from tokenflow.sources.tables import Tables
 
@@ -59,6 +60,17 @@ def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pi
     return H.wallet_rejects(summary(spark, tables_dir, as_of, piece_seconds))
 
 
+def wallet_stats_as_of_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every wallet at each month end of the ledger, each as of the
+    first instant of the next month."""
+    t = Tables(spark, tables_dir)
+    month = utc_month(F.col("transaction_time"))
+    first, last = latest_ledger(t.transfer_events, ["transaction_time"]).agg(F.min(month), F.max(month)).first()
+    if first is None:
+        first, last = 0, -1  # no transfer has a time: there are no months
+    return month_end_stats(H.wallet_rows(holdings_ledger(t)), first, last)
+
+
 def collection_holders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per contract, the wallets holding its tokens now and how many they hold."""
     rows = H.wallet_rows(holdings_ledger(Tables(spark, tables_dir)))

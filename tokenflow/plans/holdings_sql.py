@@ -6,7 +6,7 @@ landed tables registered as views under their table names, with ``as_of`` at
 the jobs' default (2025-01-01 00:00 UTC).  The tests run both and compare.
 """
 
-_LEDGER = """
+LEDGER_CTES = """
 ledger AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -103,35 +103,35 @@ stats AS (
 )
 """
 
-WALLET_STATS_SQL = "WITH " + _LEDGER + "SELECT * FROM stats"
+WALLET_STATS_SQL = "WITH " + LEDGER_CTES + "SELECT * FROM stats"
 
 CURRENT_HOLDINGS_SQL = (
-    "WITH " + _LEDGER + "SELECT address, tokens, asset_contracts, asset_contract_count FROM stats"
+    "WITH " + LEDGER_CTES + "SELECT address, tokens, asset_contracts, asset_contract_count FROM stats"
 )
 
 HOLD_TIME_STATS_SQL = (
-    "WITH " + _LEDGER + "SELECT address, hold_time_min, hold_time_max, hold_time_avg FROM stats"
+    "WITH " + LEDGER_CTES + "SELECT address, hold_time_min, hold_time_max, hold_time_avg FROM stats"
 )
 
-ACTIVITY_COUNTS_SQL = "WITH " + _LEDGER + "SELECT address, mints, transactions FROM stats"
+ACTIVITY_COUNTS_SQL = "WITH " + LEDGER_CTES + "SELECT address, mints, transactions FROM stats"
 
 HOLDING_PERIODS_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT address, contract_address, token_id, period, contract_name, token_standard,
        net_count, duration_days, minted, transaction_hashes FROM periods"""
 )
 
 SIGNED_MOVEMENTS_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT address, transaction_hash, transaction_offset, log_offset, contract_address,
        token_id, CAST(seq AS INTEGER) AS seq, CAST(sign AS INTEGER) AS sign, transaction_time FROM kept"""
 )
 
 MINT_ORIGIN_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT address, contract_address, token_id,
        coalesce(first_from = '0x0000000000000000000000000000000000000000', false) AS minted
        FROM kept WHERE seq = 1"""
@@ -139,14 +139,14 @@ MINT_ORIGIN_SQL = (
 
 SELF_TRANSFER_PRUNE_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT address, contract_address, token_id, CAST(count(*) AS INTEGER) AS transfers
        FROM kept GROUP BY address, contract_address, token_id"""
 )
 
 WALLET_REJECTS_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """, bad_groups AS (
   SELECT address, contract_address, token_id, any_value(first_time) AS first_time,
     CASE WHEN token_id IS NULL THEN 0 ELSE 1 END AS rank
@@ -161,21 +161,21 @@ FROM bad_groups GROUP BY address"""
 
 WALLET_HISTORY_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT address, transaction_hash, transaction_offset, log_offset, transaction_time,
        from_address, to_address, contract_address, contract_name, token_id FROM wallet_rows"""
 )
 
 CONTRACT_ENRICH_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT l.transaction_hash, l.transaction_offset, l.log_offset, l.contract_address, s.token_standard
        FROM ledger l LEFT JOIN std s ON l.contract_address = s.address"""
 )
 
 NON_FUNGIBLE_FILTER_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """SELECT l.transaction_hash, l.transaction_offset, l.log_offset, l.contract_address, s.token_standard
        FROM ledger l LEFT JOIN std s ON l.contract_address = s.address
        WHERE s.token_standard IS DISTINCT FROM 'ERC20'"""
@@ -183,7 +183,7 @@ NON_FUNGIBLE_FILTER_SQL = (
 
 COLLECTION_HOLDERS_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + """
 SELECT contract_address, CAST(count(*) AS INTEGER) AS holders, CAST(sum(t) AS BIGINT) AS tokens
 FROM (

@@ -52,8 +52,21 @@ def contract_change_wallets(spark: SparkSession, tables_dir: str, since=DEFAULT_
     changed = (
         t.contracts.where(F.col("sourced") >= instant(since)).select(F.col("address").alias("_c")).distinct()
     )
-    ledger = L.latest_ledger(t.transfer_events, ["from_address", "to_address", "contract_address"])
-    touched = ledger.join(changed, F.col("contract_address") == F.col("_c"), "left_semi")
+    return wallets_of_contracts(t.transfer_events, changed.select(F.col("_c").alias("address")))
+
+
+def wallets_of_contracts(records: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Wallets that sent or received tokens of ``contracts``.
+
+    Only transfer keys with some record of these contracts are deduplicated: the
+    latest record of any other key cannot name one of them.
+    """
+    wanted = contracts.select(F.col("address").alias("contract_address"))
+    keys = records.join(wanted, "contract_address", "left_semi").select(*L.KEY_COLUMNS).distinct()
+    ledger = L.latest_ledger(
+        records.join(keys, L.KEY_COLUMNS, "left_semi"), ["from_address", "to_address", "contract_address"]
+    )
+    touched = ledger.join(wanted, "contract_address", "left_semi")
     wallets = touched.select(F.explode(F.array("from_address", "to_address")).alias("address"))
     return wallets.where(
         F.col("address").isNotNull() & (F.col("address") != F.lit(ZERO_ADDRESS))

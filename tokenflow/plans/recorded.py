@@ -108,11 +108,11 @@ def request_log_upsert(spark: SparkSession, tables_dir: str, root: str | None =
 def page_cursor_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cursors of all fetched wallet pages, merged into the cursor table."""
     fetched = PV.page_cursor_log(spark, tables_dir)
-    JobTables(spark, root).write("cursors", _stored_cursors(fetched), "page_cursor_log")
+    JobTables(spark, root).write("cursors", stored_cursors(fetched), "page_cursor_log")
     return fetched
 
 
-def _stored_cursors(fetched: DataFrame) -> DataFrame:
+def stored_cursors(fetched: DataFrame) -> DataFrame:
     return fetched.withColumns(
         {"name": F.lit(WALLET_PROVIDER[2]), "default_page": F.lit(WALLET_PROVIDER[3])}
     )
@@ -131,7 +131,7 @@ def request_dedup(
     return passed.select(*RECORD_KEY, "address", "chain", "page")
 
 
-def _route(tables: JobTables, job: str, routed: DataFrame) -> None:
+def route_failures(tables: JobTables, job: str, routed: DataFrame) -> None:
     """Keep failed requests: retries for the next run, the others as dead letters."""
     again = FR.retries(routed)
     fields = {name: F.col(name) for name in ("tracking_id", "address", "next_page", "attempt")}
@@ -214,7 +214,7 @@ def contract_resolve(spark: SparkSession, tables_dir: str, root: str | None = No
     return found
 
 
-def _request_wallets(tables: JobTables, job: str, wallets: DataFrame) -> None:
+def request_wallets(tables: JobTables, job: str, wallets: DataFrame) -> None:
     fields = {
         "address": F.col("address"),
         "chain": F.col("chain"),
@@ -247,9 +247,9 @@ def marketplace_event_ingest(
     )
     fields = {"marketSlug": F.col("slug"), "nextPage": F.col("next_page"), "attempt": F.col("attempt")}
     tables.request(job, TOPIC_EVENT_REQUEST, missing, "slug", fields)
-    _request_wallets(tables, job, PV.wallet_discovery(spark, tables_dir, as_of))
+    request_wallets(tables, job, PV.wallet_discovery(spark, tables_dir, as_of))
     failed = RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_EVENTS)
-    _route(tables, job, failed)
+    route_failures(tables, job, failed)
     return PV.marketplace_event_ingest(spark, tables_dir)
 
 
@@ -277,11 +277,11 @@ def wallet_ledger_ingest(spark: SparkSession, tables_dir: str, root: str | None
     cursors = PV.page_cursor_log(spark, tables_dir).join(
         todo.withColumnRenamed("page", "cursor"), ["address", "cursor"], "left_semi"
     )
-    tables.write("cursors", _stored_cursors(cursors), job)
+    tables.write("cursors", stored_cursors(cursors), job)
     following = PV.numbered_pagination(spark, tables_dir).join(
         todo.withColumnRenamed("page", "from_page"), ["address", "from_page"], "left_semi"
     )
-    _request_wallets(
+    request_wallets(
         tables,
         job,
         following.select("address", F.lit(TRANSFER_CHAIN).alias("chain"), F.col("next_page").alias("page"), "attempt"),
@@ -289,5 +289,5 @@ def wallet_ledger_ingest(spark: SparkSession, tables_dir: str, root: str | None
     known = t.contracts.select("address").distinct()
     seen = tables.read("ledger").select(F.col("contract_address").alias("address")).where("address is not null")
     request_contracts(tables, job, seen.distinct().join(known, "address", "left_anti"))
-    _route(tables, job, RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_TRANSACTIONS))
+    route_failures(tables, job, RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_TRANSACTIONS))
     return RQ.wallet_ledger_ingest(spark, tables_dir)

@@ -412,14 +412,19 @@ def wallet_page_transfers(tables: Tables, wanted: DataFrame | None = None, keep_
     """
     if wanted is None:
         wanted = requested_wallet_pages(tables.topic_records)
-    todo = unfetched_wallet_pages(tables, wanted)
-    # Only the fetches of pages still to do are deduplicated: the latest fetch
-    # of a page is among that page's fetches.
+    return transfers_of_pages(tables, unfetched_wallet_pages(tables, wanted), keep_fetched)
+
+
+def transfers_of_pages(tables: Tables, pages: DataFrame, keep_fetched: bool = False) -> DataFrame:
+    """Transfers of the (address, page) pairs ``pages`` as ``wallet_page_transfers``
+    gives them, whether the pages have a cursor or not."""
+    # Only the fetches of these pages are deduplicated: the latest fetch of a
+    # page is among that page's fetches.
     fetched = tables.responses.where(F.col("endpoint") == ENDPOINT_TRANSACTIONS).join(
-        todo.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
+        pages.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
     )
-    pages = latest_responses(fetched).where("ok")
-    transfers = N.wallet_log_filter(N.transfer_logs(pages, carry=["fetched_at"]))
+    latest = latest_responses(fetched).where("ok")
+    transfers = N.wallet_log_filter(N.transfer_logs(latest, carry=["fetched_at"]))
     keyed = transfers.where(
         F.col("transaction_hash").isNotNull()
         & F.col("transaction_offset").isNotNull()

@@ -2,12 +2,12 @@
 :mod:`tokenflow.streaming.wallet_stats_stream`: the wallet statistics of every
 changed wallet, as of the jobs' default time."""
 
-from tokenflow.plans.holdings_sql import _LEDGER
+from tokenflow.plans.holdings_sql import LEDGER_CTES
 from tokenflow.plans.ledger_sql import _CHANGES
 
 INCREMENTAL_WALLET_STATS_SQL = (
     "WITH "
-    + _LEDGER
+    + LEDGER_CTES
     + ","
     + _CHANGES
     + """
