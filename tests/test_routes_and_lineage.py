@@ -35,7 +35,29 @@ def test_failure_routes(spark, attempt, status, error_kind, route, reason):
 NOW = dt.datetime(2024, 6, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("kind", sorted(LINEAGE))
+# Output kind -> data type, whose tracking id it has, and its list of origins.
+EXPECTED = {
+    "contract_request": ("AssetContractRequest", "new", []),
+    "contract": ("AssetContract", "parent", ["files", "market-api"]),
+    "first_event_page_request": ("AssetContractEventRequest", "parent", ["market-api"]),
+    "marketplace_event": ("AssetContractEvent", "new", ["files", "market-api"]),
+    "next_event_page_request": ("AssetContractEventRequest", "new", ["market-api"]),
+    "wallet_request": ("AddressRequest", "parent", ["files"]),
+    "transfer": ("TransactionEvent", "parent", ["market-api"]),
+    "next_wallet_page": ("AddressRequest", "parent", ["market-api"]),
+    "cursor": ("DataProviderCursor", "parent", ["market-api"]),
+    "analytics_request": ("AnalyticsRequest", "new", []),
+    "wallet_stats": ("AnalyticsResultStatsV1", "parent", []),
+    "retry": ("AddressRequest", "parent", ["files"]),
+    "failure": ("DataProviderError", "parent", ["files", "market-api"]),
+}
+
+
+def test_every_output_kind_has_a_rule():
+    assert set(EXPECTED) == set(LINEAGE)
+
+
+@pytest.mark.parametrize("kind", sorted(EXPECTED))
 def test_lineage_rules(spark, kind):
     # A parent event with a tracking id and one origin, all made up for the test.
     parent = spark.createDataFrame(
@@ -51,25 +73,16 @@ def test_lineage_rules(spark, kind):
         F.lit("market-api"),
         F.col("row_key"),
         F.lit(NOW),
-        data_type=F.lit("AddressRequest") if LINEAGE[kind][0] is None else None,
+        data_type=F.lit("AddressRequest") if kind == "retry" else None,
     )
     first = parent.select(h.alias("h")).first().h
     again = parent.select(h.alias("h")).first().h
-    data_type, tracking_rule, origin_rule = LINEAGE[kind]
+    data_type, tracking, origins = EXPECTED[kind]
     assert first == again  # a re-run gives the same ids
     assert first.eventId != "parent-event" and len(first.eventId) == 36
     assert first.eventTimestamp == "2024-06-01T12:00:00.000000Z"
-    assert first.dataType == (data_type or "AddressRequest")
-    assert first.version is not None
-    if tracking_rule == "inherit":
-        assert first.trackingId == "track-1"
-    else:
-        assert first.trackingId not in ("track-1", None)
-    origins = [(o.source, o.provider) for o in first.origin]
-    mine = ("marketplace", "market-api")
-    assert origins == {
-        "empty": [],
-        "keep": [("landing", "files")],
-        "provider": [mine],
-        "append": [("landing", "files"), mine],
-    }[origin_rule]
+    assert first.dataType == data_type
+    assert first.version == ("2022-08-12" if kind == "wallet_stats" else "2022-06-17")
+    assert first.trackingId is not None
+    assert (first.trackingId == "track-1") == (tracking == "parent")
+    assert [o.provider for o in first.origin] == origins

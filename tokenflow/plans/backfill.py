@@ -1,29 +1,15 @@
-"""Whole-flow jobs: headers with lineage, topic publication and the one-shot
-collection backfill."""
+"""The whole flow in one job: from submitted collections to wallet statistics."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.functions.columns import instant, strip_credentials
-from tokenflow.functions.constants import (
-    DEFAULT_AS_OF,
-    ENDPOINT_TRANSACTIONS,
-    MARKETPLACE_PROVIDER,
-    TOPIC_ADDRESS_REQUEST,
-    TOPIC_ANALYTICS_REQUEST,
-    TOPIC_CONTRACT,
-    TOPIC_CONTRACT_REQUEST,
-    TOPIC_EVENT_REQUEST,
-    TOPIC_FAILURE,
-    WALLET_PROVIDER,
-)
-from tokenflow.operators import failures as FR
+from tokenflow.functions.columns import instant
+from tokenflow.functions.constants import DEFAULT_AS_OF, ENDPOINT_TRANSACTIONS, WALLET_PROVIDER
 from tokenflow.operators import holdings as H
-from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header, publish_records
 from tokenflow.operators.ledger import KEY_COLUMNS, keyed_records, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import provider as PV
@@ -32,165 +18,8 @@ from tokenflow.plans.recorded import ledger_rows, request_contracts, request_fir
 from tokenflow.session import fresh_subdir
 from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
-from tokenflow.sources.topics import parsed_records
 from tokenflow.streaming.job_tables import JobTables
 
-# Output kinds each request topic leads to, with the provider that serves it.
-OUTPUTS_OF_TOPIC = {
-    TOPIC_ADDRESS_REQUEST: (["transfer", "next_wallet_page", "cursor", "retry", "failure"], WALLET_PROVIDER),
-    TOPIC_EVENT_REQUEST: (
-        ["marketplace_event", "next_event_page_request", "wallet_request", "retry", "failure"],
-        MARKETPLACE_PROVIDER,
-    ),
-    TOPIC_CONTRACT_REQUEST: (["contract", "first_event_page_request", "failure"], MARKETPLACE_PROVIDER),
-    TOPIC_ANALYTICS_REQUEST: (["wallet_stats"], (None, None, None, None)),
-}
-
-
-def _header_by_kind(kind: Column, parent: dict[str, Column], source: Column, provider: Column, now: Column) -> Column:
-    """``header`` for a kind held in a column: one when-branch per kind."""
-    out = None
-    for name in LINEAGE:
-        h = header(
-            name,
-            parent["event_id"],
-            parent["tracking_id"],
-            parent["origin"],
-            source,
-            provider,
-            parent["row_key"],
-            now,
-            data_type=parent["data_type"] if LINEAGE[name][0] is None else None,
-        )
-        out = F.when(kind == name, h) if out is None else out.when(kind == name, h)
-    return out
-
-
-def envelope_lineage(spark: SparkSession, tables_dir: str, now=DEFAULT_AS_OF) -> DataFrame:
-    """The header of every output event the request records lead to: event id,
-    time, data type, version, tracking id and origin list by output kind."""
-    records = parsed_records(Tables(spark, tables_dir).topic_records).where("has_data")
-    doc = F.col("doc")
-    kinds = None
-    src = None
-    prov = None
-    for topic, (names, p) in OUTPUTS_OF_TOPIC.items():
-        arr = F.array(*[F.lit(n) for n in names])
-        kinds = F.when(F.col("topic") == topic, arr) if kinds is None else kinds.when(F.col("topic") == topic, arr)
-        src = F.when(F.col("topic") == topic, F.lit(p[0])) if src is None else src.when(F.col("topic") == topic, F.lit(p[0]))
-        prov = F.when(F.col("topic") == topic, F.lit(p[1])) if prov is None else prov.when(F.col("topic") == topic, F.lit(p[1]))
-    rows = records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.try_variant_get(doc, "$.header.eventId", "string").alias("_event_id"),
-        F.try_variant_get(doc, "$.header.trackingId", "string").alias("_tracking_id"),
-        F.try_variant_get(doc, "$.header.dataType", "string").alias("_data_type"),
-        F.try_variant_get(doc, "$.header.origin", ORIGIN_TYPE).alias("_origin"),
-        src.alias("_source"),
-        prov.alias("_provider"),
-        F.explode(kinds).alias("output_kind"),
-    )
-    parent = {
-        "event_id": F.col("_event_id"),
-        "tracking_id": F.col("_tracking_id"),
-        "origin": F.col("_origin"),
-        "data_type": F.col("_data_type"),
-        "row_key": F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
-    }
-    h = _header_by_kind(F.col("output_kind"), parent, F.col("_source"), F.col("_provider"), instant(now))
-    return rows.select("topic", "partition", "offset", "output_kind", h.alias("h")).select(
-        "topic",
-        "partition",
-        "offset",
-        "output_kind",
-        F.col("h.eventId").alias("event_id"),
-        F.col("h.eventTimestamp").try_cast("timestamp").alias("event_timestamp"),
-        F.col("h.dataType").alias("data_type"),
-        F.col("h.version").alias("version"),
-        F.col("h.trackingId").alias("tracking_id"),
-        F.col("h.origin").alias("origin"),
-    )
-
-
-def _parent(df: DataFrame) -> dict[str, Column]:
-    doc = F.try_parse_json(F.col("value"))
-    return {
-        "event_id": F.try_variant_get(doc, "$.header.eventId", "string"),
-        "tracking_id": F.try_variant_get(doc, "$.header.trackingId", "string"),
-        "origin": F.try_variant_get(doc, "$.header.origin", ORIGIN_TYPE),
-        "data_type": F.try_variant_get(doc, "$.header.dataType", "string"),
-        "row_key": F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
-    }
-
-
-def topic_publish(spark: SparkSession, tables_dir: str, now=DEFAULT_AS_OF) -> DataFrame:
-    """What the request jobs publish: retried requests back to their topics,
-    failures to the failure topic and resolved contracts to the contract topic,
-    as ``topic, key, value`` with JSON values that keep explicit nulls."""
-    t = Tables(spark, tables_dir)
-    at = instant(now)
-    routed = RQ.routed_failures(t)
-    p = _parent(routed)
-    src, prov = FR.provider_of_topic(F.col("topic"))
-    doc = F.try_parse_json(F.col("value"))
-
-    retry = routed.where(F.col("route") == FR.ROUTE_RETRY)
-    retry_data = F.try_variant_get(doc, "$.data", "map<string, variant>")
-    retry_value_data = F.map_concat(
-        F.map_filter(retry_data, lambda k, v: k != "attempt"),
-        F.create_map(F.lit("attempt"), F.parse_json((F.col("attempt") + 1).cast("string"))),
-    )
-    retries = publish_records(
-        retry,
-        F.col("topic"),
-        F.col("key"),
-        header("retry", p["event_id"], p["tracking_id"], p["origin"], src, prov, p["row_key"], at, data_type=p["data_type"]),
-        retry_value_data,
-    )
-
-    dead = routed.where(F.col("route") == FR.ROUTE_DEAD_LETTER)
-    failure_data = F.struct(
-        F.col("value").alias("originalEvent"),
-        strip_credentials(F.col("url")).alias("request"),
-        F.col("reason").alias("error"),
-        src.alias("dataSource"),
-        prov.alias("dataProvider"),
-    )
-    failures = publish_records(
-        dead,
-        F.lit(TOPIC_FAILURE),
-        F.col("key"),
-        header("failure", p["event_id"], p["tracking_id"], p["origin"], src, prov, p["row_key"], at),
-        failure_data,
-    )
-
-    resolved = RQ.requests(t.topic_records, TOPIC_CONTRACT_REQUEST)
-    meta = PV.contract_metadata(t.responses).drop("address")
-    contracts = resolved.join(meta, resolved["address"] == meta["subject"])
-    cp = _parent(contracts)
-    contract_data = F.struct(
-        F.col("address"),
-        F.col("name"),
-        F.col("slug"),
-        F.col("url"),
-        F.date_format("created", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("created"),
-        F.col("contract_type").alias("assetContractType"),
-        F.col("token_standard").alias("schema"),
-        F.col("symbol"),
-    )
-    contract_events = publish_records(
-        contracts,
-        F.lit(TOPIC_CONTRACT),
-        F.col("address"),
-        header(
-            "contract", cp["event_id"], cp["tracking_id"], cp["origin"],
-            F.lit(MARKETPLACE_PROVIDER[0]), F.lit(MARKETPLACE_PROVIDER[1]), cp["row_key"], at,
-        ),
-        contract_data,
-    )
-    return retries.unionByName(failures).unionByName(contract_events)
-
 
 def collection_backfill(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None

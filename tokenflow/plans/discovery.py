@@ -6,12 +6,10 @@ Both write their follow-ups to the tables of ``streaming.job_tables`` under ``ro
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.functions.constants import DEFAULT_AS_OF, ENDPOINT_TRANSACTIONS, TRANSFER_CHAIN, WALLET_PROVIDER
+from tokenflow.functions.constants import DEFAULT_AS_OF, ENDPOINT_TRANSACTIONS, WALLET_PROVIDER
 from tokenflow.operators import holdings as H
 from tokenflow.plans import ledger as L
 from tokenflow.plans import provider as PV
@@ -25,20 +23,13 @@ from tokenflow.plans.recorded import (
     stored_cursors,
 )
 from tokenflow.schemas import TRANSFER_FIELD_NAMES
-from tokenflow.session import fresh_subdir
+from tokenflow.session import stored
 from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
 from tokenflow.streaming.job_tables import JobTables
 from tokenflow.streaming.wallet_stats_stream import next_sequence, stats_store, summary_for
 
 
-def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written once to the shared folder and read back."""
-    path = os.path.join(fresh_subdir(spark, "discovery"), name)
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def discovered_wallet_ledger(
     spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
@@ -48,14 +39,14 @@ def discovered_wallet_ledger(
     tables = JobTables(spark, root)
     t = Tables(spark, tables_dir)
     job = "discovered_wallet_ledger"
-    wallets = _stored(spark, PV.wallet_discovery(spark, tables_dir, as_of).select("address"), "wallets")
+    wallets = stored(spark, PV.wallet_discovery(spark, tables_dir, as_of).select("address"), "wallets")
     of_wallets = t.responses.join(wallets.withColumnRenamed("address", "subject"), "subject", "left_semi")
     chain = PV.numbered_chain_pages(latest_responses(of_wallets, ENDPOINT_TRANSACTIONS))
-    reached = _stored(
+    reached = stored(
         spark, chain.select(F.col("subject").alias("address"), F.col("node").alias("page"), "ok"), "pages"
     )
     pages = reached.where("ok").select("address", "page")
-    fetched = _stored(spark, RQ.transfers_of_pages(t, pages, keep_fetched=True), "transfers")
+    fetched = stored(spark, RQ.transfers_of_pages(t, pages, keep_fetched=True), "transfers")
     tables.write("ledger", ledger_rows(fetched), job)
 
     cursors = PV.page_cursor_log(spark, tables_dir).join(
@@ -70,7 +61,7 @@ def discovered_wallet_ledger(
         wallets.withColumn("page", F.lit(WALLET_PROVIDER[3]))
     )
     missing = wanted.join(reached, ["address", "page"], "left_anti")
-    request_wallets(tables, job, missing.withColumns({"chain": F.lit(TRANSFER_CHAIN), "attempt": F.lit(1)}))
+    request_wallets(tables, job, missing)
 
     failed = RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_TRANSACTIONS)
     route_failures(tables, job, failed.join(wallets, "address", "left_semi"))
@@ -89,14 +80,14 @@ def new_contract_stats(
     tables = JobTables(spark, root)
     t = Tables(spark, tables_dir)
     job = "new_contract_stats"
-    unknown = _stored(spark, L.unknown_contract_discovery(spark, tables_dir).select("address"), "unknown")
-    found = _stored(spark, resolved_contracts(t, unknown), "found")
+    unknown = stored(spark, L.unknown_contract_discovery(spark, tables_dir).select("address"), "unknown")
+    found = stored(spark, resolved_contracts(t, unknown), "found")
     tables.write("contracts", found, job)
     request_contracts(tables, job, unknown.join(found, "address", "left_anti"))
 
-    wallets = _stored(spark, L.wallets_of_contracts(t.transfer_events, found), "wallets")
+    wallets = stored(spark, L.wallets_of_contracts(t.transfer_events, found), "wallets")
     contracts = t.contracts.select(*L.CONTRACT_COLUMNS).unionByName(found)
-    summary = _stored(spark, summary_for(t.transfer_events, contracts, wallets, as_of), "summary")
+    summary = stored(spark, summary_for(t.transfer_events, contracts, wallets, as_of), "summary")
     stats = H.wallet_stats(summary)
     stats_store(spark, tables.root).merge_batch(
         stats.withColumns({"computed_seq": F.lit(next_sequence()), "removed": F.lit(False)}), job

@@ -8,7 +8,7 @@ could not use, requests for the next run, and the keyed tables it maintains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.functions.constants import (
@@ -214,17 +214,21 @@ def contract_resolve(spark: SparkSession, tables_dir: str, root: str | None = No
     return found
 
 
-def request_wallets(tables: JobTables, job: str, wallets: DataFrame) -> None:
-    fields = {
+def wallet_request(page: Column) -> dict[str, Column]:
+    """Data of a request for ``page`` of the wallet ``address``."""
+    return {
         "address": F.col("address"),
-        "chain": F.col("chain"),
+        "chain": F.lit(TRANSFER_CHAIN),
         "dataProvider": F.struct(
             *(F.lit(v).alias(n) for n, v in zip(("source", "provider", "name", "defaultPage"), WALLET_PROVIDER))
         ),
-        "nextPage": F.col("page"),
-        "attempt": F.col("attempt"),
+        "nextPage": page,
+        "attempt": F.lit(1),
     }
-    tables.request(job, TOPIC_ADDRESS_REQUEST, wallets, "address", fields)
+
+
+def request_wallets(tables: JobTables, job: str, wallets: DataFrame) -> None:
+    tables.request(job, TOPIC_ADDRESS_REQUEST, wallets, "address", wallet_request(F.col("page")))
 
 
 def marketplace_event_ingest(
@@ -284,7 +288,7 @@ def wallet_ledger_ingest(spark: SparkSession, tables_dir: str, root: str | None
     request_wallets(
         tables,
         job,
-        following.select("address", F.lit(TRANSFER_CHAIN).alias("chain"), F.col("next_page").alias("page"), "attempt"),
+        following.select("address", F.col("next_page").alias("page")),
     )
     known = t.contracts.select("address").distinct()
     seen = tables.read("ledger").select(F.col("contract_address").alias("address")).where("address is not null")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session clock, adaptive execution (runtime
 # coalescing of small shuffle partitions, skew-join splitting, broadcast
@@ -100,3 +100,11 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work folder for one run."""
     base = shared_work_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the shared work folder and read back, so that several
+    later steps start from stored rows."""
+    path = os.path.join(fresh_subdir(spark, name), "rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
