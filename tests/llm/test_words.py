@@ -18,6 +18,17 @@ def test_word_hashes_follow_the_words(monkeypatch):
         assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
 
 
+def test_forms_of_a_long_word_share_their_beginning(monkeypatch):
+    monkeypatch.setattr(words, "PIECE_BYTES", 16)
+    texts = pa.array(["Walking walked", None, "walk WALKER x", "walkwalk"])
+    found = {}
+    for owner, hashes in words.word_and_stem_hashes(texts, 4):
+        for text, value in zip(owner.tolist(), hashes.tolist()):
+            found.setdefault(text, set()).add(value)
+    assert {text: len(values) for text, values in found.items()} == {0: 3, 2: 4, 3: 2}
+    assert len(found[0] & found[2]) == len(found[0] & found[3]) == len(found[2] & found[3]) == 1
+
+
 def test_sliced_column_and_gram_positions():
     texts = pa.array(["a b c", "d e", None, "f g h i"])
     whole, bounds = words.word_hashes(texts)

@@ -5,9 +5,10 @@ also gives each word a small vector and adds the inner products of all pairs
 present, so it can learn that an insult next to a group's name is worse than
 the two apart, even for pairs it never saw together.
 
-Terms are hashed into a fixed space.  Terms that do not differ between the
-classes beyond chance are left out, so that a single insult still counts in a
-text of twenty thousand words.
+Terms are words and the beginnings of long words, so that an inflected form
+never seen before still counts; they are hashed into a fixed space.  Terms that
+do not differ between the classes beyond chance are left out, so that a single
+insult still counts in a text of twenty thousand words.
 """
 
 from __future__ import annotations
@@ -22,22 +23,33 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm.labels import MAX_TRAINING_DOCUMENTS, training_documents
 from tokenflow.llm.quality import sigmoid
-from tokenflow.llm.words import byte_slices, word_hashes
+from tokenflow.llm.words import byte_slices, word_and_stem_hashes
 
-HASH_SPACE = 1 << 20
+HASH_SPACE = 1 << 22
+# A longer word also counts by its first bytes.
+STEM_BYTES = 8
 MAX_TERMS = 4096
 # A term stays if its likelihood ratio is this unlikely by chance (one in 100,000).
 LEAST_RATIO = 19.5
 
 
-def present_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct hashed terms per text as ``(text number, term)`` in text order."""
+def present_terms(texts: pa.Array, slots: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashed terms per text as ``(text number, term)`` in text order.
+
+    Given a slot for every term of the hash space, the slots stand in place of
+    the terms; terms with a negative slot are left out.
+    """
     start = 0
     for part in byte_slices(texts):
-        hashes, bounds = word_hashes(part)
-        owner = np.repeat(np.arange(len(part), dtype=np.int64), np.diff(bounds))
-        pairs = np.unique(owner * HASH_SPACE + (hashes % np.uint64(HASH_SPACE)).astype(np.int64))
-        yield pairs // HASH_SPACE + start, pairs % HASH_SPACE
+        pairs = [np.zeros(0, dtype=np.int64)]
+        for owner, hashes in word_and_stem_hashes(part, STEM_BYTES):
+            term = (hashes % np.uint64(HASH_SPACE)).astype(np.int64)
+            if slots is not None:
+                term = slots[term]
+                owner, term = owner[term >= 0], term[term >= 0]
+            pairs.append(owner * HASH_SPACE + term)
+        distinct = np.unique(np.concatenate(pairs))
+        yield distinct // HASH_SPACE + start, distinct % HASH_SPACE
         start += len(part)
 
 
@@ -110,14 +122,10 @@ class FactorizationMachine:
 
 def kept_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(text number, slot)`` of the known terms present in each text."""
-    owners, slots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for owner, term in present_terms(texts):
-        if len(terms):
-            slot = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-            known = terms[slot] == term
-            owners.append(owner[known])
-            slots.append(slot[known])
-    return np.concatenate(owners), np.concatenate(slots)
+    place = np.full(HASH_SPACE, -1, dtype=np.int32)
+    place[terms] = np.arange(len(terms), dtype=np.int32)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)), *present_terms(texts, place)]
+    return np.concatenate([owner for owner, _ in found]), np.concatenate([slot for _, slot in found])
 
 
 def train_machine(

@@ -10,6 +10,7 @@ not grow with the longest text beyond eight bytes per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -114,11 +115,26 @@ def shape_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(_KIND_VALUES[kinds[keep]], places[text_bounds])
 
 
-def run_hashes(values: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of non-zero byte values that lies within one text."""
+@dataclass
+class Runs:
+    """The runs of non-zero byte values in one piece of a text column."""
+
+    sums: np.ndarray
+    down: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    start: int
+
+    def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``begin`` to before ``end``, wherever in the piece they stand."""
+        return mix((self.sums[end] - self.sums[begin]) * self.down[begin])
+
+
+def find_runs(values: np.ndarray, text_bounds: np.ndarray) -> Iterator[Runs]:
+    """Every run of non-zero byte values that lies within one text, piece by piece."""
     firsts = np.zeros(len(values) + 1, dtype=bool)
     firsts[text_bounds] = True
-    hashes, starts_seen, start = [], [], 0
+    start = 0
     while start < len(values):
         stop = _cut(values, start)
         part, first = values[start:stop], firsts[start:stop]
@@ -127,18 +143,39 @@ def run_hashes(values: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray,
         begins[1:] &= ~inside[:-1] | first[1:]
         ends = inside.copy()
         ends[:-1] &= ~inside[1:] | first[1:]
-        begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
         up, down = _power_table(len(part) + 1)
-        total = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(part * up[: len(part)], out=total[1:])
-        hashes.append(mix((total[end + 1] - total[begin]) * down[begin]))
-        starts_seen.append(begin + start)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * up[: len(part)], out=sums[1:])
+        yield Runs(sums, down, np.flatnonzero(begins), np.flatnonzero(ends) + 1, start)
         start = stop
+
+
+def run_hashes(values: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of non-zero byte values that lies within one text."""
+    hashes, starts_seen = [], []
+    for runs in find_runs(values, text_bounds):
+        hashes.append(runs.hashes(runs.begin, runs.end))
+        starts_seen.append(runs.begin + runs.start)
     if not hashes:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(text_bounds), dtype=np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_seen), text_bounds)
 
 
+def word_and_stem_hashes(texts: pa.Array, stem: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(text number, hash)`` of all words, and of the first ``stem`` bytes of longer words.
+
+    The forms of a long inflected word share the second hash.  It never equals
+    that of the same letters as a whole word.
+    """
+    data, text_bounds = text_bytes(texts)
+    for runs in find_runs(_VALUES[data], text_bounds):
+        owner = np.searchsorted(text_bounds, runs.begin + runs.start, side="right") - 1
+        yield owner, runs.hashes(runs.begin, runs.end)
+        longer = runs.end - runs.begin > stem
+        begin = runs.begin[longer]
+        yield owner[longer], mix(runs.hashes(begin, begin + stem) + np.uint64(1))
+
+
 def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words, text bounds ignored."""
     count = max(0, len(words) - length + 1)
