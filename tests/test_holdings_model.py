@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.ledger_rows import (
     UTC,
@@ -180,21 +181,45 @@ def test_history_pieces_do_not_change_the_order(spark):
     assert ordered(7 * 86400) == whole
 
 
-def test_piecewise_wallet_stats_equal_the_default(spark):
+def test_one_long_history_is_spread_over_tasks(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame(
+        [
+            ("0xa", "0xc", "1", "0xb", "0xa", start + dt.timedelta(minutes=20 * n), "name", f"0x{n:04d}", 0, 0)
+            for n in range(900)
+        ],
+        "address string, contract_address string, token_id string, from_address string, to_address string,"
+        " transaction_time timestamp, contract_name string, transaction_hash string,"
+        " transaction_offset long, log_offset long",
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        for seconds, least in ((None, 1), (H.PIECE_SECONDS, 6)):
+            ordered = H.history_rows(rows, piece_seconds=seconds).withColumn("task", F.spark_partition_id())
+            sizes = [r["count"] for r in ordered.groupBy("task").count().collect()]
+            assert sum(sizes) == 900 and len(sizes) >= least
+        assert max(sizes) < 400
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_piecewise_wallet_stats_equal_one_window_per_history(spark):
     from tests.compare import data_dir, spark_rows
     from tokenflow.plans import holdings
 
     folder = data_dir("sf0.001")
-    assert spark_rows(holdings.wallet_stats(spark, folder, piece_seconds=3600)) == spark_rows(
-        holdings.wallet_stats(spark, folder)
+    assert spark_rows(holdings.wallet_stats(spark, folder)) == spark_rows(
+        holdings.wallet_stats(spark, folder, piece_seconds=None)
     )
 
 
-def test_piecewise_history_jobs_equal_the_default(spark):
+def test_piecewise_history_jobs_equal_one_window_per_history(spark):
     from tests.compare import data_dir, spark_rows
     from tokenflow.plans import holdings
 
     folder = data_dir("odd")
     for job in (holdings.holding_periods, holdings.signed_movements, holdings.mint_origin,
                 holdings.self_transfer_prune):
-        assert spark_rows(job(spark, folder, piece_seconds=3600)) == spark_rows(job(spark, folder)), job.__name__
+        assert spark_rows(job(spark, folder)) == spark_rows(job(spark, folder, piece_seconds=None)), job.__name__

@@ -6,7 +6,9 @@ from __future__ import annotations
 import re
 
 from tests.compare import data_dir
+from tokenflow.operators.holdings import wallet_rows
 from tokenflow.plans import holdings, provider, requests
+from tokenflow.sources.tables import Tables
 
 
 def executed_plan(df) -> str:
@@ -18,10 +20,16 @@ def scans_of(plan: str, table: str) -> int:
 
 
 def test_wallet_stats_reads_each_table_once(spark):
-    plan = executed_plan(holdings.wallet_stats(spark, data_dir("sf0.001")))
-    assert scans_of(plan, "transfer_events") == 1
-    assert scans_of(plan, "contracts") == 1
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    """Once for the wallet rows; the statistics then work on the checkpointed rows, and
+    on one scan as well where the histories are not cut into pieces."""
+    folder = data_dir("sf0.001")
+    whole = executed_plan(holdings.wallet_stats(spark, folder, piece_seconds=None))
+    rows = executed_plan(wallet_rows(holdings.holdings_ledger(Tables(spark, folder))))
+    stats = executed_plan(holdings.wallet_stats(spark, folder))
+    for plan, scans in ((whole, 1), (rows, 1), (stats, 0)):
+        assert scans_of(plan, "transfer_events") == scans
+        assert scans_of(plan, "contracts") == scans
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_request_jobs_read_the_topics_once(spark):
@@ -35,7 +43,7 @@ def test_filters_and_projections_reach_the_scan(spark):
     plan = executed_plan(provider.transfer_log_extract(spark, folder))
     assert "EqualTo(endpoint,transactions)" in plan
     scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*transfer_events\.parquet",
-                     executed_plan(holdings.wallet_stats(spark, folder)))
+                     executed_plan(wallet_rows(holdings.holdings_ledger(Tables(spark, folder)))))
     read = {c.split("#")[0] for c in scan.group(1).split(",")}
     assert {"from_address", "to_address", "token_id"} <= read
     assert not read & {"tracking_id", "total_price", "chain", "quantity", "block_height"}

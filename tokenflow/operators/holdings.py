@@ -16,10 +16,10 @@ Plan shape (see ``wallet_summary``):
 2. rows of fungible contracts leave here: they only make their wallets
    appear.  Rows without token id or contract fail their wallet and need only
    a grouped aggregate, never the window;
-3. one window over (wallet, contract, token) gives position, sign, the
-   history's first row and the next row, so periods are read off the odd rows
-   without another sort; hot wallets spread over many tasks because the token
-   is part of the key;
+3. windows over (wallet, contract, token, hour), joined by one small row per
+   hour, give position, sign, the history's first row and the next row, so
+   periods are read off the odd rows without another sort; neither a hot
+   wallet nor a hot token sits in one task;
 4. periods collapse per (wallet, contract) with map-side partial aggregation,
    then per wallet, so the ordered contract list only ever holds one entry per
    contract.
@@ -118,10 +118,10 @@ def history_rows(rows: DataFrame, spread: str | None = None, piece_seconds: int
     hash (null after the last row), which pair the rows into periods without
     another sort.
 
-    By default this is one window operator over one partitioning.  With
-    ``piece_seconds`` a history is never ordered in one task as a whole (see
-    ``_history_rows_in_pieces``), for ledgers where one token is traded back
-    and forth millions of times.
+    With ``piece_seconds`` a history is never ordered in one task as a whole
+    (see ``_history_rows_in_pieces``), so a token traded back and forth
+    millions of times is spread over tasks; ``rows`` is then read twice.
+    Without, this is one window operator over one partitioning.
 
     ``spread`` names an extra key column: 0 for rows whose history matters and
     a hash bucket for rows that only pass through, so a large pass-through
@@ -280,6 +280,9 @@ def holding_periods(history: DataFrame, as_of: Column) -> DataFrame:
 # than sort-based aggregates over structs.  It lies far before any real time.
 _NULL_TIME_MICROS = -(2**62)
 
+# Histories are ordered in pieces of this length, so no busy token needs a task of its own.
+PIECE_SECONDS = 3600
+
 # Buckets that split the pass-through rows of one history across window tasks.
 PASS_THROUGH_BUCKETS = 256
 
@@ -308,7 +311,7 @@ def with_roles(rows: DataFrame) -> DataFrame:
     )
 
 
-def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
+def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int | None = PIECE_SECONDS) -> DataFrame:
     """Roll a ledger's wallet rows up per (wallet, contract, incomplete
     history): the partial statistics that ``wallet_summary`` and
     ``collection_holders`` finish.
@@ -380,7 +383,7 @@ def wallet_contract_rollup(rows: DataFrame, as_of: Column, piece_seconds: int |
     return per_group.withColumn("bad_key", bad_key)
 
 
-def wallet_summary(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
+def wallet_summary(rows: DataFrame, as_of: Column, piece_seconds: int | None = PIECE_SECONDS) -> DataFrame:
     """Roll a ledger's wallet rows up to one row per wallet: the statistics
     and, for wallets that fail, the reason (see ``wallet_contract_rollup``)."""
     return wallet_totals(wallet_contract_rollup(rows, as_of, piece_seconds), ["address"])
@@ -422,7 +425,7 @@ def wallet_totals(per_group: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def collection_holders(rows: DataFrame, as_of: Column, piece_seconds: int | None = None) -> DataFrame:
+def collection_holders(rows: DataFrame, as_of: Column, piece_seconds: int | None = PIECE_SECONDS) -> DataFrame:
     """Per contract, how many wallets hold its tokens now and how many tokens
     they hold, over the wallets that get statistics.
 

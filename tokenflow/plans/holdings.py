@@ -26,10 +26,10 @@ def holdings_ledger(tables: Tables) -> DataFrame:
     return H.enrich_standard(ledger, H.contract_standards(tables.contracts))
 
 
-def history(tables: Tables, piece_seconds=None) -> DataFrame:
-    """Wallet rows of non-fungible contracts, ordered per history.  With
-    ``piece_seconds`` long histories are ordered piecewise, the rows
-    checkpointed once first (the piecewise plan reads them twice)."""
+def history(tables: Tables, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
+    """Wallet rows of non-fungible contracts, ordered per history in pieces of
+    ``piece_seconds``.  The pieces read the rows twice, so they are checkpointed
+    first; without ``piece_seconds`` one task orders each whole history."""
     rows = H.wallet_rows(holdings_ledger(tables)).where(~H.is_fungible(F.col("token_standard")))
     if piece_seconds:
         shared_work_dir(tables.spark)
@@ -37,25 +37,26 @@ def history(tables: Tables, piece_seconds=None) -> DataFrame:
     return H.history_rows(rows, piece_seconds=piece_seconds)
 
 
-def periods(tables: Tables, as_of, piece_seconds=None) -> DataFrame:
+def periods(tables: Tables, as_of, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     return H.holding_periods(history(tables, piece_seconds), instant(as_of))
 
 
-def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
+def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     rows = H.wallet_rows(holdings_ledger(Tables(spark, tables_dir)))
     return H.wallet_summary(rows, instant(as_of), piece_seconds)
 
 
-def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
+def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Per-wallet NFT statistics for every non-zero wallet of the ledger.
 
-    ``piece_seconds`` orders long single-token histories piecewise (see
-    ``operators.holdings.history_rows``) for ledgers with heavy wash trading.
+    Histories are ordered in pieces of ``piece_seconds`` (see
+    ``operators.holdings.history_rows``); ``None`` saves the checkpoint of the
+    wallet rows where no single token's history is long.
     """
     return H.wallet_stats(summary(spark, tables_dir, as_of, piece_seconds))
 
 
-def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
+def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Wallets whose statistics fail on a history without token id or contract."""
     return H.wallet_rejects(summary(spark, tables_dir, as_of, piece_seconds))
 
@@ -96,7 +97,7 @@ def activity_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
     return wallet_stats(spark, tables_dir, as_of).select("address", "mints", "transactions")
 
 
-def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=None) -> DataFrame:
+def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Every holding period of every kept history."""
     p = periods(Tables(spark, tables_dir), as_of, piece_seconds)
     return p.where("kept").select(
@@ -113,11 +114,11 @@ def holding_periods(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, p
     )
 
 
-def kept_history(tables: Tables, piece_seconds=None) -> DataFrame:
+def kept_history(tables: Tables, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     return history(tables, piece_seconds).where("kept")
 
 
-def signed_movements(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
+def signed_movements(spark: SparkSession, tables_dir: str, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Each row of a kept history with its position and sign."""
     h = kept_history(Tables(spark, tables_dir), piece_seconds)
     return h.select(
@@ -133,7 +134,7 @@ def signed_movements(spark: SparkSession, tables_dir: str, piece_seconds=None) -
     )
 
 
-def mint_origin(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
+def mint_origin(spark: SparkSession, tables_dir: str, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Whether each kept history starts with a transfer from the zero address."""
     h = kept_history(Tables(spark, tables_dir), piece_seconds)
     return (
@@ -145,7 +146,7 @@ def mint_origin(spark: SparkSession, tables_dir: str, piece_seconds=None) -> Dat
     )
 
 
-def self_transfer_prune(spark: SparkSession, tables_dir: str, piece_seconds=None) -> DataFrame:
+def self_transfer_prune(spark: SparkSession, tables_dir: str, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Kept histories (not only self-transfers) with their number of rows."""
     h = kept_history(Tables(spark, tables_dir), piece_seconds)
     # The last row of a history (no next row) has the history's length as position.
