@@ -89,6 +89,8 @@ def test_license_rules(spark):
         "Some prose\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License.": ["Apache-2.0", "MIT"],
         "He was licensed under the old rules.": [],
         prose(1, 20_000) + ". Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        prose(1, 20_000) + "\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        f"{prose(1, 900)}\n{bsd[0]}:\n{bsd[1].replace(' ', chr(10), 5)}\n{bsd[2]}\n{prose(2, 900)}": ["BSD-2-Clause"],
     }
     table = spark.createDataFrame([(t,) for t in [*texts, *ODD_TEXTS[1:]]], "text string")
     got = table.select("text", licenses.licences(licenses.sentence_ids(F.col("text"))).alias("found")).collect()

@@ -94,22 +94,19 @@ def normalized(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order.
 
-    A sentence ends at ``. ! ? ; :`` before white space or a quote, or at an empty
-    line or list mark.  It may run over several lines; if it is not known as a
-    whole, each of its lines is looked up as a sentence of its own.
+    A known sentence starts and ends at a line break, at ``. ! ? ; :`` before white
+    space or a quote, or after a list mark.  Between its words may stand anything but
+    letters and digits, so it may run over several lines of a comment block, whatever
+    text without a sentence end surrounds it.
     """
     table = known_sentences()
     known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair))
-    longest = 2 * max(map(len, table))
-    parts = F.split(text, r"[.!?;:]+(?=[\s\"')]|$)|\n\s*(?:\n|[*\-]\s|\(?[0-9a-z][.)]\s)")
-
-    def look_up(part: Column) -> Column:
-        whole = known[normalized(part)]
-        lines = F.transform(F.split(part, "\n"), lambda line: known[normalized(line)])
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
-
-    likely = F.filter(parts, lambda part: F.length(part).between(10, longest))
-    return F.filter(F.flatten(F.transform(likely, look_up)), lambda name: name.isNotNull())
+    ends = r"[.!?;:]+(?=[\s\"')]|$)|\n[^\p{L}\p{N}\n]*[0-9a-z][.)]\s"
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), ends, "\n"), r"[^\p{L}\p{N}\n]+", " ")
+    # Longest first, since one sentence may begin with another.
+    any_known = "|".join(s.replace(" ", r"[ \n]+") for s in sorted(table, key=len, reverse=True))
+    found = F.regexp_extract_all(lines, F.lit(rf"(?m)^ ?({any_known}) ?$"), F.lit(1))
+    return F.transform(found, lambda sentence: known[normalized(sentence)])
 
 
 def licences(ids: Column) -> Column:
