@@ -95,3 +95,56 @@ def test_license_rules(spark):
     table = spark.createDataFrame([(t,) for t in [*texts, *ODD_TEXTS[1:]]], "text string")
     got = table.select("text", licenses.licences(licenses.sentence_ids(F.col("text"))).alias("found")).collect()
     assert {r["text"]: r["found"] for r in got} == {**{t: [] for t in ODD_TEXTS[1:]}, **texts}
+
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0.
+"""
+
+
+def test_licence_headers_in_comments(spark):
+    """The usual wording, plain and in comments whose lines start with a mark."""
+    headers = {APACHE: "Apache-2.0", MIT: "MIT", BSD: "BSD-2-Clause", GPL: "GPL-3.0", MPL: "MPL-2.0"}
+    headers[GPL.replace("version 3", "version 2").replace("software:", "software;")] = "GPL-2.0"
+    headers[APACHE.replace("Licensed", "The ASF licenses this file\nto you", 1)] = "Apache-2.0"
+    expected = {}
+    for header, name in headers.items():
+        for start, mark, end in (("", "", ""), ("/*\n", " * ", " */\nint main() {}"), ("#!/bin/sh\n", "# ", "\nls"), ("", "// ", "")):
+            expected[start + "".join(f"{mark}{line}\n" for line in header.splitlines()) + end] = [name]
+    table = spark.createDataFrame([(t,) for t in expected], "text string")
+    got = table.select("text", licenses.licences(licenses.sentence_ids(F.col("text"))).alias("found")).collect()
+    assert {r["text"]: r["found"] for r in got} == expected

@@ -35,6 +35,13 @@ NAMES = {
 # How a notice introduces the name.
 OPENINGS = ("licensed under", "released under", "distributed under", "available under", "this work is licensed under")
 
+# Headers of source files that say more than a plain notice, and the licence each means.
+HEADERS = {
+    "licensed under the apache license version 2 0 the license": "Apache-2.0",
+    "licensed to you under the apache license version 2 0 the license": "Apache-2.0",
+    "the asf licenses this file to you under the apache license version 2 0 the license": "Apache-2.0",
+}
+
 # Sentences of whole licence texts, normalised, by identifier.
 SENTENCES = {
     "grant-mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and"
@@ -57,6 +64,9 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
     " general public license as published by the free software foundation either version 3 of the license or at your"
     " option any later version",
+    "gpl-free-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+    " general public license as published by the free software foundation either version 2 of the license or at your"
+    " option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even"
     " the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-subject": "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -68,8 +78,11 @@ RULES = (
     ("BSD-3-Clause", ("grant-bsd", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("grant-bsd", "bsd-source", "bsd-binary")),
     ("MIT", ("grant-mit", "keep-notice")),
+    ("Apache-2.0", ("notice-Apache-2.0", "apache-comply")),
     ("GPL-3.0", ("gpl-free", "gpl-hope")),
+    ("GPL-2.0", ("gpl-free-2", "gpl-hope")),
     ("GPL-3.0", ("gpl-free",)),
+    ("GPL-2.0", ("gpl-free-2",)),
     ("ISC", ("grant-isc",)),
     ("MPL-2.0", ("mpl-subject",)),
     ("Unlicense", ("unlicense",)),
@@ -79,7 +92,8 @@ RULES = (
 def known_sentences() -> dict[str, str]:
     """Normalised sentence to identifier: the notices, one per opening and name, and the texts' sentences."""
     notices = {f"{opening} {name}": f"notice-{licence}" for name, licence in NAMES.items() for opening in OPENINGS}
-    return notices | {sentence: name for name, sentence in SENTENCES.items()}
+    headers = {sentence: f"notice-{licence}" for sentence, licence in HEADERS.items()}
+    return notices | headers | {sentence: name for name, sentence in SENTENCES.items()}
 
 
 def ordered_rules() -> list[tuple[str, tuple[str, ...]]]:
