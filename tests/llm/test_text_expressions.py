@@ -80,6 +80,36 @@ def test_number_permutation_is_one_to_one(spark):
     assert table.select(pseudonymize(F.col("t"), "k").alias("n")).distinct().count() == 3000
 
 
+def test_dates_in_all_layouts(spark):
+    """Each layout is replaced and kept, and one date gets one pseudonym in all of them."""
+    # Made-up dates.
+    late = ["03/25/1984", "25.03.1984", "1984-03-25", "1984-03-25T10:00:00Z", "3/25/1984", "25/3/1984", "1984-3-25"]
+    early = ["03/04/1984", "3/4/1984", "1984-04-03T10:00", "3.4.1984"]
+    kept = ["13/13/1984", "2/30/1984", "1984-02-30T10:00:00Z", "1984-03-25Txy"]
+    table = spark.createDataFrame([(t,) for t in late + early + kept], "text string")
+    rows = table.select("text", pseudonymize(F.concat(F.lit("on "), "text", F.lit(", ok")), "k").alias("new")).collect()
+    new = {r["text"]: r["new"].removeprefix("on ").removesuffix(", ok") for r in rows}
+    assert all(new[t] == t for t in kept)
+
+    def read(text):
+        numbers = [int(n) for n in re.split("[-/.]", text.split("T")[0])]
+        year = numbers.pop(0 if numbers[0] > 31 else 2)
+        if len(text.split("T")[0].split("-")[0]) == 4:
+            numbers.reverse()
+        return (year, *(reversed(numbers) if numbers[1] > 12 else numbers))
+
+    for group in (late, early):
+        assert len({read(new[t]) for t in group}) == 1 and read(new[group[0]]) != read(group[0])
+    assert new["1984-03-25T10:00:00Z"] == new["1984-03-25"] + "T10:00:00Z"
+    assert re.fullmatch(r"\d\d/\d\d/\d{4}", new["03/25/1984"]) and int(new["03/25/1984"][3:5]) > 12
+
+
+def test_date_permutation_is_one_to_one(spark):
+    days = spark.range(40_000).select(F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    new = days.select("d", pseudonymize(F.date_format("d", "MM/dd/yyyy"), "k").alias("n"))
+    assert new.select("n").distinct().count() == 40_000
+
+
 def test_license_rules(spark):
     bsd = [licenses.SENTENCES[n] for n in ("grant-bsd", "bsd-source", "bsd-binary", "bsd-names")]
     texts = {

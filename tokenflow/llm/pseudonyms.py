@@ -21,22 +21,23 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-YEAR, MONTH, DAY = r"(?:19|20)[0-9]{2}", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12][0-9]|3[01])"
+YEAR, MONTH, DAY = r"(?:19|20)[0-9]{2}", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12][0-9]|3[01])"
 
 # What each kind of value looks like, in order of precedence.
 PATTERNS = {
     "secret": r"(?<=\b(?i:token|secret|password|passwd|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']?)[0-9A-Za-z_\-]{16,}+",
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)+",
     "ip": rf"(?<![0-9A-Za-z.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
-    "date": rf"(?<![0-9A-Za-z.\-/]){YEAR}([\-/.]){MONTH}\1{DAY}(?![0-9A-Za-z\-/])"
-    rf"|(?<![0-9A-Za-z.\-/]){DAY}([\-/.]){MONTH}\2{YEAR}(?![0-9A-Za-z\-/])",
+    "date": rf"(?<![0-9A-Za-z.\-/]){YEAR}([\-/.]){MONTH}\1{DAY}(?:(?=[Tt][0-9])|(?![0-9A-Za-z\-/]))"
+    rf"|(?<![0-9A-Za-z.\-/]){DAY}([\-/.]){MONTH}\2{YEAR}(?![0-9A-Za-z\-/])"
+    rf"|(?<![0-9A-Za-z.\-/]){MONTH}([\-/.]){DAY}\3{YEAR}(?![0-9A-Za-z\-/])",
     "ssn": r"(?<![0-9A-Za-z\-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z\-])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .\-]?)?\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}(?![0-9A-Za-z])"
     r"|(?<![0-9A-Za-z+])[2-9][0-9]{2}[ .\-][2-9][0-9]{2}[ .\-][0-9]{4}(?![0-9A-Za-z])"
     r"|(?<![0-9A-Za-z+])\+[1-9][0-9]{0,2}(?:[ .\-]?[0-9]){7,12}(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z\-])[1-9][0-9]{3}(?:[ \-]?[0-9]){8,14}[0-9](?![0-9A-Za-z\-])",
 }
-# One search for all kinds.  The two date layouts refer back to their separator
+# One search for all kinds.  The date layouts refer back to their separator
 # by number, so they come first.
 ANY = "|".join([PATTERNS["date"], *(p for kind, p in PATTERNS.items() if kind != "date")])
 
@@ -46,6 +47,9 @@ SIGN = r"@|[0-9(][0-9 .()\-/]{5,}[0-9]|[=:] {0,2}[\"']?[0-9A-Za-z_\-]{16}"
 
 # 270 * 270 days from this date on, until August 2099, are permuted among themselves.
 FIRST_DAY, DAY_SIDE = "1900-01-01", 270
+# A date is permuted until its new day is above twelve exactly if the old one is.  Each
+# time that fails for at most two dates in three, so so many times are always enough.
+DATE_TURNS = 200
 
 
 def _number(text: Column) -> Column:
@@ -210,25 +214,47 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates from 1900 to mid 2099; days that no calendar has stay as they are."""
-    year_first = value.rlike("^[0-9]{4}")
-    mark = F.when(year_first, F.substr(value, F.lit(5), F.lit(1))).otherwise(F.substr(value, F.lit(3), F.lit(1)))
-    iso = F.when(year_first, F.regexp_replace(value, "[/.]", "-")).otherwise(
-        F.regexp_replace(value, "^(..).(..).(....)$", "$3-$2-$1")
-    )
+    """Dates from 1900 to mid 2099; days that no calendar has stay as they are.
+
+    Year first, day first or, if only that gives a date, month first.  Days above
+    twelve stay above twelve, so the new date reads in the same layout and equal
+    dates stay equal in all layouts.
+    """
+    parts = F.split(value, r"[\-/.]")
+    mark = F.regexp_extract(value, "[^0-9]", 0)
+    year_first = F.length(parts[0]) == 4
+    month_first = ~year_first & (parts[1].cast("int") > 12)
+    padded = F.length(value) == 10
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    month = F.when(month_first, parts[0]).otherwise(parts[1])
+    day = F.when(year_first, parts[2]).when(month_first, parts[1]).otherwise(parts[0])
+    old = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")).try_cast("date")
+    date_of = lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAY_SIDE + p["low"]).cast("int"))
 
     def replace(days: Column) -> Column:
-        pair = feistel(F.floor(days / DAY_SIDE), days % DAY_SIDE, F.lit(DAY_SIDE), F.lit(DAY_SIDE), key, "date")
+        late = day.cast("int") > 12
+        start = F.struct(F.floor(days / DAY_SIDE).alias("high"), (days % DAY_SIDE).cast("long").alias("low"))
+        pair = F.aggregate(
+            F.sequence(F.lit(1), F.lit(DATE_TURNS)),
+            start,
+            lambda p, turn: F.when(
+                (turn == 1) | ((F.dayofmonth(date_of(p)) > 12) != late),
+                feistel(p["high"], p["low"], F.lit(DAY_SIDE), F.lit(DAY_SIDE), key, "date"),
+            ).otherwise(p),
+        )
 
-        def write(p: Column) -> Column:
-            new = F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAY_SIDE + p["low"]).cast("int")).cast("string")
-            return F.when(year_first, F.replace(new, F.lit("-"), mark)).otherwise(
-                F.replace(F.regexp_replace(new, "^(....)-(..)-(..)$", "$3-$2-$1"), F.lit("-"), mark)
+        def write(new: Column) -> Column:
+            digits = lambda n: F.when(padded, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string"))
+            y, m, d = F.year(new).cast("string"), digits(F.month(new)), digits(F.dayofmonth(new))
+            return (
+                F.when(year_first, F.concat(y, mark, m, mark, d))
+                .when(month_first, F.concat(m, mark, d, mark, y))
+                .otherwise(F.concat(d, mark, m, mark, y))
             )
 
-        return F.when(days.between(0, DAY_SIDE * DAY_SIDE - 1), _let(pair, write)).otherwise(value)
+        return F.when(days.between(0, DAY_SIDE * DAY_SIDE - 1), _let(date_of(pair), write)).otherwise(value)
 
-    return _let(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")), replace)
+    return _let(F.datediff(old, F.lit(FIRST_DAY).cast("date")), replace)
 
 
 def _letters(value: Column, key: str, kind: str) -> Column:
