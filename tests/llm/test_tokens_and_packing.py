@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -29,7 +30,8 @@ def test_counts_equal_the_library():
 def test_packed_pieces_are_the_library_ids(spark):
     texts = [*TRICKY, prose(1, 4000), *[prose(n, 3 * n) for n in range(60)], *["same text"] * 30]
     ranks = open(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), "rb").read()
-    rows = packing.pack_documents(documents(spark, texts), ranks, capacity=256).collect()
+    packed = packing.pack_documents(documents(spark, texts), ranks, capacity=256)
+    rows = packed.withColumn("ids_crc32", F.crc32("ids")).collect()
     library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     pieces, sequences = {}, {}
     for r in rows:
@@ -40,6 +42,7 @@ def test_packed_pieces_are_the_library_ids(spark):
         own = sorted(pieces[number], key=lambda r: r["piece"])
         assert [r["piece"] for r in own] == list(range(len(own)))
         assert all(r["length"] == 256 for r in own[1:]) and sum(r["length"] for r in own) == len(ids)
+        assert b"".join(r["ids"] for r in own) == ids.tobytes()
         assert all(zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in own)
     for placed in sequences.values():
         end = 0

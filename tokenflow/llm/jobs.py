@@ -84,10 +84,13 @@ def token_counts(spark: SparkSession, tables_dir: str, model_path: str | None =
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """All documents packed into as few sequences of 2048 tokens as possible."""
+    """All documents packed into as few sequences of 2048 tokens as possible, with a checksum of each piece's ids."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks_path, "rb") as file:
-        return packing.pack_documents(read(spark, tables_dir, "documents"), file.read())
+        packed = packing.pack_documents(read(spark, tables_dir, "documents"), file.read())
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

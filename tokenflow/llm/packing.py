@@ -16,11 +16,13 @@ corpus.  The packing is planned on that table and then applied to the pieces:
 The plan says for each length which run of pieces goes to which run of
 sequences.  Pieces get their number within their length from counts per length
 and bucket, so no task sees all pieces of a common length.
+
+The token ids are stored with the pieces, but only the other columns are planned
+with.  The ids join their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -32,12 +34,12 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm.token_ids import load_vocabulary
 from tokenflow.llm.words import byte_slices
-from tokenflow.session import shared_work_dir
+from tokenflow.session import stored
 
 GROUPS = 512
 SMALL_SHARE = 4
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(documents: DataFrame, ranks: bytes, capacity: int, end_token: int = 0) -> DataFrame:
@@ -45,8 +47,7 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int, end_token: i
 
     Only a document longer than that is cut, and then only its first piece may
     be shorter.  Null text is empty and so one piece, the end token.  Returns
-    ``doc_id, piece, start, length, ids_crc32``; the ids themselves stay in the
-    task, since a span of a document names them.
+    ``doc_id, piece, start, length, ids``, the ids as little-endian 32-bit numbers.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
@@ -65,10 +66,10 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int, end_token: i
                     stops = range(first, len(ids) + 1, capacity)
                     for piece, stop in enumerate(stops):
                         start = max(stop - capacity, 0) if piece else 0
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
+                        rows.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["doc_id", "piece", "start", "length", "ids"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
@@ -237,8 +238,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, buckets: int | None = None) ->
 def pack_documents(documents: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
     """Tokenize, cut and pack all documents.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``.  Repeated rows are packed as often as they occur.
+    Returns one row per piece: ``doc_id, piece, start, length, ids, sequence_id,
+    offset``.  The ``ids`` of a sequence's pieces, joined in the order of ``offset``,
+    are the sequence; ``numpy.frombuffer(ids, "<u4")`` reads them.  Repeated rows are
+    packed as often as they occur.
     """
-    shared_work_dir(documents.sparkSession)
-    return pack_pieces(token_pieces(documents, ranks, capacity).checkpoint(), capacity)
+    pieces = token_pieces(documents, ranks, capacity).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(documents.sparkSession, pieces, "pieces", compression="zstd")
+    placed = pack_pieces(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"
+    )

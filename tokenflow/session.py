@@ -102,9 +102,9 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+def stored(spark: SparkSession, rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``rows`` written once to the shared work folder and read back, so that several
     later steps start from stored rows."""
     path = os.path.join(fresh_subdir(spark, name), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
