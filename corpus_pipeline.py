@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm import decontaminate, packing, pseudonyms, quality
 from tokenflow.llm.jobs import GOOD_SCORE, read
-from tokenflow.llm.near_duplicates import near_duplicates
+from tokenflow.llm.keys import document_key
+from tokenflow.llm.near_duplicates import one_of_each_class
 from tokenflow.session import fresh_subdir
 
 
@@ -27,8 +28,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of every class of near-duplicates."""
-    firsts = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return one_of_each_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Items of fewer words are too common in ordinary text to prove a leak.
     """
     leaks = decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark"), least_words=decontaminate.WINDOW)
-    leaked = leaks.where(F.size("starts") > 0).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    leaked = leaks.where(F.size("starts") > 0).select(document_key().alias("_key"))
+    return docs.withColumn("_key", document_key()).join(leaked, "_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,19 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, block):
     assert len(rows) == len(texts)
 
 
+def test_missing_and_shared_ids(spark):
+    """Only real copies go; texts without an id or under one id are compared and kept like others."""
+    a, b, c, d, e = (prose(n, 100) for n in range(50, 55))
+    rows = [(None, a), (None, changed(a, [3])), (None, b), (7, c), (7, d), (7, d), (8, changed(c, [5])), (None, changed(d, [5])), (9, e), (None, None), (10, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, nd.near_duplicates(table).collect()), key=str)
+    expected = [(None, None, 1)] * 2 + [(None, None, 0)] * 2 + [(7, 7, 1), (8, 7, 1), (7, 7, 2), (7, 7, 2), (None, 7, 2), (9, 9, 0), (10, 10, 0)]
+    assert got == sorted(expected, key=str)
+    kept = [tuple(r) for r in nd.one_of_each_class(table).collect()]
+    first = next(r for r in kept if r[1] in (a, changed(a, [3])))
+    assert sorted(kept, key=str) == sorted([first, (None, b), (7, c), (7, d), (9, e), (None, None), (10, "")], key=str)
+
+
 def test_no_documents(spark):
     assert nd.near_duplicates(documents(spark, [])).count() == 0
 

@@ -177,7 +177,7 @@ def find_leaks(
 ) -> DataFrame:
     """Which words of every document lie in a window of a benchmark item.
 
-    Returns one row per row of ``documents``: ``doc_id, n_words``, the runs of hit
+    Returns one row per row of ``documents``: ``doc_id, text, n_words``, the runs of hit
     words as ``starts`` and ``stops`` (word numbers from 0), and ``items``, the
     distinct ids, as sorted text, of the items found.  Null and empty texts have
     no words and no hits.  An item without an id marks words but is not listed.
@@ -212,4 +212,4 @@ def find_leaks(
             shared_work_dir(spark)
             found = found.checkpoint()
         found = found.mapInArrow(scan, FOUND)
-    return found.drop("text")
+    return found

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenflow.llm.components import components
+from tokenflow.llm.keys import document_key
 from tokenflow.llm.words import byte_slices, gram_hashes, mix, word_hashes
 from tokenflow.session import shared_work_dir
 
@@ -32,7 +33,8 @@ MAX_HASHES = 256
 BLOCK_GRAMS = 1 << 20
 BLOCK_TEXTS = 1 << 10
 
-SIGNATURES = "doc_id long, set_a long, set_b long, n_grams long, bands array<long>"
+KEY = "struct<no_id: boolean, id: long, text_hash: long>"
+SIGNATURES = f"doc_id long, key {KEY}, set_a long, set_b long, n_grams long, bands array<long>"
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -82,24 +84,29 @@ def signatures(documents: DataFrame, bands: int, rows: int) -> DataFrame:
                 set_a, set_b = np.array(keys, dtype=np.uint64).view(np.int64).T
                 ends = pa.array(np.arange(len(texts) + 1) * bands, pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes).view(np.int64)))
-                ids = batch.column(0).slice(done, len(texts))
+                ids, own_keys = (batch.column(i).slice(done, len(texts)) for i in (0, 2))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(set_a), pa.array(set_b), pa.array(counts, pa.int64()), lists],
-                    ["doc_id", "set_a", "set_b", "n_grams", "bands"],
+                    [ids, own_keys, pa.array(set_a), pa.array(set_b), pa.array(counts, pa.int64()), lists],
+                    ["doc_id", "key", "set_a", "set_b", "n_grams", "bands"],
                 )
                 done += len(texts)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
+    columns = [F.col("doc_id").cast("long"), "text", document_key().alias("key")]
+    return documents.select(*columns).mapInArrow(sign, SIGNATURES)
+
+
+def with_heads(links: DataFrame, name: str) -> DataFrame:
+    """``text`` and the least text of its component, for all texts in ``components``."""
+    return links.select(F.col("a").alias("text"), F.col("b").alias(name)).unionByName(
+        links.select(F.col("b").alias("text"), F.col("b").alias(name)).distinct()
+    )
 
 
 def candidate_families(texts: DataFrame) -> DataFrame:
     """``text, family`` of all texts that share a band with another, by chains of shared bands."""
     bands = texts.select("text", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("text").alias("head"), F.count("*").alias("n")).where("n > 1")
-    links = components(bands.join(heads, "band").select("text", "head"))
-    return links.select(F.col("a").alias("text"), F.col("b").alias("family")).unionByName(
-        links.select(F.col("b").alias("text"), F.col("b").alias("family")).distinct()
-    )
+    return with_heads(components(bands.join(heads, "band").select("text", "head")), "family")
 
 
 def count_links(
@@ -139,10 +146,11 @@ def count_links(
 def verified_links(documents: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """``text, root, links``: verified links per text and block pair.
 
-    ``members`` has ``text, family, copies, blocks``; a family in several blocks
+    ``members`` has ``text, key, family, copies, blocks``, the key being that of a
+    document with the text; a family in several blocks
     is compared block against block, each text going to all pairs of its block.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("text"), F.col("text").alias("body"))
+    texts = documents.select(document_key().alias("key"), F.col("text").alias("body"))
     schema = "family long, blocks long, text long, copies long, grams binary"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +174,7 @@ def verified_links(documents: DataFrame, members: DataFrame, threshold: float) -
 
     own = F.col("own")
     return (
-        members.join(texts, "text")
+        members.join(texts, "key")
         .dropDuplicates(["text"])
         .select("family", "blocks", "text", "copies", "body")
         .mapInArrow(gather, schema)
@@ -178,54 +186,78 @@ def verified_links(documents: DataFrame, members: DataFrame, threshold: float) -
     )
 
 
-def near_duplicates(
-    documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
-) -> DataFrame:
-    """Class and number of near-duplicates of every document.
-
-    Returns one row per row of ``documents``: ``doc_id``; ``class_id``, the least
-    ``doc_id`` among all documents that chains of links connect it with; and
-    ``n_links``, how many other documents have a Jaccard similarity of
-    ``threshold`` or more with it.  Null and empty texts resemble nothing.
-    """
+def document_classes(documents: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``doc_id, key, first, n_links`` per row: its own key, the least key of its class, and its links."""
     shared_work_dir(documents.sparkSession)
     bands, rows = choose_bands(threshold, recall)
     signed = signatures(documents, bands, rows).checkpoint()
-    key = ["set_a", "set_b"]
+    grams = ["set_a", "set_b"]
+    # The checkpoint fixes the numbers of the texts.
     texts = (
         signed.where("n_grams > 0")
-        .groupBy(*key)
+        .groupBy(*grams)
         .agg(
-            F.min("doc_id").alias("text"),
+            F.min("key").alias("key"),
             F.count("*").alias("copies"),
             F.first("n_grams").alias("n_grams"),
             F.first("bands").alias("bands"),
         )
+        .withColumn("text", F.monotonically_increasing_id())
         .checkpoint()
     )
-    families = candidate_families(texts).join(texts.select("text", "copies", "n_grams"), "text")
+    families = candidate_families(texts).join(texts.select("text", "key", "copies", "n_grams"), "text")
     sizes = families.groupBy("family").agg(
         F.greatest(
             F.ceil(F.sum("n_grams") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_TEXTS), F.lit(1)
         ).alias("blocks")
     )
-    members = families.join(sizes, "family").select("text", "family", "copies", "blocks")
+    members = families.join(sizes, "family").select("text", "key", "family", "copies", "blocks")
     found = verified_links(documents, members, threshold).checkpoint()
-    classes = components(found.select("text", "root"))
+    classes = with_heads(components(found.select("text", "root")), "class")
+    firsts = classes.join(texts.select("text", "key"), "text").groupBy("class").agg(F.min("key").alias("first"))
     links = found.groupBy("text").agg(F.sum("links").alias("links"))
     per_text = (
-        texts.select(*key, "text", "copies")
+        texts.select(*grams, "text", "key", "copies")
         .join(links, "text", "left")
-        .join(classes.select(F.col("a").alias("text"), F.col("b").alias("class_id")), "text", "left")
+        .join(classes.join(firsts, "class").select("text", "first"), "text", "left")
         .select(
-            *key,
-            F.coalesce("class_id", "text").alias("class_id"),
+            *grams,
+            F.coalesce("first", "key").alias("first"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    has_words = signed.where("n_grams > 0").select("doc_id", *key).join(per_text, key)
-    return has_words.select("doc_id", "class_id", "n_links").unionByName(
+    has_words = signed.where("n_grams > 0").select("doc_id", "key", *grams).join(per_text, grams)
+    return has_words.select("doc_id", "key", "first", "n_links").unionByName(
         signed.where("n_grams = 0").select(
-            "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")
+            "doc_id", "key", F.col("key").alias("first"), F.lit(0).cast("long").alias("n_links")
         )
     )
+
+
+def near_duplicates(
+    documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
+) -> DataFrame:
+    """Class and number of near-duplicates of every document.
+
+    Returns one row per row of ``documents``: ``doc_id``; ``class_id``, the least
+    ``doc_id`` among all documents that chains of links connect it with, null if
+    none has one; and ``n_links``, how many other documents have a Jaccard
+    similarity of ``threshold`` or more with it.  Null and empty texts resemble
+    nothing.  Documents without an id or with a shared one are compared like others.
+    """
+    return document_classes(documents, threshold, recall).select(
+        "doc_id", F.when(~F.col("first.no_id"), F.col("first.id")).alias("class_id"), "n_links"
+    )
+
+
+def one_of_each_class(
+    documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL
+) -> DataFrame:
+    """The document with the least id of every class of near-duplicates.
+
+    Different texts stay, also without an id or under one id.  Of rows with the same
+    id and text one stays.
+    """
+    firsts = document_classes(documents, threshold, recall).where("key = first").select(F.col("key").alias("_key"))
+    keyed = documents.withColumn("_key", document_key())
+    return keyed.join(firsts.distinct(), "_key", "left_semi").dropDuplicates(["_key"]).select(documents.columns)
