@@ -32,11 +32,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item.
+    """Drop the documents that hold ten words in a row of a benchmark item, or a whole item of six to nine.
 
     Items of fewer words are too common in ordinary text to prove a leak.
     """
-    leaks = decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark"), least_words=decontaminate.WINDOW)
+    leaks = decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark"), least_words=decontaminate.GRAM + 1)
     leaked = leaks.where(F.size("starts") > 0).select(document_key().alias("_key"))
     return docs.withColumn("_key", document_key()).join(leaked, "_key", "left_anti").select(docs.columns)
 
