@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm import decontaminate, licenses, packing, pseudonyms, quality, toxicity, vector_search
 from tokenflow.llm.labels import is_held_out
+from tokenflow.llm.merge_automaton import text_codec
 from tokenflow.llm.near_duplicates import near_duplicates
 from tokenflow.llm.token_counts import token_counter
 from tokenflow.sources.tables import table_path
@@ -83,6 +84,18 @@ def token_counts(spark: SparkSession, tables_dir: str, model_path: str | None =
     )
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again: the number of ids and digests of ids and text."""
+    encode, decode = text_codec(spark, vocabulary_path)
+    encoded = read(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as possible, with a checksum of each piece's ids."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
