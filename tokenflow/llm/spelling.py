@@ -60,7 +60,9 @@ def neighbours(form: Column) -> Column:
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n`` for every two words that are one character apart, in both directions."""
-    forms = words.withColumn("form", reduced(F.col("word")))
+    # A word has dozens of neighbours, so even a small table of words is spread over all tasks.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = words.repartition(tasks, "word").withColumn("form", reduced(F.col("word")))
     left = forms.select("word", "n", F.col("form").alias("own"), F.explode(neighbours(F.col("form"))).alias("form"))
     right = forms.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "form")
     # Words of one form meet twice; one of the two is enough.
