@@ -77,6 +77,6 @@ def test_columns(spark, library):
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode(text, add_special_tokens=False).ids
         assert hashlib.sha256(row["text"].encode()).digest() == hashlib.sha256(text.encode()).digest()
-    odd = spark.createDataFrame([([72, -1, 99_999],), ([],), (None,)], "ids array<int>")
+    odd = spark.createDataFrame([([72, -1, None, 99_999],), ([],), (None,)], "ids array<int>")
     assert [r[0] for r in odd.select(decode("ids")).collect()] == ["i", "", ""]
     assert documents(spark, []).select(encode("text")).count() == 0

@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm.words import byte_slices
 
-MAX_ARCS = 1 << 20
-MAX_WORDS = 1 << 19
+MAX_ARCS = 1 << 18
+MAX_WORDS = 1 << 18
 
 
 class MergeAutomaton:
@@ -230,7 +230,9 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The text of every list of token ids; null gives an empty text."""
-    return pa.array([vocabulary.decode(some or []) for some in ids.to_pylist()], pa.string())
+    bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    return pa.array([vocabulary.decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 def text_codec(spark: SparkSession, path: str | None = None) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
