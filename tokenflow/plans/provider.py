@@ -45,7 +45,10 @@ def wallet_log_filter(spark: SparkSession, tables_dir: str, wallet: str | None =
 
 def numbered_pagination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next numbered page request for every ok wallet page saying more follow."""
-    pages = ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_TRANSACTIONS)
+    return next_wallet_pages(ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_TRANSACTIONS))
+
+
+def next_wallet_pages(pages: DataFrame) -> DataFrame:
     has_more = F.coalesce(json_value(F.col("doc"), "$.data.pagination.has_more", "boolean"), F.lit(False))
     number = F.coalesce(json_value(F.col("doc"), "$.data.pagination.page_number", "bigint"), F.lit(0))
     return pages.where(has_more).select(
@@ -96,7 +99,10 @@ def marketplace_event_normalize(spark: SparkSession, tables_dir: str) -> DataFra
 
 def token_pagination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next page request for every ok event page with a continuation cursor."""
-    pages = ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_EVENTS)
+    return next_event_pages(ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_EVENTS))
+
+
+def next_event_pages(pages: DataFrame) -> DataFrame:
     nxt = json_value(F.col("doc"), "$.next", "string")
     return pages.where(nxt.isNotNull() & (nxt != "")).select(
         F.col("subject").alias("slug"),

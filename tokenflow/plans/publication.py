@@ -103,7 +103,7 @@ def _wallet_page_outputs(pages: DataFrame, contracts: DataFrame) -> list[DataFra
     return [
         _output(
             transfers, "transfer", TOPIC_TRANSACTION_EVENT,
-            F.coalesce("transaction_hash", F.sha2(event, 256)), place, event,
+            F.coalesce("transaction_hash", F.sha2(event, 256)), F.concat_ws("-", place, F.sha2(event, 256)), event,
         ),
         _output(pages, "cursor", TOPIC_CURSOR, F.col("subject"), F.lit(""), _json(cursor)),
         _output(
@@ -168,11 +168,6 @@ def _contract_outputs(pages: DataFrame) -> list[DataFrame]:
 def _failure_outputs(t: Tables) -> list[DataFrame]:
     """Failed requests: again with one more attempt, or given up."""
     failed = _with_parent(RQ.routed_failures(t))
-    data = F.try_variant_get(F.try_parse_json(F.col("value")), "$.data", "map<string, variant>")
-    again = F.map_concat(
-        F.map_filter(data, lambda name, _: name != "attempt"),
-        F.create_map(F.lit("attempt"), F.parse_json((F.col("attempt") + 1).cast("string"))),
-    )
     source, provider = FR.provider_of_topic(F.col("topic"))
     failure = {
         "originalEvent": F.col("value"),
@@ -184,7 +179,7 @@ def _failure_outputs(t: Tables) -> list[DataFrame]:
     retries = failed.where(F.col("route") == FR.ROUTE_RETRY)
     dead = failed.where(F.col("route") == FR.ROUTE_DEAD_LETTER)
     return [
-        _output(retries, "retry", F.col("topic"), F.col("key"), F.lit(""), F.to_json(again)).drop(*PAGE_KEY),
+        _output(retries, "retry", F.col("topic"), F.col("key"), F.lit(""), FR.raised_data(F.col("value"), F.col("attempt") + 1)).drop(*PAGE_KEY),
         _output(dead, "failure", TOPIC_FAILURE, F.col("key"), F.lit(""), _json(failure)).drop(*PAGE_KEY),
     ]
 

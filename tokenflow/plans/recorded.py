@@ -29,6 +29,7 @@ from tokenflow.plans import contracts as C
 from tokenflow.plans import ledger as L
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
+from tokenflow.session import stored
 from tokenflow.sources.changes import unreadable_changes
 from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
@@ -133,28 +134,34 @@ def request_dedup(
 
 def route_failures(tables: JobTables, job: str, routed: DataFrame) -> None:
     """Keep failed requests: retries for the next run, the others as dead letters."""
-    again = FR.retries(routed)
-    fields = {name: F.col(name) for name in ("tracking_id", "address", "next_page", "attempt")}
-    tables.request(job, F.col("topic"), again, "key", fields)
+    routed = stored(tables.spark, routed.drop("body"), "failed-requests")
+    keep_retries(tables, job, routed)
+    keep_dead_letters(tables, job, routed)
+
+
+def keep_retries(tables: JobTables, job: str, routed: DataFrame) -> None:
+    """Keep whole requests to try again, with one more attempt, made when they failed."""
+    again = FR.reissued(F.col("value"), F.col("attempt") + 1, F.col("fetched_at"))
+    tables.keep_events(job, routed.where(F.col("route") == FR.ROUTE_RETRY).withColumn("value", again))
+
+
+def keep_dead_letters(tables: JobTables, job: str, routed: DataFrame) -> None:
     dead = FR.dead_letters(routed)
     tables.dead_letters(job, dead, [*RECORD_KEY, "request"], F.col("error"), F.col("original_event"))
 
 
 def retry_requeue(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Requests to try again, appended to the requests of the next run."""
-    again = RQ.retry_requeue(spark, tables_dir)
-    fields = {name: F.col(name) for name in ("tracking_id", "address", "next_page", "attempt")}
-    JobTables(spark, root).request("retry_requeue", F.col("topic"), again, "key", fields)
-    return again
+    routed = stored(spark, RQ.routed_failures(Tables(spark, tables_dir)).drop("body"), "failed-requests")
+    keep_retries(JobTables(spark, root), "retry_requeue", routed)
+    return FR.retries(routed)
 
 
 def dead_letter(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Failure events of requests that are given up, appended to the dead letters."""
-    dead = RQ.dead_letter(spark, tables_dir)
-    JobTables(spark, root).dead_letters(
-        "dead_letter", dead, [*RECORD_KEY, "request"], F.col("error"), F.col("original_event")
-    )
-    return dead
+    routed = stored(spark, RQ.routed_failures(Tables(spark, tables_dir)).drop("body"), "failed-requests")
+    keep_dead_letters(JobTables(spark, root), "dead_letter", routed)
+    return FR.dead_letters(routed)
 
 
 def contract_request_intake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -208,7 +215,7 @@ def contract_resolve(spark: SparkSession, tables_dir: str, root: str | None = No
     tables = JobTables(spark, root)
     found = RQ.contract_resolve(spark, tables_dir)
     fields = {name: F.col(name) for name in ("address", "name", "slug", "token_standard")}
-    tables.request("contract_resolve", TOPIC_CONTRACT, found.where("resolved"), "address", fields)
+    tables.request("contract_resolve", TOPIC_CONTRACT, found.where("resolved"), "address", fields, F.col("tracking_id"))
     missing = found.where(~F.col("resolved"))
     tables.dead_letters("contract_resolve", missing, RECORD_KEY, F.lit("no metadata"), F.col("address"))
     return found
