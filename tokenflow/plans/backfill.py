@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.functions.columns import instant
-from tokenflow.functions.constants import DEFAULT_AS_OF, ENDPOINT_TRANSACTIONS, WALLET_PROVIDER
+from tokenflow.functions.constants import DEFAULT_AS_OF, WALLET_PROVIDER
 from tokenflow.operators import holdings as H
 from tokenflow.operators.ledger import KEY_COLUMNS, keyed_records, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
+from tokenflow.plans.open_requests import keep_unfinished, wallet_chain
 from tokenflow.plans.recorded import ledger_rows, request_contracts, request_first_pages, resolved_contracts
 from tokenflow.session import fresh_subdir
-from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
 from tokenflow.streaming.job_tables import JobTables
 
@@ -54,12 +54,9 @@ def collection_backfill(
 
     events = stage("marketplace_events", PV.reachable_events(t.responses, first_pages.select("slug")))
     wallets = stage("wallet_requests", new_wallets(t, events, as_of))
-    pages = PV.numbered_chain_pages(
-        latest_responses(
-            t.responses.join(wallets.select(F.col("address").alias("subject")), "subject", "left_semi"),
-            ENDPOINT_TRANSACTIONS,
-        )
-    ).select(F.col("subject").alias("address"), F.col("node").alias("page"))
+    latest, pages, asked = wallet_chain(t, wallets)
+    keep_unfinished(kept, job, t, asked, latest)
+    pages = pages.select(F.col("subject").alias("address"), "page")
     wanted = RQ.requested_wallet_pages(t.topic_records).unionByName(pages).distinct()
     kept.write("ledger", with_ledger_key(keyed_records(t.transfer_events)), "landed")
     kept.write("ledger", ledger_rows(RQ.wallet_page_transfers(t, wanted, keep_fetched=True)), "fetched")

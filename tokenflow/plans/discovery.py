@@ -9,22 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.functions.constants import DEFAULT_AS_OF, ENDPOINT_TRANSACTIONS, WALLET_PROVIDER
+from tokenflow.functions.constants import DEFAULT_AS_OF
 from tokenflow.operators import holdings as H
 from tokenflow.plans import ledger as L
 from tokenflow.plans import provider as PV
-from tokenflow.plans import requests as RQ
-from tokenflow.plans.recorded import (
-    ledger_rows,
-    request_contracts,
-    request_wallets,
-    resolved_contracts,
-    route_failures,
-    stored_cursors,
-)
-from tokenflow.schemas import TRANSFER_FIELD_NAMES
+from tokenflow.plans.open_requests import keep_unfinished, wallet_chain
+from tokenflow.plans.recorded import ingest_wallet_pages, request_contracts, resolved_contracts
 from tokenflow.session import stored
-from tokenflow.sources.responses import latest_responses
 from tokenflow.sources.tables import Tables
 from tokenflow.streaming.job_tables import JobTables
 from tokenflow.streaming.wallet_stats_stream import next_sequence, stats_store, summary_for
@@ -40,35 +31,10 @@ def discovered_wallet_ledger(
     t = Tables(spark, tables_dir)
     job = "discovered_wallet_ledger"
     wallets = stored(spark, PV.wallet_discovery(spark, tables_dir, as_of).select("address"), "wallets")
-    of_wallets = t.responses.join(wallets.withColumnRenamed("address", "subject"), "subject", "left_semi")
-    chain = PV.numbered_chain_pages(latest_responses(of_wallets, ENDPOINT_TRANSACTIONS))
-    reached = stored(
-        spark, chain.select(F.col("subject").alias("address"), F.col("node").alias("page"), "ok"), "pages"
-    )
-    pages = reached.where("ok").select("address", "page")
-    fetched = stored(spark, RQ.transfers_of_pages(t, pages, keep_fetched=True), "transfers")
-    tables.write("ledger", ledger_rows(fetched), job)
-
-    cursors = PV.page_cursor_log(spark, tables_dir).join(
-        pages.withColumnRenamed("page", "cursor"), ["address", "cursor"], "left_semi"
-    )
-    tables.write("cursors", stored_cursors(cursors), job)
-
-    following = PV.numbered_pagination(spark, tables_dir).join(
-        pages.withColumnRenamed("page", "from_page"), ["address", "from_page"], "left_semi"
-    )
-    wanted = following.select("address", F.col("next_page").alias("page")).unionByName(
-        wallets.withColumn("page", F.lit(WALLET_PROVIDER[3]))
-    )
-    missing = wanted.join(reached, ["address", "page"], "left_anti")
-    request_wallets(tables, job, missing)
-
-    failed = RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_TRANSACTIONS)
-    route_failures(tables, job, failed.join(wallets, "address", "left_semi"))
-
-    seen = fetched.select(F.col("contract_address").alias("address")).where("address is not null").distinct()
-    request_contracts(tables, job, seen.join(t.contracts, "address", "left_anti"))
-    return fetched.select(*TRANSFER_FIELD_NAMES)
+    latest, pages, asked = wallet_chain(t, wallets)
+    transfers = ingest_wallet_pages(tables, job, t, pages)
+    keep_unfinished(tables, job, t, asked, latest)
+    return transfers
 
 
 def new_contract_stats(

@@ -62,7 +62,10 @@ def next_wallet_pages(pages: DataFrame) -> DataFrame:
 def page_cursor_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A cursor for every fetched wallet page, with its query stripped of
     credentials and whether more pages follow."""
-    pages = ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_TRANSACTIONS)
+    return cursors_of(ok_responses(Tables(spark, tables_dir).responses, ENDPOINT_TRANSACTIONS))
+
+
+def cursors_of(pages: DataFrame) -> DataFrame:
     source, provider = WALLET_PROVIDER[0], WALLET_PROVIDER[1]
     return pages.select(
         F.col("subject").alias("address"),

@@ -39,7 +39,7 @@ from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
 from tokenflow.plans.holdings import wallet_stats
 from tokenflow.plans.ledger import changed_wallet_set
-from tokenflow.plans.recorded import wallet_request
+from tokenflow.plans.open_requests import wallet_request
 from tokenflow.schemas import TRANSFER_FIELD_NAMES
 from tokenflow.session import fresh_subdir, stored
 from tokenflow.sources.responses import PAGE_KEY, latest_responses, with_doc

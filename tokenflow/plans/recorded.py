@@ -8,30 +8,33 @@ could not use, requests for the next run, and the keyed tables it maintains.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenflow.functions.constants import (
     DEFAULT_AS_OF,
+    ENDPOINT_CONTRACT,
     ENDPOINT_EVENTS,
     ENDPOINT_TRANSACTIONS,
     TOPIC_ADDRESS_REQUEST,
     TOPIC_CONTRACT,
     TOPIC_CONTRACT_REQUEST,
     TOPIC_EVENT_REQUEST,
-    TRANSFER_CHAIN,
     WALLET_PROVIDER,
 )
 from tokenflow.operators import failures as FR
+from tokenflow.operators import normalize as N
 from tokenflow.operators.envelopes import uuid_like
 from tokenflow.operators.ledger import KEY_COLUMNS, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import ledger as L
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
+from tokenflow.plans.open_requests import keep_unfinished, wallet_request
+from tokenflow.schemas import TRANSFER_FIELD_NAMES
 from tokenflow.session import stored
 from tokenflow.sources.changes import unreadable_changes
-from tokenflow.sources.responses import latest_responses
+from tokenflow.sources.responses import PAGE_KEY, latest_responses, with_doc
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import RECORD_KEY
 from tokenflow.streaming.job_tables import JobTables
@@ -103,7 +106,7 @@ def request_log_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     """Merge landed wallet requests into the request log and return it."""
     tables = JobTables(spark, root)
     tables.write("request_log", L.request_log_upsert(spark, tables_dir), "request_log_upsert")
-    return tables.read("request_log")
+    return tables.read("request_log").drop("earliness")
 
 
 def page_cursor_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -132,13 +135,6 @@ def request_dedup(
     return passed.select(*RECORD_KEY, "address", "chain", "page")
 
 
-def route_failures(tables: JobTables, job: str, routed: DataFrame) -> None:
-    """Keep failed requests: retries for the next run, the others as dead letters."""
-    routed = stored(tables.spark, routed.drop("body"), "failed-requests")
-    keep_retries(tables, job, routed)
-    keep_dead_letters(tables, job, routed)
-
-
 def keep_retries(tables: JobTables, job: str, routed: DataFrame) -> None:
     """Keep whole requests to try again, with one more attempt, made when they failed."""
     again = FR.reissued(F.col("value"), F.col("attempt") + 1, F.col("fetched_at"))
@@ -182,11 +178,14 @@ def contract_sync(spark: SparkSession, tables_dir: str, root: str | None = None)
     the contract table and their first marketplace page requested, rejected ones go
     to the dead letters."""
     tables = JobTables(spark, root)
-    synced = C.contract_sync(spark, tables_dir)
-    tables.write("contracts", resolved_contracts(Tables(spark, tables_dir), synced), "contract_sync")
+    t = Tables(spark, tables_dir)
+    synced = stored(spark, C.synced_contracts(t), "synced-contracts")
+    tables.write("contracts", resolved_contracts(t, synced), "contract_sync")
     request_first_pages(tables, "contract_sync", C.first_page_requests(synced))
-    rejected = synced.where(F.col("status") == "rejected")
-    tables.dead_letters("contract_sync", rejected, ["address"], F.lit("metadata lookup failed"), F.col("address"))
+    rejected = synced.where(F.col("status") == "rejected").select("address")
+    answers = latest_responses(t.responses, ENDPOINT_CONTRACT).where("page = ''").drop("page")
+    rejected = rejected.join(answers, F.col("address") == F.col("subject"))
+    tables.dead_letters("contract_sync", rejected, ["address"], FR.error_text(), F.col("address"))
     return synced
 
 
@@ -221,19 +220,6 @@ def contract_resolve(spark: SparkSession, tables_dir: str, root: str | None = No
     return found
 
 
-def wallet_request(page: Column) -> dict[str, Column]:
-    """Data of a request for ``page`` of the wallet ``address``."""
-    return {
-        "address": F.col("address"),
-        "chain": F.lit(TRANSFER_CHAIN),
-        "dataProvider": F.struct(
-            *(F.lit(v).alias(n) for n, v in zip(("source", "provider", "name", "defaultPage"), WALLET_PROVIDER))
-        ),
-        "nextPage": page,
-        "attempt": F.lit(1),
-    }
-
-
 def request_wallets(tables: JobTables, job: str, wallets: DataFrame) -> None:
     tables.request(job, TOPIC_ADDRESS_REQUEST, wallets, "address", wallet_request(F.col("page")))
 
@@ -244,24 +230,21 @@ def marketplace_event_ingest(
     """Events of all reachable marketplace pages.  Pages that a reached page names
     but nobody fetched are requested, wallets found in the events too, and reached
     pages that failed are routed to retry or the dead letters."""
-    tables = JobTables(spark, root)
+    tables = JobTables(spark, root, as_of)
     t = Tables(spark, tables_dir)
     job = "marketplace_event_ingest"
-    reached = PV.token_chain_pages(latest_responses(t.responses, ENDPOINT_EVENTS)).select(
-        F.col("subject").alias("slug"), F.col("node").alias("page"), "ok"
-    )
-    following = PV.token_pagination(spark, tables_dir).join(
-        reached.select("slug", F.col("page").alias("from_page")), ["slug", "from_page"], "left_semi"
-    )
-    missing = following.join(
-        reached.select("slug", F.col("page").alias("next_page")), ["slug", "next_page"], "left_anti"
+    latest = stored(spark, latest_responses(t.responses, ENDPOINT_EVENTS).drop("doc"), "event-pages")
+    reached = PV.token_chain_pages(with_doc(latest)).select("endpoint", "subject", F.col("node").alias("page"))
+    reached = stored(spark, reached, "reached-pages")
+    pages = with_doc(latest.where("ok").join(reached, PAGE_KEY, "left_semi"))
+    events = stored(spark, N.marketplace_events(pages), "marketplace-events")
+
+    following = PV.next_event_pages(pages).select(
+        F.lit(ENDPOINT_EVENTS).alias("endpoint"), F.col("slug").alias("subject"), F.col("next_page").alias("page")
     )
-    fields = {"marketSlug": F.col("slug"), "nextPage": F.col("next_page"), "attempt": F.col("attempt")}
-    tables.request(job, TOPIC_EVENT_REQUEST, missing, "slug", fields)
-    request_wallets(tables, job, PV.wallet_discovery(spark, tables_dir, as_of))
-    failed = RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_EVENTS)
-    route_failures(tables, job, failed)
-    return PV.marketplace_event_ingest(spark, tables_dir)
+    keep_unfinished(tables, job, t, reached.unionByName(following), latest)
+    request_wallets(tables, job, PV.external_counterparties(events, t.responses, as_of))
+    return events
 
 
 def ledger_rows(fetched: DataFrame) -> DataFrame:
@@ -283,22 +266,25 @@ def wallet_ledger_ingest(spark: SparkSession, tables_dir: str, root: str | None
     tables = JobTables(spark, root)
     t = Tables(spark, tables_dir)
     job = "wallet_ledger_ingest"
-    tables.write("ledger", ledger_rows(RQ.wallet_page_transfers(t, keep_fetched=True)), job)
-    todo = RQ.unfetched_wallet_pages(t, RQ.requested_wallet_pages(t.topic_records))
-    cursors = PV.page_cursor_log(spark, tables_dir).join(
-        todo.withColumnRenamed("page", "cursor"), ["address", "cursor"], "left_semi"
-    )
-    tables.write("cursors", stored_cursors(cursors), job)
-    following = PV.numbered_pagination(spark, tables_dir).join(
-        todo.withColumnRenamed("page", "from_page"), ["address", "from_page"], "left_semi"
-    )
-    request_wallets(
-        tables,
-        job,
-        following.select("address", F.col("next_page").alias("page")),
+    todo = RQ.unfetched_wallet_pages(t, RQ.requested_wallet_pages(t.topic_records)).select(
+        F.lit(ENDPOINT_TRANSACTIONS).alias("endpoint"), F.col("address").alias("subject"), "page"
     )
-    known = t.contracts.select("address").distinct()
-    seen = tables.read("ledger").select(F.col("contract_address").alias("address")).where("address is not null")
-    request_contracts(tables, job, seen.distinct().join(known, "address", "left_anti"))
-    route_failures(tables, job, RQ.routed_failures(t).where(F.col("endpoint") == ENDPOINT_TRANSACTIONS))
-    return RQ.wallet_ledger_ingest(spark, tables_dir)
+    todo = stored(spark, todo, "wallet-pages")
+    fetches = t.responses.where(F.col("endpoint") == ENDPOINT_TRANSACTIONS).join(todo, PAGE_KEY, "left_semi")
+    latest = stored(spark, latest_responses(fetches).drop("doc"), "latest-responses")
+    pages = with_doc(latest.where("ok"))
+    transfers = ingest_wallet_pages(tables, job, t, pages)
+    request_wallets(tables, job, PV.next_wallet_pages(pages).select("address", F.col("next_page").alias("page")))
+    keep_unfinished(tables, job, t, todo, latest)
+    return transfers
+
+
+def ingest_wallet_pages(tables: JobTables, job: str, t: Tables, pages: DataFrame) -> DataFrame:
+    """The transfers on landed wallet pages, merged into the ledger.  The pages get cursors,
+    and contracts seen for the first time are requested."""
+    transfers = stored(tables.spark, RQ.transfers_on(pages), "transfers")
+    tables.write("ledger", ledger_rows(transfers), job)
+    tables.write("cursors", stored_cursors(PV.cursors_of(pages)), job)
+    seen = transfers.select(F.col("contract_address").alias("address")).where("address is not null").distinct()
+    request_contracts(tables, job, seen.join(t.contracts, "address", "left_anti"))
+    return transfers.select(*TRANSFER_FIELD_NAMES)

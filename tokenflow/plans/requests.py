@@ -423,7 +423,12 @@ def transfers_of_pages(tables: Tables, pages: DataFrame, keep_fetched: bool = Fa
     fetched = tables.responses.where(F.col("endpoint") == ENDPOINT_TRANSACTIONS).join(
         pages.select(F.col("address").alias("subject"), "page"), ["subject", "page"], "left_semi"
     )
-    latest = latest_responses(fetched).where("ok")
+    out = transfers_on(latest_responses(fetched).where("ok"))
+    return out if keep_fetched else out.drop("fetched_at")
+
+
+def transfers_on(latest: DataFrame) -> DataFrame:
+    """Transfers on the ok responses ``latest``, one row per transfer key, with their ``fetched_at``."""
     transfers = N.wallet_log_filter(N.transfer_logs(latest, carry=["fetched_at"]))
     keyed = transfers.where(
         F.col("transaction_hash").isNotNull()
@@ -431,8 +436,7 @@ def transfers_of_pages(tables: Tables, pages: DataFrame, keep_fetched: bool = Fa
         & F.col("log_offset").isNotNull()
     )
     payload = [c for c in TRANSFER_FIELD_NAMES if c not in KEY_COLUMNS] + ["fetched_at"]
-    out = latest_per_key(keyed, KEY_COLUMNS, ["fetched_at"], payload)
-    return out.select(*TRANSFER_FIELD_NAMES, *(["fetched_at"] if keep_fetched else []))
+    return latest_per_key(keyed, KEY_COLUMNS, ["fetched_at"], payload).select(*TRANSFER_FIELD_NAMES, "fetched_at")
 
 
 def wallet_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,22 +13,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenflow.functions.columns import json_value, strip_credentials
+from tokenflow.functions.columns import json_value
 from tokenflow.functions.constants import (
     DEFAULT_AS_OF,
     ENDPOINT_CONTRACT,
     ENDPOINT_EVENTS,
     ENDPOINT_TRANSACTIONS,
-    TOPIC_ADDRESS_REQUEST,
     TOPIC_CONTRACT_REQUEST,
-    TOPIC_EVENT_REQUEST,
     WALLET_PROVIDER,
 )
-from tokenflow.operators import failures as FR
 from tokenflow.operators import normalize as N
 from tokenflow.plans import provider as PV
-from tokenflow.plans import requests as RQ
-from tokenflow.plans.recorded import wallet_request
+from tokenflow.plans.open_requests import asked_pages, keep_open_requests, with_outcome
 from tokenflow.session import stored
 from tokenflow.sources.responses import PAGE_KEY, latest_responses, with_doc
 from tokenflow.sources.tables import Tables
@@ -94,23 +90,6 @@ def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, rounds)
 
 
-def _best_request(records: DataFrame) -> DataFrame:
-    """One request per page: the one with the greatest attempt."""
-    own = RQ.requested_pages(records).withColumn("attempt", F.coalesce("attempt", F.lit(1)))
-    row = F.struct("attempt", "topic", "partition", "offset", "key", "tracking_id", "value", "address")
-    return own.groupBy(*PAGE_KEY).agg(F.max(row).alias("own"))
-
-
-def asked_pages(t: Tables, tables: JobTables) -> DataFrame:
-    """The pages that landed and kept requests ask for, each with its request ``own``
-    and the request ``kept`` for it by an earlier run."""
-    made = tables.waiting_records()
-    kept = _best_request(made).withColumnRenamed("own", "kept")
-    times = made.select(*("topic", "partition", "offset"), F.col("arrived_at").alias("made_at"))
-    kept = kept.join(times, [F.col(f"kept.{c}") == times[c] for c in ("topic", "partition", "offset")], "left")
-    return _best_request(t.topic_records).join(kept.select(*PAGE_KEY, "kept", "made_at"), PAGE_KEY, "full")
-
-
 def request_rounds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """All pages that the requests lead to, the round that reaches each, and how it ended.
 
@@ -134,48 +113,6 @@ def request_rounds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, ro
         F.when(F.col("endpoint") == ENDPOINT_EVENTS, request["address"]).alias("contract"),
     )
     reached = follow_links(starts, links).join(asked, PAGE_KEY, "left").join(latest.drop("body"), PAGE_KEY, "left")
-    # A kept retry whose page has had no response since is still the attempt before.
-    unserved = F.coalesce((F.col("fetched_at") == F.col("made_at")).cast("int"), F.lit(0))
-    attempt = F.coalesce(F.greatest("own.attempt", F.col("kept.attempt") - unserved), F.lit(1))
-    route, reason = FR.route_columns(F.col("attempt"), F.col("status_code"), F.col("error_kind"))
-    state = F.when(F.col("fetched_at").isNull(), "pending").when(F.col("ok"), "ok").otherwise(route)
-    done = stored(spark, reached.withColumn("attempt", attempt.cast("int")).withColumns({"state": state, "reason": reason}), "request-rounds")
-    keep_open_requests(tables, done)
+    done = stored(spark, with_outcome(reached), "request-rounds")
+    keep_open_requests(tables, "request_rounds", done)
     return done.select(*PAGE_KEY, "round", "state", "attempt")
-
-
-def keep_open_requests(tables: JobTables, pages: DataFrame) -> None:
-    """Keep the requests of pages that are not done, and dead letters of those given up."""
-    job = "request_rounds"
-    is_open = F.col("state").isin("pending", FR.ROUTE_RETRY)
-    retry = F.col("state") == FR.ROUTE_RETRY
-    pages = pages.withColumn("attempt", F.col("attempt") + F.when(retry, 1).otherwise(0)).withColumn(
-        "request", F.coalesce("own", "kept")
-    )
-    at = F.coalesce("fetched_at", tables.now)
-    again = FR.reissued(F.col("request.value"), F.col("attempt"), at)
-    named = pages.where(is_open & F.col("request").isNotNull())
-    tables.keep_events(job, named.select("request.topic", "request.key", again.alias("value")))
-
-    # Pages that only other pages asked for get a first request of their own.
-    found = pages.where(is_open & F.col("request").isNull()).withColumn("address", F.col("subject"))
-    is_first = F.col("page") == ""
-    data = {
-        (ENDPOINT_TRANSACTIONS, TOPIC_ADDRESS_REQUEST): wallet_request(F.col("page")) | {"attempt": F.col("attempt")},
-        (ENDPOINT_CONTRACT, TOPIC_CONTRACT_REQUEST): {
-            "address": F.col("subject"), "attempt": F.col("attempt"), "startSync": F.lit(False),
-        },
-        (ENDPOINT_EVENTS, TOPIC_EVENT_REQUEST): {
-            "address": F.col("contract"),
-            "marketSlug": F.col("subject"),
-            "nextPage": F.when(~is_first, F.col("page")),
-            "attempt": F.col("attempt"),
-        },
-    }
-    for (endpoint, topic), fields in data.items():
-        rows = found.where(F.col("endpoint") == endpoint).withColumn("key", F.coalesce(fields["address"], F.col("subject")))
-        tables.request(job, topic, rows, "key", fields, F.col("tracking_id"), F.coalesce("fetched_at", tables.now))
-
-    dead = pages.where(F.col("state") == FR.ROUTE_DEAD_LETTER)
-    event = F.coalesce("request.value", strip_credentials(F.col("url")))
-    tables.dead_letters(job, dead, PAGE_KEY, F.col("reason"), event)

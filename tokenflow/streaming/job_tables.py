@@ -9,6 +9,7 @@ one root folder, so running a job again changes nothing that is already there.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ LAYOUT = {
     "cursors": (["address", "source", "provider", "cursor"], ["created_at", "query"], CURSOR_COLUMNS),
     "request_log": (
         ["address", "chain", "source", "provider", "page"],
-        ["created_at", "request"],
-        REQUEST_LOG_COLUMNS,
+        ["created_at", "earliness"],
+        [*REQUEST_LOG_COLUMNS, "earliness"],
     ),
 }
 
@@ -72,11 +73,14 @@ class JobTables:
         """One row per key; no rows if nothing was ever written to the table."""
         types = {"transaction_offset": "long", "log_offset": "long", "block_height": "long", "quantity": "long"}
         types |= {"payment_token_decimals": "int", "event_timestamp": "timestamp", "transaction_time": "timestamp"}
-        types |= {"attempt": "int", "created": "timestamp", "sourced": "timestamp", "created_at": "timestamp"}
+        types |= {"attempt": "int", "created": "timestamp", "sourced": "timestamp", "created_at": "timestamp", "earliness": "long"}
         schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in LAYOUT[name][2])
         return self.table(name).read(schema_of=self.spark.createDataFrame([], schema))
 
     def write(self, name: str, rows: DataFrame, job: str) -> None:
+        """Merge rows into a table.  Of requests logged for the same time, the one stored first stays."""
+        if name == "request_log":
+            rows = rows.withColumn("earliness", F.lit(-time.time_ns()))
         self.table(name).merge_batch(rows, job)
 
     def dead_letters(self, job: str, rows: DataFrame, record: list[str], reason: Column, value: Column) -> None:
