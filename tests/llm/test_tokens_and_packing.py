@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tokenflow.llm import packing, token_counts
+from tokenflow.llm.token_ids import load_vocabulary
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # Made-up texts with white space, special strings and marks that tokenizers treat in a special way.
@@ -64,3 +65,12 @@ def test_plan_is_close_to_the_least_number_of_sequences():
 
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, []), b"YQ== 0\n").count() == 0
+
+
+def test_ids_of_very_long_white_space():
+    """The fast encoder refuses such texts; they take another way to the same ids."""
+    with open(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), "rb") as file:
+        own = load_vocabulary(file.read())
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for text in (" " * 1_000_000 + "x<|endoftext|> it's é", "a" + "\n " * 500_000):
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids

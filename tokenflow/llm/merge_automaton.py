@@ -24,7 +24,7 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import repeat
 
@@ -40,23 +40,39 @@ MAX_WORDS = 1 << 18
 
 
 class MergeAutomaton:
-    """The automaton of ``merges``, pairs of tokens in order of rank; every byte has a token."""
+    """The automaton of ``merges``, pairs of tokens in order of rank; every byte has a token.
 
-    def __init__(self, ids: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]]):
+    Without ``merges`` they follow from the ids, if those are in order of rank: what a
+    token was joined from is its encoding by the merges before it.
+    """
+
+    def __init__(self, ids: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]] | None = None):
         size = max(ids.values()) + 1
         self.made, self.first, self.last = [0] * size, [0] * size, [0] * size
         self.removed: dict[tuple[int, int], int] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
         self.steps = 0
-        self.ids = {token: i for token, i in ids.items() if len(token) == 1}
-        for a, b in merges:
-            if a in self.ids and b in self.ids and self._find_arc(self.ids[a], self.ids[b]):
-                self.ids[a + b] = ids[a + b]
-                self._add_gadget(ids[a], ids[b], ids[a + b])
+        self.ids: dict[bytes, int] = {}
         # The longest token for every two bytes that a token can begin with.
         self.reach: dict[bytes, int] = {}
-        for token in self.ids:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+        for token, i in ids.items():
+            if len(token) == 1:
+                self._add_token(token, i)
+        for a, b in self._merges_of(ids) if merges is None else merges:
+            if a in self.ids and b in self.ids and self._find_arc(self.ids[a], self.ids[b]):
+                self._add_token(a + b, ids[a + b])
+                self._add_gadget(ids[a], ids[b], ids[a + b])
+
+    def _merges_of(self, ids: dict[bytes, int]) -> Iterator[tuple[bytes, bytes]]:
+        names = {i: token for token, i in ids.items()}
+        for i in sorted(names):
+            if len(names[i]) > 1:
+                a, b = self.encode(names[i])
+                yield names[a], names[b]
+
+    def _add_token(self, token: bytes, i: int) -> None:
+        self.ids[token] = i
+        self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
 
     def _add_gadget(self, a: int, b: int, c: int) -> None:
         """Put the token ``c`` in the place of ``a`` and ``b``.
@@ -66,7 +82,7 @@ class MergeAutomaton:
         if self.made[c]:
             raise ValueError(f"two merges make the token {c}")
         self.steps += 1
-        self.removed[a, b] = self.steps
+        self.removed[a, b], self.arcs[a, b] = self.steps, False
         self.made[c], self.first[c], self.last[c] = self.steps, a, b
 
     def _find_arc(self, before: int, after: int) -> bool:
