@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -33,6 +34,14 @@ def test_quality_separates_prose_from_noise(spark):
     assert sum((got[n] >= 0.5) == (n % 3 > 0) for n in test) >= 0.97 * len(test)
 
 
+def test_a_text_is_read_alike_beside_any_other():
+    """Also if it begins with the word that the one before it ends with."""
+    texts = ["service was great", "great great food", "", None, "food", "food and service", "service"]
+    alone = [[slots.tolist() for slots, _ in quality.word_slots(pa.array([t], pa.string()))] for t in texts]
+    for kind, (slots, bounds) in enumerate(quality.word_slots(pa.array(texts))):
+        assert [slots[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [one[kind] for one in alone]
+
+
 def test_toxicity_learns_word_pairs(spark):
     """Toxic is an insult together with a group, neither alone: made-up words stand for both."""
     chosen = random.Random(5)

@@ -45,13 +45,16 @@ def index_vectors() -> np.ndarray:
 def word_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Table slots of the words, then of the token shapes, each with text bounds.
 
-    A word that repeats the one before it takes a slot of its own.
+    A word that repeats the one before it in its text takes a slot of its own.
     """
     for salt, hashes_of in ((0, word_hashes), (1, shape_hashes)):
         hashes, bounds = hashes_of(texts)
         slots = (mix(hashes + np.uint64(salt)) % np.uint64(REPEATED)).astype(np.int32)
         if not salt:
-            slots[1:][hashes[1:] == hashes[:-1]] = REPEATED
+            repeats = np.zeros(len(hashes), dtype=bool)
+            repeats[1:] = hashes[1:] == hashes[:-1]
+            repeats[bounds[:-1][bounds[:-1] < len(hashes)]] = False
+            slots[repeats] = REPEATED
         yield slots, bounds
 
 
