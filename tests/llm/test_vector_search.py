@@ -18,7 +18,7 @@ def test_equals_brute_force(spark, monkeypatch, blocks):
     vectors = [random.normal(0, 0.1, 8).tolist() for _ in range(150)] + [[0.5] * 8] * 30 + [[1e6, -1.0], [], [0.1]]
     rows = [(i, v, 0) for i, v in enumerate(vectors)]
     odd = [None, [None] * 8, [math.nan] + [0.0] * 7, [math.inf] + [0.0] * 7]
-    rows += [(500 + i, v, 0) for i, v in enumerate(odd)] + [rows[3]]
+    rows += [(500 + i, v, 0) for i, v in enumerate(odd)] + [rows[3], (None, vectors[0], 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int")
     table = table.select("vec_id", vs.whole_components(F.col("embedding")).alias("vector"))
     got = sorted(tuple(r) for r in vs.top_k(table, F.col("vec_id") % 10 == 0, k=5).collect())

@@ -112,11 +112,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """Each query's ``k`` highest inner products with all other vectors.
 
     ``vectors`` has ``vec_id`` and ``vector`` (``array<long>``); rows with a null
-    vector take no part, and a shorter vector counts as filled up with zeros.  Of
+    id or vector take no part, and a shorter vector counts as filled up with zeros.  Of
     rows with the same id the greatest vector counts.  Returns ``query_id, rank,
     vec_id, score``; a query without partners has no rows.
     """
-    table = vectors.where(F.col("vector").isNotNull()).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    table = vectors.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     sizes = table.agg(
         F.count("*"), F.count(F.when(is_query, 1)), F.max(F.size("vector"))
     ).first()
