@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, prose
 from tokenflow.llm import chat_format, licenses
-from tokenflow.llm.pseudonyms import pseudonymize
+from tokenflow.llm.pseudonyms import pseudonymize, random_key
 
 TURNS = "conv_id long, turn long, role string, text string, window string"
 
@@ -29,7 +29,7 @@ def test_chat_windows_keep_every_turn_and_learn_each_answer_once(spark):
             "n_repeated",
             chat_format.read_turns(F.col("text")).alias("turns"),
             F.transform("targets", lambda s: chat_format.unescape(F.substr("text", s["start"].cast("int") + 1, s["length"].cast("int")))).alias("learned"),
-            chat_format.estimated_tokens(F.col("text")).alias("tokens"),
+            F.octet_length("text").alias("tokens"),
         ).collect()
         for conv in range(1, 6):
             own = sorted((r for r in read if r["conv_id"] == conv), key=lambda r: r["window"])
@@ -42,6 +42,21 @@ def test_chat_windows_keep_every_turn_and_learn_each_answer_once(spark):
     assert chat_format.format_chats(table.limit(0)).count() == 0
 
 
+def test_chat_texts_with_long_runs_of_marks(spark):
+    """Made-up texts full of backslashes and opening signs are written and read back without delay."""
+    texts = ["\\" * 200_000, "<" * 200_000, "<" + "\\" * 100_000 + "turn", r"<\turn <\\/turn </turn>"]
+    rows = spark.createDataFrame([(i, 0, "assistant", t, "?") for i, t in enumerate(texts)], TURNS)
+    read = chat_format.format_chats(rows).select("conv_id", chat_format.read_turns(F.col("text")).alias("turns")).collect()
+    assert {r["conv_id"]: r["turns"][0][1] for r in read} == dict(enumerate(texts))
+
+
+def test_given_token_counts_fill_the_windows(spark):
+    rows = [(1, i, "user", "word " * 100, "?") for i in range(20)]
+    table = spark.createDataFrame(rows, TURNS)
+    by_bytes = chat_format.format_chats(table, 1200, 0).count()
+    assert chat_format.format_chats(table, 1200, 0, F.lit(100)).count() < by_bytes
+
+
 def passes_checksum(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
@@ -178,3 +193,10 @@ def test_licence_headers_in_comments(spark):
     table = spark.createDataFrame([(t,) for t in expected], "text string")
     got = table.select("text", licenses.licences(licenses.sentence_ids(F.col("text"))).alias("found")).collect()
     assert {r["text"]: r["found"] for r in got} == expected
+
+
+def test_random_keys_give_other_pseudonyms(spark):
+    """A made-up number, replaced without a kept key, does not get the same pseudonym twice."""
+    text = F.lit("number 123-45-6789 and card 4111111111111111")
+    one, two = spark.range(1).select(pseudonymize(text, random_key()), pseudonymize(text, random_key())).first()
+    assert one != two

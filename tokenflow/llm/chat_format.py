@@ -31,13 +31,13 @@ END = "\n</turn>\n"
 
 
 def escape(text: Column) -> Column:
-    """Mark the control strings inside a text as text."""
-    return F.regexp_replace(text, r"(\\*)(</?turn)", r"$1$1\\$2")
+    """Mark the control strings inside a text as text, by a backslash after their first sign."""
+    return F.regexp_replace(text, r"<(\\*/?turn)", r"<\\$1")
 
 
 def unescape(text: Column) -> Column:
     """Undo ``escape``."""
-    return F.regexp_replace(text, r"(\\*)\1\\(</?turn)", "$1$2")
+    return F.regexp_replace(text, r"<\\(\\*/?turn)", "<$1")
 
 
 def _escape_role(role: Column) -> Column:
@@ -52,14 +52,15 @@ def _unescape_role(role: Column) -> Column:
     return role
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About the tokens of a text: one per six letters or digits of a word, one per other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,6}|[^\s\p{L}\p{N}]"))
-
-
-def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_chats(
+    turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None
+) -> DataFrame:
     """Write every conversation as windows of at most ``budget`` tokens.
 
+    ``tokens`` is the number of tokens of a row's text.  Without it a turn counts with
+    its bytes: no byte-level tokenizer makes more tokens, so the budget always holds,
+    but windows are shorter than they could be.
+
     ``turns`` has ``conv_id, turn, role, text``.  Turns are taken in the order of
     ``turn`` (null first), then role and text; repeated rows are repeated turns; a
     null role or text is an empty one.  A turn that alone exceeds the budget has a
@@ -72,6 +73,7 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit("<turn "), _escape_role(role), F.lit(">\n"))
+    own = F.octet_length(escape(text)) if tokens is None else F.coalesce(tokens, F.lit(0))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     sums = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     written = turns.select(
@@ -81,7 +83,8 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
         "text",
         F.concat(head, escape(text), F.lit(END)).alias("line"),
         F.length(head).alias("head"),
-    ).select("*", estimated_tokens(F.col("line")).alias("tokens"), F.length("line").cast("long").alias("chars"))
+        (F.octet_length(F.concat(head, F.lit(END))) + own).alias("tokens"),
+    ).select("*", F.length("line").cast("long").alias("chars"))
     numbered = written.select(
         "conv_id",
         F.struct(

@@ -120,11 +120,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str = "replace-me") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
 
-    Pass a secret ``key``: whoever has it can link pseudonyms to guessed values.
+    With the same secret ``key``, equal values get equal pseudonyms in every run; whoever
+    has it can undo them.  Without one, a random key is used for this run only.
     """
+    key = key or pseudonyms.random_key()
     return (
         read(spark, tables_dir, "documents")
         .withColumn("new", pseudonyms.pseudonymize(F.col("text"), key))

@@ -13,6 +13,7 @@ costs one quick search and is returned as it is.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -56,6 +57,11 @@ def _number(text: Column) -> Column:
     return F.when(text == "", F.lit(0)).otherwise(text).cast("long")
 
 
+def random_key() -> str:
+    """A key that nobody keeps: pseudonyms made with it cannot be undone."""
+    return secrets.token_hex(32)
+
+
 def feistel(high: Column, low: Column, high_size: Column, low_size: Column, key: str, kind: str) -> Column:
     """Permute the pairs ``(high, low)`` below the given sizes; returns ``struct<high, low>``."""
 
