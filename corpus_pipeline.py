@@ -42,8 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal numbers, dates and addresses."""
-    key = spark.conf.get("tokenflow.pseudonym.key", "replace-me")
+    """Put pseudonyms in the place of personal numbers, dates and addresses.
+
+    The secret key is the setting ``tokenflow.pseudonym.key``; without it a random one serves this run.
+    """
+    key = spark.conf.get("tokenflow.pseudonym.key", None) or pseudonyms.random_key()
     text = pseudonyms.pseudonymize(F.col("text"), key)
     return docs.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
 
