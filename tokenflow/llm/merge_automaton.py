@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from tokenflow.llm.words import byte_slices
 
-MAX_ARCS = 1 << 18
-MAX_WORDS = 1 << 18
+MAX_ARCS = 1 << 19
+MAX_WORDS = 3 << 17
 
 
 class MergeAutomaton:
@@ -200,6 +200,7 @@ class Vocabulary(dict):
 
     def __init__(self, definition: bytes):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         content = json.loads(definition)
         letters = _byte_letters()
         model = content["model"]
@@ -213,9 +214,14 @@ class Vocabulary(dict):
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def __missing__(self, word: str) -> bytes:
+        """Encode a new word.  When the dictionary is full, its words move to ``earlier`` and
+        come back one by one as they are met again; those that are not go with the next move."""
         if len(self) >= MAX_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        ids = array("i", self.automaton.encode(word.encode())).tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = array("i", self.automaton.encode(word.encode())).tobytes()
         self[word] = ids
         return ids
 
