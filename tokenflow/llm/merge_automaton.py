@@ -53,7 +53,7 @@ class MergeAutomaton:
         self.arcs: dict[tuple[int, int], bool] = {}
         self.steps = 0
         self.ids: dict[bytes, int] = {}
-        # The longest token for every two bytes that a token can begin with.
+        # The longest token for every four bytes that a token can begin with.
         self.reach: dict[bytes, int] = {}
         for token, i in ids.items():
             if len(token) == 1:
@@ -72,7 +72,8 @@ class MergeAutomaton:
 
     def _add_token(self, token: bytes, i: int) -> None:
         self.ids[token] = i
-        self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+        if len(token) > 3:
+            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 3))
 
     def _add_gadget(self, a: int, b: int, c: int) -> None:
         """Put the token ``c`` in the place of ``a`` and ``b``.
@@ -120,7 +121,7 @@ class MergeAutomaton:
         find, reach, arcs = self.ids.get, self.reach, self.arcs
         path, starts = [], []
         start, last, length = 0, None, len(word)
-        end = min(length, reach.get(word[:2], 1))
+        end = min(length, reach.get(word[:4], 3))
         while start < length:
             while end > start:
                 token = find(word[start:end])
@@ -133,7 +134,7 @@ class MergeAutomaton:
                 path.append(token)
                 starts.append(start)
                 start, last = end, token
-                end = min(length, start + reach.get(word[start : start + 2], 1))
+                end = min(length, start + reach.get(word[start : start + 4], 3))
             else:
                 path.pop()
                 last = path[-1] if path else None
