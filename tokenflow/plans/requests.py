@@ -26,7 +26,7 @@ from tokenflow.operators.chains import reachable
 from tokenflow.operators.ledger import KEY_COLUMNS
 from tokenflow.operators.merge import latest_per_key
 from tokenflow.plans.provider import contract_metadata
-from tokenflow.sources.responses import PAGE_KEY, latest_responses
+from tokenflow.sources.responses import PAGE_KEY, latest_responses, latest_responses_of
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import RECORD_KEY, decode_envelopes, requests, requests_of_topics
 from tokenflow.schemas import TRANSFER_FIELD_NAMES
@@ -75,15 +75,12 @@ def requested_pages(records: DataFrame) -> DataFrame:
 def page_states(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Each distinct requested page with its latest response and its state:
     pending (no response), ok, or failed."""
-    wanted = pages.select(*PAGE_KEY).distinct()
-    latest = latest_responses(responses).drop("doc")
-    joined = wanted.join(latest, PAGE_KEY, "left")
     state = (
         F.when(F.col("fetched_at").isNull(), F.lit("pending"))
         .when(F.col("ok"), F.lit("ok"))
         .otherwise(F.lit("failed"))
     )
-    return joined.select(
+    return latest_responses_of(responses, pages).select(
         *PAGE_KEY,
         state.alias("state"),
         "status_code",

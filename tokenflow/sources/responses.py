@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenflow.functions.columns import is_json_object, json_doc
+from tokenflow.operators.key_filter import likely_matches
 from tokenflow.operators.merge import latest_per_key
+from tokenflow.session import stored
 
 PAGE_KEY = ["endpoint", "subject", "page"]
 
@@ -34,6 +36,31 @@ def latest_responses(responses: DataFrame, endpoint: str | None = None) -> DataF
     return with_doc(latest)
 
 
+def latest_responses_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per page of ``pages`` with its latest fetch, all null where none landed.
+
+    The latest fetch is chosen on its time and address alone.  Bodies are read
+    afterwards, and only those of the chosen fetches are shuffled.  Of fetches with
+    equal time and address the greatest body wins, as in ``latest_responses``.
+    """
+    version = F.struct("fetched_at", "url").alias("version")
+    newest = responses.select(*PAGE_KEY, version).groupBy(*PAGE_KEY).agg(F.max("version").alias("version"))
+    # Written once, since the choice is needed twice below.
+    chosen = stored(
+        responses.sparkSession,
+        pages.select(*PAGE_KEY).distinct().join(newest, PAGE_KEY, "left"),
+        "chosen-fetches",
+    )
+    fetch = [*PAGE_KEY, "version"]
+    landed = chosen.where(F.col("version").isNotNull())
+    fetches = likely_matches(responses.withColumn("version", version), landed, fetch)
+    rows = chosen.join(fetches.select(*fetch, "body", "status_code", "error_kind"), fetch, "left")
+    latest = latest_per_key(rows, fetch, ["body"], ["body", "status_code", "error_kind"])
+    return with_doc(
+        latest.select(*PAGE_KEY, "version.fetched_at", "version.url", "body", "status_code", "error_kind")
+    )
+
+
 def with_doc(latest: DataFrame) -> DataFrame:
     doc = json_doc(F.col("body"))
     return (
