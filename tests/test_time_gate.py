@@ -10,7 +10,7 @@ import os
 from tests.compare import data_dir
 from tokenflow.plans.requests import gate_inputs, ttl_passes
 from tokenflow.schemas import TABLES
-from tokenflow.streaming.time_gate import read_passed, start_time_gate
+from tokenflow.streaming.time_gate import gate_batch, read_passed, start_time_gate, ttl_gate
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
@@ -107,3 +107,30 @@ def test_bursts_gaps_and_equal_times_match_python(spark):
         "topic string, gate_key string, partition int, offset long, arrived_at timestamp, ttl_seconds int",
     )
     assert ids(ttl_passes(gated)) == python_gate(rows)
+
+
+def test_streamed_job_gives_the_batch_result(spark):
+    from tests.compare import assert_same
+    from tokenflow.plans.requests_sql import TTL_GATE_SQL
+
+    for name in ("odd", "sf0.001"):
+        assert_same(ttl_gate(spark, data_dir(name)), TTL_GATE_SQL, data_dir(name))
+
+
+def test_a_batch_written_again_changes_nothing(spark, tmp_path):
+    root = str(tmp_path / "gate")
+    first = [request_record(i, m, "0xabc") for i, m in enumerate((0, 4, 6))]
+    # The window of the pass at minute 6 ends at 11; a late one from minute 1 stays suppressed.
+    second = [request_record(10 + i, m, "0xabc") for i, m in enumerate((8, 10.9, 11, 1))]
+    second.append(request_record(20, 7, "0xdef"))
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        gate_batch(root, gate_inputs(records_frame(spark, rows)), batch_id)
+    assert ids(read_passed(spark, root)) == {("address_request", 0, o) for o in (0, 2, 12, 20)}
+
+
+def test_one_busy_window_passes_only_its_first_record(spark):
+    gated = spark.range(20000).selectExpr(
+        "'address_request' AS topic", "'busy' AS gate_key", "0 AS partition", "id AS offset",
+        "timestamp_micros(1709251200000000 + id * 14999) AS arrived_at", "300 AS ttl_seconds",
+    )
+    assert ids(ttl_passes(gated)) == {("address_request", 0, 0)}

@@ -251,6 +251,10 @@ def gate_inputs(records: DataFrame) -> DataFrame:
     )
 
 
+# Parts that one suppression window is cut into when successors are looked for.
+SLICES = 20
+
+
 def ttl_passes(gated: DataFrame) -> DataFrame:
     """Records that pass a time gate: per key, in arrival order, a record passes
     when nothing passed yet or at least the window has elapsed since the last
@@ -261,12 +265,14 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
     key's first record, followed by pointer doubling.
 
     The successor search never gathers a whole key in one task, so a request
-    re-delivered millions of times is no hot spot.  Arrivals are cut into
-    buckets one window wide.  The successor of a record in bucket ``b`` is
-    either in bucket ``b + 1`` (a running window over that bucket, read
-    backwards, finds the first record at or after the record's time plus the
-    window) or, if that bucket holds none, the first record of the next
-    non-empty bucket, found from one row per bucket.
+    re-delivered millions of times is no hot spot, even within one suppression
+    window.  Arrivals are cut into buckets, ``SLICES`` to a window.  The successor
+    of a record in bucket ``b`` is either in bucket ``b + SLICES`` (a running window
+    over that bucket, read backwards, finds the first record at or after the
+    record's time plus the window) or, if that bucket holds none, the first record
+    of the next non-empty bucket, found from one row per bucket.
+
+    Returns ``topic, gate_key, partition, offset, arrived_at``.
     """
     group = ["topic", "gate_key"]
     node = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
@@ -283,7 +289,8 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
             F.unix_micros("arrived_at").alias("_t"),
             (F.col("ttl_seconds").cast("long") * F.lit(1_000_000)).alias("_ttl"),
         )
-        .withColumn("_bucket", F.expr("(_t - pmod(_t, _ttl)) div _ttl"))
+        .withColumn("_slice", F.expr(f"_ttl div {SLICES}"))
+        .withColumn("_bucket", F.expr("(_t - pmod(_t, _slice)) div _slice"))
         .checkpoint()
     )
     recs = base.select(
@@ -298,7 +305,7 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
     )
     probes = base.select(
         *group,
-        (F.col("_bucket") + 1).alias("_bucket"),
+        (F.col("_bucket") + SLICES).alias("_bucket"),
         (F.col("_t") + F.col("_ttl")).alias("_t"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
@@ -325,7 +332,7 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
         F.min(F.struct("_t", "partition", "offset", "node")).alias("_h")
     ).select(*group, "_bucket", F.col("_h.node").alias("_head"), F.lit(1).alias("_kind"))
     markers = (
-        base.select(*group, (F.col("_bucket") + 1).alias("_bucket"))
+        base.select(*group, (F.col("_bucket") + SLICES).alias("_bucket"))
         .distinct()
         .select(*group, "_bucket", F.lit(None).cast("string").alias("_head"), F.lit(0).alias("_kind"))
     )
@@ -348,13 +355,15 @@ def ttl_passes(gated: DataFrame) -> DataFrame:
         *group, F.col("_f.node").alias("node")
     )
     passed = reachable(succ, starts, group)
-    return base.join(passed.select(*group, "node"), group + ["node"], "left_semi").select(*RECORD_KEY)
+    return base.join(passed.select(*group, "node"), group + ["node"], "left_semi").select(
+        *group, "partition", "offset", F.timestamp_micros("_t").alias("arrived_at")
+    )
 
 
 def ttl_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request records that pass their time gate (five minutes for wallet pages,
     two hours for contract and analytics requests)."""
-    return ttl_passes(gate_inputs(Tables(spark, tables_dir).topic_records))
+    return ttl_passes(gate_inputs(Tables(spark, tables_dir).topic_records)).select(*RECORD_KEY)
 
 
 # -- contracts -----------------------------------------------------------------
