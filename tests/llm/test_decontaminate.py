@@ -49,3 +49,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], ITEMS)
     assert find_leaks(documents(spark, []), none).count() == 0
     assert find_leaks(documents(spark, ["some words"]), none).first()["starts"] == []
+
+
+def test_many_equal_items_in_a_text_that_repeats_them(spark):
+    """The cost is the items plus the matches, not one times the other."""
+    items = spark.createDataFrame([(n, "Yes", "?") for n in range(10_000)], ITEMS)
+    found = find_leaks(documents(spark, ["yes " * 200_000, "no"]), items).orderBy("doc_id").collect()
+    assert (found[0]["starts"], found[0]["stops"], len(found[0]["items"])) == ([0], [200_000], 10_000)
+    assert found[1]["items"] == []

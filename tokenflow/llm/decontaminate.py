@@ -65,19 +65,31 @@ def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Windows:
-    """All windows of one length, sorted by hash, with the item each came from."""
+    """The distinct windows of one length, sorted by hash.
+
+    The items that hold window ``w`` are ``items[bounds[w]:bounds[w + 1]]``.
+    """
 
     length: int
     hashes: np.ndarray
+    bounds: np.ndarray
     items: np.ndarray
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs ``(place in hashes, item)`` of equal windows."""
-        low = np.searchsorted(self.hashes, hashes, side="left")
-        found = np.searchsorted(self.hashes, hashes, side="right") - low
-        at = np.repeat(np.arange(len(hashes)), found)
-        step = np.arange(len(at)) - np.repeat(np.cumsum(found) - found, found)
-        return at, self.items[low[at] + step]
+        """Pairs ``(place in hashes, window)`` of equal windows, at most one a place."""
+        if not len(self.hashes):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        window = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = np.flatnonzero(self.hashes[window] == hashes)
+        return at, window[at]
+
+    def items_of(self, owners: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs ``(owner, item)`` from pairs ``(owner, window)``; each of these is spread out once."""
+        pairs = np.unique(owners * len(self.hashes) + windows)
+        owners, windows = np.divmod(pairs, max(1, len(self.hashes)))
+        counts = self.bounds[windows + 1] - self.bounds[windows]
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(owners, counts), self.items[np.repeat(self.bounds[windows], counts) + step]
 
 
 @dataclass
@@ -100,7 +112,8 @@ def build_block(names: list[str], texts: pa.Array, least_words: int = 1) -> Benc
         starts, owner = starts[chosen[owner]], owner[chosen[owner]]
         pairs = np.rec.fromarrays([gram_hashes_at(words, starts, length), owner], names="h,i")
         pairs = np.unique(pairs)
-        return Windows(length, np.ascontiguousarray(pairs.h), np.ascontiguousarray(pairs.i))
+        hashes, firsts = np.unique(pairs.h, return_index=True)
+        return Windows(length, hashes, np.append(firsts, len(pairs)), np.ascontiguousarray(pairs.i))
 
     short = [windows(n, counts == n) for n in range(least_words, WINDOW) if (counts == n).any()]
     return BenchmarkBlock(
@@ -113,8 +126,8 @@ def build_block(names: list[str], texts: pa.Array, least_words: int = 1) -> Benc
 
 def shared_windows(
     block: BenchmarkBlock, words: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """``(word positions, items, length)`` of the benchmark windows that occur in the texts."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, Windows]]:
+    """Word positions and numbers of the benchmark windows that occur in the texts, for each length."""
     at, hashes = winnow(words)
     if len(block.fingerprints):
         place = np.minimum(np.searchsorted(block.fingerprints, hashes), len(block.fingerprints) - 1)
@@ -123,12 +136,12 @@ def shared_windows(
         starts = starts[starts >= 0]
         ends = bounds[np.searchsorted(bounds, starts, side="right")] if len(starts) else starts
         starts = starts[starts + WINDOW <= ends]
-        found, items = block.windows.find(gram_hashes_at(words, starts, WINDOW))
-        yield starts[found], items, WINDOW
+        found, numbers = block.windows.find(gram_hashes_at(words, starts, WINDOW))
+        yield starts[found], numbers, block.windows
     for windows in block.short:
         starts = gram_starts(bounds, windows.length)
-        found, items = windows.find(gram_hashes_at(words, starts, windows.length))
-        yield starts[found], items, windows.length
+        found, numbers = windows.find(gram_hashes_at(words, starts, windows.length))
+        yield starts[found], numbers, windows
 
 
 def _lists(values: list, owners: np.ndarray, count: int, kind: pa.DataType) -> pa.Array:
@@ -144,11 +157,11 @@ def scan_slice(block: BenchmarkBlock, rows: pa.RecordBatch) -> pa.RecordBatch:
     np.add.at(edges, rows.column(3).flatten().to_numpy() + bounds[earlier], 1)
     np.add.at(edges, rows.column(4).flatten().to_numpy() + bounds[earlier], -1)
     pairs = [np.zeros(0, dtype=np.int64)]
-    for starts, items, length in shared_windows(block, words, bounds):
+    for starts, numbers, windows in shared_windows(block, words, bounds):
         np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + length, -1)
-        owner = np.searchsorted(bounds, starts, side="right") - 1
-        pairs.append(np.unique(owner * len(block.names) + items))
+        np.add.at(edges, starts + windows.length, -1)
+        owners, items = windows.items_of(np.searchsorted(bounds, starts, side="right") - 1, numbers)
+        pairs.append(owners * len(block.names) + items)
     hit = np.cumsum(edges)[:-1] > 0
     first = np.zeros(len(words) + 1, dtype=bool)
     first[bounds] = True
