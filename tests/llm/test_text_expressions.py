@@ -195,6 +195,36 @@ def test_licence_headers_in_comments(spark):
     assert {r["text"]: r["found"] for r in got} == expected
 
 
+BSD_NAMES = """3. Neither the name of {} nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific prior
+   written permission.
+"""
+
+
+def test_usual_notices_titles_and_tags(spark):
+    """Holder names, repository notices, tags and the titles of whole texts; the holders are made up."""
+    texts = {BSD + BSD_NAMES.format(name): ["BSD-3-Clause"] for name in
+             ("the copyright holder", "Example Inc.", "the University of Example, Elsewhere", "Ada Example")}
+    texts |= {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "This software is released under the Apache License 2.0, see LICENSE.": ["Apache-2.0"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"],
+        "        GNU GENERAL PUBLIC LICENSE\n          Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+        "        GNU GENERAL PUBLIC LICENSE\n          Version 2, June 1991\n\n Copyright (C) 1989": ["GPL-2.0"],
+        "     Apache License\n   Version 2.0, January 2004\nhttp://www.apache.org/licenses/": ["Apache-2.0"],
+        "Eclipse Public License - v 2.0\n\n THE ACCOMPANYING PROGRAM": ["EPL-2.0"],
+        "We talked about the Apache License and the GNU General Public License.": [],
+        "Neither the name of the street nor the names of its shops are known.": [],
+    }
+    texts |= {f"SPDX-License-Identifier: {name}": [name] for name in licenses.named_licences()}
+    assert len(licenses.named_licences()) >= 30
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = table.select("text", licenses.licences(licenses.sentence_ids(F.col("text"))).alias("found")).collect()
+    assert {r["text"]: r["found"] for r in got} == texts
+
+
 def test_random_keys_give_other_pseudonyms(spark):
     """A made-up number, replaced without a kept key, does not get the same pseudonym twice."""
     text = F.lit("number 123-45-6789 and card 4111111111111111")
