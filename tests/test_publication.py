@@ -55,3 +55,10 @@ def test_outputs_follow_from_the_landed_pages(spark, tmp_path):
         event = json.loads(row.value)
         assert set(event) == {"header", "data"} and isinstance(event["data"], dict)
         assert event["header"]["eventId"] and "trackingId" in event["header"]
+
+
+def test_publishing_a_batch_again_adds_nothing(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    once = publication.topic_publish(spark, folder, root=str(tmp_path), batch="march").count()
+    again = publication.topic_publish(spark, folder, root=str(tmp_path), batch="march")
+    assert once > 0 and again.count() == once

@@ -10,6 +10,7 @@ written to the topics.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from tokenflow.functions.constants import (
 from tokenflow.operators import failures as FR
 from tokenflow.operators import holdings as H
 from tokenflow.operators import normalize as N
-from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header, write_topics
+from tokenflow.operators.envelopes import LINEAGE, ORIGIN_TYPE, header
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
 from tokenflow.plans.holdings import wallet_stats
@@ -45,6 +46,7 @@ from tokenflow.session import fresh_subdir, stored
 from tokenflow.sources.responses import PAGE_KEY, latest_responses, with_doc
 from tokenflow.sources.tables import Tables
 from tokenflow.sources.topics import RECORD_KEY, requests
+from tokenflow.streaming.topic_log import TopicLog
 
 OUTPUT = ["output_kind", "to_topic", "to_key", "item", "data"]
 
@@ -248,16 +250,27 @@ def envelope_lineage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def topic_publish(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Write every output event to its topic's folder under ``root`` (a fresh folder by
-    default) and return the written ``topic, key, value`` records.  Values are JSON with
-    explicit nulls."""
+def topic_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=DEFAULT_AS_OF,
+    root: str | None = None,
+    batch: str | None = None,
+) -> DataFrame:
+    """Publish every output event to its topic under ``root`` (a fresh folder by default)
+    and return the published ``topic, key, value`` records.  Values are JSON with explicit
+    nulls.  Publishing a ``batch`` of the same name again, as after a failure, adds
+    nothing; without a name it is a new batch."""
+    log = TopicLog(spark, os.path.join(root or fresh_subdir(spark, "published"), "topics"))
+    batch = batch or uuid.uuid4().hex
+    if not log.holds(batch):
+        log.publish(_topic_records(output_events(spark, tables_dir, as_of)), batch)
+    return log.read(batch)
+
+
+def _topic_records(outputs: DataFrame) -> DataFrame:
+    """Output events as ``topic, key, value``, the value being the whole event as JSON."""
     value = F.concat(
         F.lit('{"header":'), F.to_json("h", {"ignoreNullFields": "false"}), F.lit(',"data":'), F.col("data"), F.lit("}")
     )
-    records = output_events(spark, tables_dir, as_of).select(
-        F.col("to_topic").alias("topic"), F.col("to_key").alias("key"), value.alias("value")
-    )
-    path = os.path.join(root or fresh_subdir(spark, "published"), "topics")
-    write_topics(records, path)
-    return spark.read.schema("key string, value string, topic string").json(path).select("topic", "key", "value")
+    return outputs.select(F.col("to_topic").alias("topic"), F.col("to_key").alias("key"), value.alias("value"))
