@@ -47,3 +47,10 @@ def test_filters_and_projections_reach_the_scan(spark):
     read = {c.split("#")[0] for c in scan.group(1).split(",")}
     assert {"from_address", "to_address", "token_id"} <= read
     assert not read & {"tracking_id", "total_price", "chain", "quantity", "block_height"}
+
+
+def test_single_months_are_not_shuffled(spark):
+    """Spans of months are moved; the months made from them stay in their task."""
+    plan = executed_plan(holdings.wallet_stats_as_of_history(spark, data_dir("sf0.001")))
+    after, spans, _ = plan.partition("explode(sequence(")
+    assert spans and "Exchange" not in after

@@ -60,9 +60,9 @@ def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame
     months.  ``open_day`` is the day from which an open period's whole days count.
     """
     last = F.lit(last_month)
-    not_self = ~F.coalesce(F.lower("from_address") == F.lower("to_address"), F.lit(False))
+    not_self = F.col("not_self")
     month = F.coalesce(utc_month(F.col("transaction_time")), F.lit(first_month))
-    history = H.history_rows(H.with_roles(rows).withColumn("_month", month), spread="_spread")
+    history = H.history_rows(H.movements(rows), spread="_spread").withColumn("_month", month)
     whole = Window.partitionBy(*H.HISTORY_KEY, "_spread")
     history = history.withColumn("_kept_from", F.min(F.when(not_self, F.col("_month"))).over(whole))
 
@@ -100,7 +100,12 @@ def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame
 
 def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataFrame:
     """``wallet_stats`` of every month from ``first_month`` to ``last_month``, each as
-    of the first instant after it; ``rows`` as for ``holdings.wallet_summary``."""
+    of the first instant after it; ``rows`` as for ``holdings.wallet_summary``.
+
+    The spans are moved once, to the task of their wallet.  Single months are made and
+    summed there: they are many times as many and are never shuffled.  The number of
+    those tasks is fixed, since the spans' size says little about that of the months.
+    """
     held = F.col("net") > 0
     per_span = (
         month_spans(rows, first_month, last_month)
@@ -121,10 +126,12 @@ def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataF
             F.max("fails").alias("_fails"),
         )
     )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     end = end_day(F.col("month"))
     open_days = F.col("open") * end - F.coalesce(F.col("open_total"), F.lit(0))
     per_contract = (
-        per_span.withColumn("month", F.explode(F.sequence("first_month", "last_month")))
+        per_span.repartition(tasks, "address")
+        .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
         .groupBy("month", "address", "contract_address")
         .agg(
             *(F.sum(c).alias(c) for c in ("_tokens", "_periods", "_mints")),
