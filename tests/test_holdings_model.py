@@ -223,3 +223,15 @@ def test_piecewise_history_jobs_equal_one_window_per_history(spark):
     for job in (holdings.holding_periods, holdings.signed_movements, holdings.mint_origin,
                 holdings.self_transfer_prune):
         assert spark_rows(job(spark, folder)) == spark_rows(job(spark, folder, piece_seconds=None)), job.__name__
+
+
+def test_long_histories_in_pieces_equal_one_window_per_history(spark, monkeypatch):
+    """With the limit at two rows, both ways of ordering take part in every job."""
+    from tests.compare import data_dir, spark_rows
+    from tokenflow.plans import holdings
+
+    monkeypatch.setattr(H, "LONG_HISTORY", 2)
+    for folder in (data_dir("odd"), data_dir("sf0.001")):
+        for job in (holdings.wallet_stats, holdings.wallet_rejects, holdings.holding_periods,
+                    holdings.signed_movements, holdings.mint_origin, holdings.self_transfer_prune):
+            assert spark_rows(job(spark, folder)) == spark_rows(job(spark, folder, piece_seconds=None)), job.__name__

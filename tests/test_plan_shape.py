@@ -54,3 +54,12 @@ def test_single_months_are_not_shuffled(spark):
     plan = executed_plan(holdings.wallet_stats_as_of_history(spark, data_dir("sf0.001")))
     after, spans, _ = plan.partition("explode(sequence(")
     assert spans and "Exchange" not in after
+
+
+def test_short_histories_are_shuffled_once(spark):
+    """One shuffle each for the rows, the sums per contract and those per wallet."""
+    stats = holdings.wallet_stats(spark, data_dir("sf0.001"))
+    stats.collect()
+    final = executed_plan(stats).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"(?<!Reused)Exchange hashpartitioning\(([^,)]*)", final)
+    assert len(shuffles) == 3, shuffles

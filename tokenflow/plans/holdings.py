@@ -27,14 +27,14 @@ def holdings_ledger(tables: Tables) -> DataFrame:
 
 
 def history(tables: Tables, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
-    """Wallet rows of non-fungible contracts, ordered per history in pieces of
-    ``piece_seconds``.  The pieces read the rows twice, so they are checkpointed
+    """Wallet rows of non-fungible contracts, ordered per history, long ones in pieces
+    of ``piece_seconds``.  That reads the rows several times, so they are checkpointed
     first; without ``piece_seconds`` one task orders each whole history."""
     rows = H.wallet_rows(holdings_ledger(tables)).where(~H.is_fungible(F.col("token_standard")))
     if piece_seconds:
         shared_work_dir(tables.spark)
-        rows = rows.checkpoint()
-    return H.history_rows(rows, piece_seconds=piece_seconds)
+        return H.history_rows_by_length(rows.checkpoint(), piece_seconds)
+    return H.history_rows(rows)
 
 
 def periods(tables: Tables, as_of, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
@@ -49,8 +49,8 @@ def summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_sec
 def wallet_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, piece_seconds=H.PIECE_SECONDS) -> DataFrame:
     """Per-wallet NFT statistics for every non-zero wallet of the ledger.
 
-    Histories are ordered in pieces of ``piece_seconds`` (see
-    ``operators.holdings.history_rows``); ``None`` saves the checkpoint of the
+    Long histories are ordered in pieces of ``piece_seconds`` (see
+    ``operators.holdings.history_rows_by_length``); ``None`` saves the checkpoint of the
     wallet rows where no single token's history is long.
     """
     return H.wallet_stats(summary(spark, tables_dir, as_of, piece_seconds))
