@@ -115,3 +115,17 @@ def test_backfill_follows_every_page_and_resolves_new_contracts(spark, tmp_path)
     assert (mine["hold_time_min"], mine["hold_time_max"]) == (8, 10)
     asked = {r["key"] for r in JobTables(spark, root).read("requests").where("topic = 'asset_contract_request'").collect()}
     assert asked == {FOUND}
+
+
+def test_backfill_stores_each_transfer_once(spark, tmp_path):
+    """Landed and fetched transfers are merged before they are written; a ledger that
+    was stored before is merged with them."""
+    folder = data_dir("sf0.001")
+    root, later = str(tmp_path / "run"), str(tmp_path / "later")
+    stats = spark_rows(backfill.collection_backfill(spark, folder, root=root))
+    ledger = JobTables(spark, root).table("ledger")
+    assert ledger.raw().count() == ledger.read().count() > 0
+    assert not os.path.exists(os.path.join(root, "merged_ledger"))
+
+    JobTables(spark, later).write("ledger", ledger.read(), "earlier")
+    assert spark_rows(backfill.collection_backfill(spark, folder, root=later)) == stats

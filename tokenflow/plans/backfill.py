@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenflow.functions.columns import instant
 from tokenflow.functions.constants import DEFAULT_AS_OF, WALLET_PROVIDER
 from tokenflow.operators import holdings as H
-from tokenflow.operators.ledger import KEY_COLUMNS, keyed_records, with_ledger_key
+from tokenflow.operators.ledger import KEY_COLUMNS, LEDGER_COLUMNS, keyed_records, with_ledger_key
 from tokenflow.plans import contracts as C
 from tokenflow.plans import provider as PV
 from tokenflow.plans import requests as RQ
@@ -58,10 +58,13 @@ def collection_backfill(
     keep_unfinished(kept, job, t, asked, latest)
     pages = pages.select(F.col("subject").alias("address"), "page")
     wanted = RQ.requested_wallet_pages(t.topic_records).unionByName(pages).distinct()
-    kept.write("ledger", with_ledger_key(keyed_records(t.transfer_events)), "landed")
-    kept.write("ledger", ledger_rows(RQ.wallet_page_transfers(t, wanted, keep_fetched=True)), "fetched")
-    # Merged once: one row per transfer key, read by both steps below.
-    ledger = stage("merged_ledger", kept.read("ledger"))
+    landed = with_ledger_key(keyed_records(t.transfer_events)).select(*LEDGER_COLUMNS)
+    fetched = ledger_rows(RQ.wallet_page_transfers(t, wanted, keep_fetched=True)).select(*LEDGER_COLUMNS)
+    stored_before = kept.table("ledger").exists()
+    kept.write("ledger", landed.unionByName(fetched), job)
+    # One row per transfer key, read by both steps below.  A ledger's first batch is
+    # that already; with earlier batches the stored ledger is merged once more.
+    ledger = stage("merged_ledger", kept.read("ledger")) if stored_before else kept.table("ledger").raw()
 
     known = kept.read("contracts").select("address")
     unknown = stage(
