@@ -7,12 +7,12 @@ import itertools
 import random
 
 from tests.compare import data_dir, spark_rows
-from tests.ledger_rows import UTC, address, contract_record, frame, random_ledger
+from tests.ledger_rows import UTC, address, contract_record, frame, random_ledger, transfer_record
 from tokenflow.functions.columns import instant
 from tokenflow.functions.longnum import difference
 from tokenflow.operators import holdings as H
 from tokenflow.operators.ledger import latest_ledger
-from tokenflow.operators.month_ends import month_end_stats
+from tokenflow.operators.month_ends import month_end_stats, month_spans
 from tokenflow.plans import discovery, holdings, tokens
 from tokenflow.streaming.job_tables import JobTables
 from tokenflow.streaming.wallet_stats_stream import read_stats
@@ -48,6 +48,27 @@ def test_month_ends_equal_statistics_of_the_rows_until_then(spark):
         assert spark_rows(got.where(got.month_end == month_end).drop("month_end")) == spark_rows(want)
 
 
+def test_periods_show_their_wallet_without_a_span_of_its_own(spark):
+    """A history has one more span only for the months before it counts."""
+    def day(month):
+        return dt.datetime(2024, month, 5, tzinfo=UTC)
+
+    a, b, nft = address("A"), address("B"), address("N")
+    records = [
+        transfer_record(1, day(1), a, a, nft, "1"),
+        transfer_record(2, day(3), a, b, nft, "1"),
+        transfer_record(3, day(2), a, b, nft, "2"),
+        transfer_record(4, None, b, a, nft, "2"),
+    ]
+    sourced = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    standards = H.contract_standards(frame(spark, "contracts", [contract_record(nft, "ERC721", sourced)]))
+    ledger = latest_ledger(frame(spark, "transfer_events", records), H.HOLDING_FIELDS)
+    january = 2024 * 12
+    spans = month_spans(H.wallet_rows(H.enrich_standard(ledger, standards)), january, january + 5)
+    only_seen = spans.where("period IS NULL").select("address", "first_month", "last_month").collect()
+    assert [tuple(r) for r in only_seen] == [(a, january, january + 1)]
+
+
 def test_month_ends_without_any_time(spark):
     ledger = latest_ledger(frame(spark, "transfer_events", []), H.HOLDING_FIELDS)
     rows = H.wallet_rows(H.enrich_standard(ledger, H.contract_standards(frame(spark, "contracts", []))))

@@ -17,6 +17,7 @@ from tokenflow.functions.columns import MICROS_PER_DAY, whole_days_between
 from tokenflow.functions.constants import ZERO_ADDRESS
 from tokenflow.functions.longnum import whole_quotient
 from tokenflow.operators import holdings as H
+from tokenflow.operators.ledger import KEY_COLUMNS
 
 
 def _whole_day(t: Column) -> Column:
@@ -53,16 +54,27 @@ def _span(first: Column, last: Column, **values: Column) -> Column:
     return F.struct(first.cast("int").alias("first_month"), last.cast("int").alias("last_month"), *fields)
 
 
+def _slim(moved: DataFrame) -> DataFrame:
+    """Movements without what is not read here: of rows outside complete histories only
+    the wallet, the time and the flags are.  Each of them is a group of its own."""
+    unread = ["contract_address", "token_id", *KEY_COLUMNS, "from_address"]
+    columns = {c: F.when(F.col("_windowed"), F.col(c)) for c in unread}
+    own_group = F.when(F.col("_windowed"), F.lit(0)).otherwise(F.xxhash64(*KEY_COLUMNS))
+    return moved.withColumns({**columns, "_spread": own_group})
+
+
 def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame:
     """Spans of months with what they add to a wallet's statistics.
 
-    Every row shows its wallet from its month on.  Rows without a time belong to all
-    months.  ``open_day`` is the day from which an open period's whole days count.
+    A wallet appears from the month of its first row on.  Periods show their wallet
+    themselves, so only a history that does not count yet, and rows outside complete
+    histories, need a span for that.  Rows without a time belong to all months.
+    ``open_day`` is the day from which an open period's whole days count.
     """
     last = F.lit(last_month)
     not_self = F.col("not_self")
     month = F.coalesce(utc_month(F.col("transaction_time")), F.lit(first_month))
-    history = H.history_rows(H.movements(rows), spread="_spread").withColumn("_month", month)
+    history = H.history_rows(_slim(H.movements(rows)), spread="_spread").withColumn("_month", month)
     whole = Window.partitionBy(*H.HISTORY_KEY, "_spread")
     history = history.withColumn("_kept_from", F.min(F.when(not_self, F.col("_month"))).over(whole))
 
@@ -77,7 +89,8 @@ def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame
         "held_since": H.time_key(F.col("first_time")),
         "period": F.lit(True),
     }
-    seen = _span(F.col("_month"), last, fails=F.col("_incomplete") & not_self)
+    before_kept = F.when(F.col("_windowed"), F.col("_kept_from") - 1)
+    seen = _span(F.col("_month"), F.coalesce(before_kept, last), fails=F.col("_incomplete") & not_self)
     opened = _span(
         F.greatest("_month", "_kept_from"),
         F.when(paired, closes - 1).otherwise(last),
@@ -92,7 +105,8 @@ def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame
         days=whole_days_between(t0, t1),
         **common,
     )
-    spans = F.array(seen, F.when(starts, opened), F.when(starts & paired, closed))
+    first_seen = ~F.col("_windowed") | (F.col("seq") == 1)
+    spans = F.array(F.when(first_seen, seen), F.when(starts, opened), F.when(starts & paired, closed))
     return history.select("address", F.explode(spans).alias("s")).select("address", "s.*").where(
         F.col("first_month") <= F.col("last_month")
     )
@@ -107,10 +121,13 @@ def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataF
     those tasks is fixed, since the spans' size says little about that of the months.
     """
     held = F.col("net") > 0
+    # Spans without a period only show their wallet: the earliest stands for all that end together.
+    period_start = F.when(F.col("period"), F.col("first_month"))
     per_span = (
         month_spans(rows, first_month, last_month)
-        .groupBy("address", "contract_address", "first_month", "last_month")
+        .groupBy("address", "contract_address", "last_month", "fails", period_start.alias("_period_start"))
         .agg(
+            F.min("first_month").alias("first_month"),
             F.sum(F.when(held, F.col("net"))).alias("_tokens"),
             F.count("period").alias("_periods"),
             F.count(F.when(F.col("minted"), 1)).alias("_mints"),
@@ -123,7 +140,6 @@ def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataF
             F.sum("open_day").alias("open_total"),
             F.count("open_day").alias("open"),
             F.min(F.when(held, F.col("held_since"))).alias("_first_held"),
-            F.max("fails").alias("_fails"),
         )
     )
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -140,7 +156,7 @@ def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataF
             F.sum(F.coalesce(F.col("total"), F.lit(0)) + open_days).alias("_dsum"),
             F.sum(F.col("closed") + F.col("open")).alias("_dcount"),
             F.min("_first_held").alias("_first_held"),
-            F.min(F.when(F.col("_fails"), 0)).alias("bad_key"),
+            F.min(F.when(F.col("fails"), 0)).alias("bad_key"),
         )
     )
     summary = H.wallet_totals(per_contract, ["month", "address"])
