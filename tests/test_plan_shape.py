@@ -56,6 +56,13 @@ def test_single_months_are_not_shuffled(spark):
     assert spans and "Exchange" not in after
 
 
+def test_month_range_and_statistics_share_one_ledger(spark):
+    """The transfer records are read and deduplicated once for both."""
+    stats = holdings.wallet_stats_as_of_history(spark, data_dir("sf0.001"))
+    stats.collect()
+    assert "ReusedExchange [transaction_hash" in executed_plan(stats)
+
+
 def test_short_histories_are_shuffled_once(spark):
     """One shuffle each for the rows, the sums per contract and those per wallet."""
     stats = holdings.wallet_stats(spark, data_dir("sf0.001"))

@@ -7,7 +7,7 @@ import itertools
 import random
 
 from tests.compare import data_dir, spark_rows
-from tests.ledger_rows import UTC, address, contract_record, frame, random_ledger, transfer_record
+from tests.ledger_rows import UTC, ZERO, address, contract_record, frame, random_ledger, transfer_record
 from tokenflow.functions.columns import instant
 from tokenflow.functions.longnum import difference
 from tokenflow.operators import holdings as H
@@ -75,6 +75,27 @@ def test_month_ends_without_any_time(spark):
     assert month_end_stats(rows, 0, -1).count() == 0
 
 
+def test_months_are_those_of_the_whole_ledger(spark, tmp_path):
+    """A burn that no wallet sees adds months; a replaced record and one without a key do not."""
+    def day(month):
+        return dt.datetime(2024, month, 5, tzinfo=UTC)
+
+    a, nft = address("A"), address("N")
+    later = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    records = [
+        transfer_record(1, day(1), ZERO, a, nft, "1"),
+        transfer_record(1, day(3), ZERO, a, nft, "1", event_ts=later, event_id="newer"),
+        transfer_record(2, None, ZERO, a, nft, "2"),
+        transfer_record(3, day(5), ZERO, None, nft, "3"),
+        transfer_record(4, day(9), ZERO, a, nft, "4") | {"transaction_hash": None},
+    ]
+    frame(spark, "contracts", []).write.parquet(str(tmp_path / "contracts.parquet"))
+    frame(spark, "transfer_events", records).write.parquet(str(tmp_path / "transfer_events.parquet"))
+    got = holdings.wallet_stats_as_of_history(spark, str(tmp_path)).select("month_end", "address", "tokens")
+    ends = [dt.date(2024, 3, 31), dt.date(2024, 4, 30), dt.date(2024, 5, 31)]
+    assert sorted(tuple(r) for r in got.collect()) == [(end, a, 2) for end in ends]
+
+
 def test_overlaps_do_not_depend_on_the_block_size(spark):
     rng = random.Random(5)
     wallets = [rng.sample("abcdefghij", rng.randint(0, 10)) for _ in range(60)]

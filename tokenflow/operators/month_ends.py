@@ -63,7 +63,7 @@ def _slim(moved: DataFrame) -> DataFrame:
     return moved.withColumns({**columns, "_spread": own_group})
 
 
-def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame:
+def month_spans(rows: DataFrame, first_month: int | Column, last_month: int | Column) -> DataFrame:
     """Spans of months with what they add to a wallet's statistics.
 
     A wallet appears from the month of its first row on.  Periods show their wallet
@@ -112,7 +112,7 @@ def month_spans(rows: DataFrame, first_month: int, last_month: int) -> DataFrame
     )
 
 
-def month_end_stats(rows: DataFrame, first_month: int, last_month: int) -> DataFrame:
+def month_end_stats(rows: DataFrame, first_month: int | Column, last_month: int | Column) -> DataFrame:
     """``wallet_stats`` of every month from ``first_month`` to ``last_month``, each as
     of the first instant after it; ``rows`` as for ``holdings.wallet_summary``.
 

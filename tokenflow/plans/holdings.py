@@ -63,13 +63,18 @@ def wallet_rejects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, pi
 
 def wallet_stats_as_of_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every wallet at each month end of the ledger, each as of the
-    first instant of the next month."""
+    first instant of the next month.
+
+    The range of months is a subquery over the same ledger rows as the statistics, so
+    Spark reads and deduplicates the transfer records once for both.
+    """
     t = Tables(spark, tables_dir)
     month = utc_month(F.col("transaction_time"))
-    first, last = latest_ledger(t.transfer_events, ["transaction_time"]).agg(F.min(month), F.max(month)).first()
-    if first is None:
-        first, last = 0, -1  # no transfer has a time: there are no months
-    return month_end_stats(H.wallet_rows(holdings_ledger(t)), first, last)
+    # Without any time there are no months: the last one is before the first.
+    first, last = F.coalesce(F.min(month), F.lit(0)), F.coalesce(F.max(month), F.lit(-1))
+    ledger = latest_ledger(t.transfer_events, H.HOLDING_FIELDS)
+    months = ledger.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
+    return month_end_stats(H.wallet_rows(holdings_ledger(t)), months["first"], months["last"])
 
 
 def collection_holders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
