@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir, spark_rows
 from tokenflow.operators.ledger import KEY_COLUMNS, LEDGER_COLUMNS, RECORD_ORDER, ledger_table, with_ledger_key
 from tokenflow.streaming.keyed_table import KeyedTable
-from tokenflow.streaming.ledger_sink import read_ledger, start_ledger_stream
+from tokenflow.streaming.ledger_sink import ledger_upsert, read_ledger, start_ledger_stream
 
 
 def records(spark):
@@ -52,3 +52,15 @@ def test_stream_with_restarts_equals_batch_ledger(spark, tmp_path):
     assert rejected.count() == recs.where(
         F.col("transaction_hash").isNull() | F.col("transaction_offset").isNull() | F.col("log_offset").isNull()
     ).count()
+
+
+def test_one_batch_is_merged_once(spark, tmp_path):
+    """The ledger of a single batch is read as it was written; several, or a folder that
+    held rows before, are merged."""
+    folder, root = data_dir("odd"), str(tmp_path / "kept")
+    want = spark_rows(ledger_table(records(spark)))
+    one = ledger_upsert(spark, folder)
+    assert "Aggregate" not in one._jdf.queryExecution().executedPlan().toString()
+    ledger_upsert(spark, folder, root=root)
+    for ledger in (one, ledger_upsert(spark, folder, root=root), ledger_upsert(spark, folder, batches=2)):
+        assert spark_rows(ledger) == want

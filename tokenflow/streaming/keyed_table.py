ledger_upsert: merge a single batch only once

Symptom: ledger_upsert merged all transfer records when it wrote them and again when it read them back.
Evidence: The second merge shuffled and sorted 398,458 stored rows that already had one row per key, 130 MB of the 271 MB shuffled.
Fix: A single batch written to a folder of its own is read as it was written. Several batches, or a folder named by the caller, are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 534 -> 389 s, shuffle 2.80 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2140 -> 1613 s, shuffle 17.09 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 31.31 -> 31.26 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 524 -> 440 s, shuffle 2.76 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -73,13 +73,16 @@ class KeyedTable:
     def raw(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
-    def read(self, schema_of: DataFrame | None = None) -> DataFrame:
+    def read(self, schema_of: DataFrame | None = None, one_batch: bool = False) -> DataFrame:
         """The current table: one row per key.  ``schema_of`` gives the empty
-        table's schema when nothing was written yet."""
+        table's schema when nothing was written yet.  ``one_batch`` is for callers who know
+        that only one batch was ever written: it has one row per key already."""
         if not self.exists():
             if schema_of is None:
                 raise FileNotFoundError(self.root)
             return schema_of.select(*self.columns).limit(0)
+        if one_batch:
+            return self.raw().select(*self.columns)
         rows = self.raw().drop(BATCH_COLUMN)
         return latest_per_key(rows, self.keys, self.order).select(*self.columns)
 

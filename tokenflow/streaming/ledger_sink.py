@@ -65,11 +65,13 @@ def start_ledger_stream(
     return writer.start()
 
 
-def read_ledger(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
+def read_ledger(
+    spark: SparkSession, root: str, tables_dir: str | None = None, one_batch: bool = False
+) -> DataFrame:
     empty = None
     if tables_dir is not None:
         empty = with_ledger_key(read_table(spark, tables_dir, "transfer_events"))
-    return ledger_store(spark, root).read(schema_of=empty)
+    return ledger_store(spark, root).read(schema_of=empty, one_batch=one_batch)
 
 
 def checkpointed_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -85,7 +87,10 @@ def ledger_upsert(
     spark: SparkSession, tables_dir: str, root: str | None = None, batches: int = 1
 ) -> DataFrame:
     """Merge all landed transfer records into an empty stored ledger as
-    ``batches`` batches (split by a hash of the event id) and return it."""
+    ``batches`` batches (split by a hash of the event id) and return it.
+
+    A single batch in a folder of its own is the merged ledger already."""
+    one_batch = root is None and batches == 1
     root = root or fresh_subdir(spark, "ledger-upsert")
     records = read_table(spark, tables_dir, "transfer_events")
     for i in range(batches):
@@ -93,4 +98,4 @@ def ledger_upsert(
             F.pmod(F.xxhash64("event_id"), F.lit(batches)) == i
         )
         merge_ledger_batch(spark, root, part, i)
-    return read_ledger(spark, root, tables_dir)
+    return read_ledger(spark, root, tables_dir, one_batch)
