@@ -3,12 +3,14 @@ restarts do not change the stored table."""
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir, spark_rows
 from tokenflow.operators.ledger import KEY_COLUMNS, LEDGER_COLUMNS, RECORD_ORDER, ledger_table, with_ledger_key
+from tokenflow.streaming import ledger_sink
 from tokenflow.streaming.keyed_table import KeyedTable
 from tokenflow.streaming.ledger_sink import ledger_upsert, read_ledger, start_ledger_stream
 
@@ -64,3 +66,16 @@ def test_one_batch_is_merged_once(spark, tmp_path):
     ledger_upsert(spark, folder, root=root)
     for ledger in (one, ledger_upsert(spark, folder, root=root), ledger_upsert(spark, folder, batches=2)):
         assert spark_rows(ledger) == want
+
+
+def test_stream_of_one_micro_batch_is_merged_once(spark, tmp_path, monkeypatch):
+    """The ledger of one micro-batch is read as it was written; several are merged."""
+    want = spark_rows(ledger_table(records(spark)))
+    one = ledger_sink.checkpointed_sink(spark, data_dir("odd"))
+    assert "Aggregate" not in one._jdf.queryExecution().executedPlan().toString()
+    for _ in range(2):  # every record lands twice, in two files
+        records(spark).coalesce(1).write.mode("append").parquet(str(tmp_path / "transfer_events.parquet"))
+    file_by_file = functools.partial(start_ledger_stream, max_files_per_trigger=1)
+    monkeypatch.setattr(ledger_sink, "start_ledger_stream", file_by_file)
+    for ledger in (one, ledger_sink.checkpointed_sink(spark, str(tmp_path))):
+        assert spark_rows(ledger) == want

checkpointed_sink: merge a single micro-batch only once

Symptom: checkpointed_sink merged the streamed records when it wrote them and again when it read the ledger back.
Evidence: The second merge shuffled and sorted 398,458 stored rows that already had one row per key, 130 MB of the 271 MB shuffled.
Fix: If a new ledger took everything as its first micro-batch, it is read as it was written. Later micro-batches and restarts are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 450 s, shuffle 2.80 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2341 -> 1686 s, shuffle 17.09 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 31.23 -> 31.31 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 516 -> 422 s, shuffle 2.76 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -76,11 +76,15 @@ def read_ledger(
 
 def checkpointed_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream every landed transfer record into the ledger and return the
-    ledger table: one row per transfer key, the latest record whole."""
+    ledger table: one row per transfer key, the latest record whole.
+
+    If a new ledger took all records as its first micro-batch, it is merged already."""
+    new = root is None
     root = root or fresh_subdir(spark, "ledger-sink")
     query = start_ledger_stream(spark, tables_dir, root)
     query.awaitTermination()
-    return read_ledger(spark, root, tables_dir)
+    last = query.lastProgress
+    return read_ledger(spark, root, tables_dir, one_batch=new and last is not None and last["batchId"] == 0)
 
 
 def ledger_upsert(
