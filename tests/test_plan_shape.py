@@ -63,6 +63,18 @@ def test_month_range_and_statistics_share_one_ledger(spark):
     assert "ReusedExchange [transaction_hash" in executed_plan(stats)
 
 
+def test_month_ends_order_rows_where_the_contract_join_left_them(spark):
+    """A join too large to broadcast deals the rows by contract, which histories can use."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = executed_plan(holdings.wallet_stats_as_of_history(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset(threshold)
+    assert "Exchange hashpartitioning(contract_address" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*token_id", plan)
+
+
 def test_short_histories_are_shuffled_once(spark):
     """One shuffle each for the rows, the sums per contract and those per wallet."""
     stats = holdings.wallet_stats(spark, data_dir("sf0.001"))

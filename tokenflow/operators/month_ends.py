@@ -56,8 +56,10 @@ def _span(first: Column, last: Column, **values: Column) -> Column:
 
 def _slim(moved: DataFrame) -> DataFrame:
     """Movements without what is not read here: of rows outside complete histories only
-    the wallet, the time and the flags are.  Each of them is a group of its own."""
-    unread = ["contract_address", "token_id", *KEY_COLUMNS, "from_address"]
+    the wallet, the time and the flags are.  Each of them is a group of its own.
+
+    The contract stays: rows that a join has just dealt out by it need no new shuffle."""
+    unread = ["token_id", *KEY_COLUMNS, "from_address"]
     columns = {c: F.when(F.col("_windowed"), F.col(c)) for c in unread}
     own_group = F.when(F.col("_windowed"), F.lit(0)).otherwise(F.xxhash64(*KEY_COLUMNS))
     return moved.withColumns({**columns, "_spread": own_group})
